@@ -49,3 +49,59 @@ def with_body(commands: DataFrame) -> DataFrame:
 def target_as_long(col: str = "target") -> Column:
     """The target read as an integer key, null when it is not one."""
     return F.trim(F.col(col)).try_cast("bigint")
+
+
+# Body fields of each operation family, kept as text columns in the typed tables.
+FAMILIES = {
+    "cart": (("cart.add", "cart.decrease", "cart.remove", "cart.clear"), ()),
+    "checkout": (("checkout.submit",), ()),
+    "order": (("order.decide",), ("status",)),
+    "search": (("search",), ("q", "category", "style", "min_price", "max_price", "price_max", "material", "seats",
+                             "limit", "offset")),
+    "view": (("product.view", "market.view"), ()),
+    "favorite": (("favorite.add", "favorite.remove"), ()),
+    "review": (("review.add", "review.edit", "review.delete"), ("rating", "comment")),
+    "address": (("address.add", "address.edit", "address.delete", "address.select"),
+                ("full_name", "address_line", "city", "state_region", "zip_code", "country")),
+    "card": (("card.add", "card.edit", "card.default"),
+             ("nameOnCard", "cardNumber", "expiryDate", "cvv", "cardType", "setDefault")),
+    "account": (("user.register", "user.edit", "supplier.register", "supplier.edit"),
+                ("email", "first_name", "last_name", "name", "phone", "address", "photo")),
+    "product": (("product.create", "product.patch", "product.delete"),
+                ("name", "description", "price", "stock", "picture")),
+    "sale": (("sale.apply", "sale.remove"), ("discount_price", "sale_start", "sale_end")),
+    "notification": (("notification.read",), ()),
+    "job": (("job.result",), ("glb_url", "obj_url", "error")),
+}
+
+
+def body_ok() -> Column:
+    """Null body for an operation without one, or a JSON object body for a known operation."""
+    known = F.col("op").isin(*ALL_OPS)
+    no_body = F.col("op").isin(*BODYLESS_OPS) & F.col("body").isNull()
+    return known & (no_body | parse_object("body").isNotNull())
+
+
+def ingest_commands(commands: DataFrame) -> DataFrame:
+    """One row per distinct seq with ``body_ok``."""
+    return (commands.dropDuplicates(["seq"])
+            .select("seq", "ts", "actor", "op", "target", F.coalesce(body_ok(), F.lit(False)).alias("body_ok")))
+
+
+def command_families(commands: DataFrame) -> dict[str, DataFrame]:
+    """One typed table per operation family from distinct, well-formed commands."""
+    good = commands.dropDuplicates(["seq"]).where(body_ok())
+    b = parse_object("body")
+    out = {}
+    for family, (ops, fields) in FAMILIES.items():
+        out[family] = good.where(F.col("op").isin(*ops)).select(
+            "seq", "ts", "actor", "op", "target", *[b[f].alias(f) for f in fields])
+    return out
+
+
+def command_quarantine(commands: DataFrame) -> DataFrame:
+    """seq and reason of every distinct command whose body is not acceptable."""
+    d = ingest_commands(commands).where(~F.col("body_ok"))
+    return d.select("seq", F.when(~F.col("op").isin(*ALL_OPS), F.lit("unknown_op"))
+                    .when(F.col("body").isNull(), F.lit("missing_body"))
+                    .otherwise(F.lit("bad_body")).alias("reason"))
