@@ -43,3 +43,33 @@ def newest_first_rank(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str
     """Rank rows of each key by ``ts`` descending, then ``tiebreak`` descending, sliced by day."""
     return spread_row_number(df, keys, [F.col(ts).desc(), F.col(tiebreak).desc()],
                              F.to_date(ts), descending=True, out=out)
+
+
+def carry_value(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str, slice_by: Column,
+                out: str, forward: bool = True) -> DataFrame:
+    """For each row, the nearest non-null ``value_col`` within its key, in ``order_col`` order.
+
+    ``forward=True`` looks back (the last value at or before the row),
+    ``forward=False`` looks ahead (the first value at or after it). Work is cut
+    into (key, slice) windows; values are carried across slices through a small
+    per-slice table, so a key with very many rows is spread over many tasks.
+    ``slice_by`` must be monotone in ``order_col``.
+    """
+    keys = list(keys)
+    d = df.withColumn("_slice", slice_by)
+    if forward:
+        local_w = Window.partitionBy(*keys, "_slice").orderBy(F.col(order_col).asc()).rowsBetween(
+            Window.unboundedPreceding, 0)
+        pick = F.max_by(value_col, order_col)
+        prev_w = Window.partitionBy(*keys).orderBy(F.col("_slice").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    else:
+        local_w = Window.partitionBy(*keys, "_slice").orderBy(F.col(order_col).desc()).rowsBetween(
+            Window.unboundedPreceding, 0)
+        pick = F.min_by(value_col, order_col)
+        prev_w = Window.partitionBy(*keys).orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_local", F.last(value_col, ignorenulls=True).over(local_w))
+    per_slice = d.where(F.col(value_col).isNotNull()).groupBy(*keys, "_slice").agg(pick.alias("_val"))
+    slices = d.select(*keys, "_slice").distinct().join(per_slice, [*keys, "_slice"], "left")
+    carried = slices.select(*keys, "_slice", F.last("_val", ignorenulls=True).over(prev_w).alias("_carry"))
+    return (d.join(carried, [*keys, "_slice"], "left")
+            .withColumn(out, F.coalesce("_local", "_carry")).drop("_slice", "_local", "_carry"))

@@ -135,3 +135,64 @@ def sales(products, command_rows):
             p["discount_price"] = p["sale_start"] = p["sale_end"] = None
         changed.add(p["productID"])
     return {k: prods[k] for k in changed}
+
+
+def cart_items(cart_rows):
+    carts = {}
+    for r in cart_rows:
+        items = []
+        t = r["items"]
+        try:
+            v = json.loads(t) if t is not None else None
+        except ValueError:
+            v = None
+        if isinstance(v, list):
+            for e in v:
+                e = e if isinstance(e, dict) else {}
+                q = e.get("quantity")
+                qt = as_text(q)
+                try:
+                    qi = int(qt.strip()) if qt is not None else 1
+                except ValueError:
+                    qi = 1
+                items.append([as_text(e.get("productID")), qi])
+        carts[r["userID"]] = items
+    return carts
+
+
+def carts(cart_rows, command_rows, checkouts_reset=False):
+    """Final carts, refused seqs and, when checkouts reset, the items each checkout read."""
+    state = cart_items(cart_rows)
+    refused, reads = [], {}
+    ops = {"cart.add", "cart.decrease", "cart.remove", "cart.clear"} | ({"checkout.submit"} if checkouts_reset else set())
+    for c in distinct_commands(command_rows, ops):
+        u = c["actor"]
+        if u is None:
+            continue
+        items = state.setdefault(u, [])
+        p = c["target"]
+        if c["op"] == "cart.add":
+            hit = next((i for i in items if i[0] == p), None)
+            if hit:
+                hit[1] += 1
+            else:
+                items.append([p, 1])
+        elif c["op"] == "cart.decrease":
+            idx = next((k for k, i in enumerate(items) if i[0] == p), None)
+            if idx is None:
+                refused.append(c["seq"])
+            else:
+                items[idx][1] -= 1
+                if items[idx][1] <= 0:
+                    items.pop(idx)
+        elif c["op"] == "cart.remove":
+            if not any(i[0] == p for i in items):
+                refused.append(c["seq"])
+            else:
+                state[u] = [i for i in items if i[0] != p]
+        elif c["op"] == "cart.clear":
+            state[u] = []
+        else:
+            reads[c["seq"]] = [list(i) for i in items]
+            state[u] = []
+    return state, refused, reads
