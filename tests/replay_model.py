@@ -196,3 +196,164 @@ def carts(cart_rows, command_rows, checkouts_reset=False):
             reads[c["seq"]] = [list(i) for i in items]
             state[u] = []
     return state, refused, reads
+
+
+def _int_text(v):
+    t = as_text(v)
+    if t is None or not re.fullmatch(r"[0-9]+(\.0+)?", t.strip()):
+        return None
+    return int(Decimal(t.strip()))
+
+
+def _nonblank(v):
+    t = as_text(v)
+    return t is not None and t.strip() != ""
+
+
+def reviews(review_rows, product_rows, command_rows):
+    """Final reviews keyed by (reviewID or ('new', seq)) -> (productID, userID, rating, comment)."""
+    products = {p["productID"] for p in product_rows}
+    live = {r["reviewID"]: [r["productID"], r["userID"], r["rating"], r["comment"]] for r in review_rows}
+    for c in distinct_commands(command_rows, {"review.add", "review.edit", "review.delete"}):
+        b = body(c)
+        if c["op"] == "review.add":
+            if b is None:
+                continue
+            rating = _int_text(b.get("rating"))
+            if rating is None or not 1 <= rating <= 5 or c["target"] not in products:
+                continue
+            if c["actor"] is None or any(v[0] == c["target"] and v[1] == c["actor"] for v in live.values()):
+                continue
+            live[("new", c["seq"])] = [c["target"], c["actor"], rating, as_text(b.get("comment"))]
+        else:
+            try:
+                rid = int(c["target"].strip())
+            except (AttributeError, ValueError):
+                continue
+            r = live.get(rid)
+            if r is None or r[1] != c["actor"]:
+                continue
+            if c["op"] == "review.delete":
+                del live[rid]
+            else:
+                if b is None:
+                    continue
+                rating = _int_text(b.get("rating"))
+                if rating is None or not 1 <= rating <= 5:
+                    continue
+                r[2], r[3] = rating, as_text(b.get("comment"))
+    return live
+
+
+ADDRESS_FIELDS = ("full_name", "address_line", "city", "state_region", "zip_code", "country")
+
+
+def addresses(address_rows, command_rows):
+    live = {a["addressID"]: dict(a) for a in address_rows}
+    for c in distinct_commands(command_rows, {"address.add", "address.edit", "address.delete", "address.select"}):
+        b = body(c)
+        ok_fields = b is not None and all(_nonblank(b.get(f)) for f in ADDRESS_FIELDS)
+        if c["op"] == "address.add":
+            if ok_fields and c["actor"] is not None:
+                live[("new", c["seq"])] = {"userID": c["actor"], **{f: as_text(b[f]) for f in ADDRESS_FIELDS},
+                                           "is_selected": False}
+            continue
+        try:
+            aid = int(c["target"].strip())
+        except (AttributeError, ValueError):
+            continue
+        a = live.get(aid)
+        if a is None or a["userID"] != c["actor"]:
+            continue
+        if c["op"] == "address.delete":
+            del live[aid]
+        elif c["op"] == "address.edit":
+            if ok_fields:
+                a.update({f: as_text(b[f]) for f in ADDRESS_FIELDS})
+        else:
+            for other in live.values():
+                if other["userID"] == a["userID"]:
+                    other["is_selected"] = False
+            a["is_selected"] = True
+    return live
+
+
+def _card(b, ts):
+    if b is None or not _nonblank(b.get("nameOnCard")):
+        return None
+    number, expiry, cvv = as_text(b.get("cardNumber")), as_text(b.get("expiryDate")), as_text(b.get("cvv"))
+    if number is None or not re.fullmatch(r"[0-9]{4} [0-9]{4} [0-9]{4} [0-9]{4}", number):
+        return None
+    m = re.fullmatch(r"([0-9]{2})/([0-9]{2})", expiry or "")
+    if not m or not 1 <= int(m.group(1)) <= 12:
+        return None
+    month, year = int(m.group(1)), 2000 + int(m.group(2))
+    if year * 12 + month < ts.year * 12 + ts.month + 1:
+        return None
+    if cvv is None or not re.fullmatch(r"[0-9]{3}", cvv):
+        return None
+    return {"name_on_card": as_text(b.get("nameOnCard")), "last_four": number[-4:], "expire_month": month,
+            "expire_year": year, "card_type": as_text(b.get("cardType"))}
+
+
+def cards(card_rows, command_rows):
+    import datetime as _dt
+    live = {p["paymentID"]: dict(p) for p in card_rows}
+    for c in distinct_commands(command_rows, {"card.add", "card.edit", "card.default"}):
+        b = body(c)
+        ts = c["ts"].astimezone(_dt.timezone.utc)
+        wants_default = b is not None and (as_text(b.get("setDefault")) or "").strip().lower() == "true"
+        if c["op"] == "card.add":
+            f = _card(b, ts)
+            if f is None or c["actor"] is None:
+                continue
+            key = ("new", c["seq"])
+            live[key] = {"userID": c["actor"], **f, "is_default": False}
+            target = key
+        else:
+            try:
+                pid = int(c["target"].strip())
+            except (AttributeError, ValueError):
+                continue
+            card = live.get(pid)
+            if card is None or card["userID"] != c["actor"]:
+                continue
+            if c["op"] == "card.edit":
+                f = _card(b, ts)
+                if f is None:
+                    continue
+                card.update(f)
+            else:
+                wants_default = True
+            target = pid
+        if wants_default:
+            for other in live.values():
+                if other["userID"] == live[target]["userID"]:
+                    other["is_default"] = False
+            live[target]["is_default"] = True
+    return live
+
+
+def model_jobs(job_rows, command_rows):
+    jobs = {j["id"]: dict(j) for j in job_rows}
+    touched = set()
+    for c in distinct_commands(command_rows, {"job.result"}):
+        try:
+            jid = int(c["target"].strip())
+        except (AttributeError, ValueError):
+            continue
+        j = jobs.get(jid)
+        if j is None or j["status"] in ("ready", "failed"):
+            continue
+        b = body(c) or {}
+        j["attempts"] += 1
+        touched.add(jid)
+        if _nonblank(b.get("glb_url")) or _nonblank(b.get("obj_url")):
+            j["status"], j["error"], j["finished_at"] = "ready", None, c["ts"]
+        else:
+            j["error"] = as_text(b.get("error")) if b.get("error") is not None else "AI did not return model URLs"
+            if j["attempts"] >= 3:
+                j["status"], j["finished_at"] = "failed", c["ts"]
+            else:
+                j["status"], j["picked_at"] = "queued", None
+    return {k: jobs[k] for k in touched}
