@@ -357,3 +357,45 @@ def model_jobs(job_rows, command_rows):
             else:
                 j["status"], j["picked_at"] = "queued", None
     return {k: jobs[k] for k in touched}
+
+
+def product_creates(product_rows, command_rows):
+    import base64
+    top = max([int(m.group(1)) for p in product_rows if (m := re.fullmatch(r"PRD([0-9]+)", p["productID"] or ""))]
+              or [0])
+    out = {}
+    for c in distinct_commands(command_rows, {"product.create"}):
+        b = body(c)
+        if b is None:
+            out[c["seq"]] = ("bad_body", None)
+            continue
+        if any(b.get(f) is None for f in ("name", "description", "price", "stock")):
+            out[c["seq"]] = ("missing_field", None)
+            continue
+        pics = b.get("picture")
+        if not isinstance(pics, list) or not 1 <= len(pics) <= 4:
+            out[c["seq"]] = ("bad_pictures", None)
+            continue
+        if positive_amount(b.get("price")) is None:
+            out[c["seq"]] = ("bad_price", None)
+            continue
+        if non_negative_int(b.get("stock")) is None:
+            out[c["seq"]] = ("bad_stock", None)
+            continue
+        ok = True
+        for p in pics:
+            m = re.fullmatch(r"data:([^;,]+);base64,(.+)", p) if isinstance(p, str) else None
+            if not m:
+                ok = False
+                break
+            try:
+                base64.b64decode(m.group(2), validate=True)
+            except ValueError:
+                ok = False
+                break
+        if not ok:
+            out[c["seq"]] = ("bad_image", None)
+            continue
+        top += 1
+        out[c["seq"]] = (None, "PRD%03d" % top)
+    return out
