@@ -399,3 +399,50 @@ def product_creates(product_rows, command_rows):
         top += 1
         out[c["seq"]] = (None, "PRD%03d" % top)
     return out
+
+
+def accounts(user_rows, supplier_rows, command_rows):
+    tables = {"user": {u["userID"]: dict(u) for u in user_rows},
+              "supplier": {s["supplierID"]: dict(s) for s in supplier_rows}}
+    prefix = {"user": "USR", "supplier": "SUP"}
+    tops = {k: max([int(m.group(1)) for i in t if (m := re.fullmatch(prefix[k] + r"([0-9]+)", i or ""))] or [0])
+            for k, t in tables.items()}
+    out = {}
+    for c in distinct_commands(command_rows, {"user.register", "user.edit", "supplier.register", "supplier.edit"}):
+        kind, action = c["op"].split(".")
+        t = tables[kind]
+        b = body(c)
+        if kind == "user":
+            req = ("email", "first_name", "last_name", "phone", "address") if action == "register" else (
+                "first_name", "last_name")
+        else:
+            req = ("email", "name", "phone") if action == "register" else ("name", "phone")
+        if action == "edit" and c["actor"] not in t:
+            out[c["seq"]] = (None, "not_found")
+            continue
+        if b is None or not all(_nonblank(b.get(f)) for f in req):
+            out[c["seq"]] = (None, "missing_field")
+            continue
+        if kind == "user":
+            name = ((as_text(b.get("first_name")) or "") + " " + (as_text(b.get("last_name")) or "")).strip()
+        else:
+            name = as_text(b.get("name"))
+        phone = as_text(b.get("phone"))
+        me = c["actor"] if action == "edit" else None
+        if action == "register":
+            email = as_text(b.get("email")).strip().lower()
+            if any((a.get("email") or "").strip().lower() == email for a in t.values()):
+                out[c["seq"]] = (None, "email_taken")
+                continue
+        if phone not in (None, "") and any(k != me and a.get("phone") == phone for k, a in t.items()):
+            out[c["seq"]] = (None, "phone_taken")
+            continue
+        if action == "register":
+            tops[kind] += 1
+            key = "%s%03d" % (prefix[kind], tops[kind])
+            t[key] = {"email": as_text(b.get("email")).strip(), "name": name, "phone": phone}
+            out[c["seq"]] = (key, None)
+        else:
+            t[me]["name"], t[me]["phone"] = name, phone
+            out[c["seq"]] = (me, None)
+    return out
