@@ -446,3 +446,50 @@ def accounts(user_rows, supplier_rows, command_rows):
             t[me]["name"], t[me]["phone"] = name, phone
             out[c["seq"]] = (me, None)
     return out
+
+
+def settlement(request_rows, product_rows, command_rows):
+    orders = {}
+    for r in request_rows:
+        try:
+            v = json.loads(r["products"]) if r["products"] is not None else None
+        except ValueError:
+            v = None
+        if isinstance(v, list) and (r["products"] or "").strip().startswith("["):
+            orders[r["orderID"]] = {"status": r["status"], "lines": [e if isinstance(e, dict) else {} for e in v]}
+    stock = {p["productID"].upper(): p["stock"] for p in product_rows}
+    out = {}
+    for c in distinct_commands(command_rows, {"order.decide"}):
+        b = body(c) or {}
+        t = (as_text(b.get("status")) or "").strip()
+        status = t[:1].upper() + t[1:].lower()
+        try:
+            oid = int(c["target"].strip())
+        except (AttributeError, ValueError):
+            oid = None
+        if status not in ("Pending", "Accepted", "Rejected"):
+            out[c["seq"]] = "bad_status"
+            continue
+        o = orders.get(oid)
+        mine = [l for l in o["lines"] if as_text(l.get("supplierID")) == c["actor"]] if o else []
+        if not o or not mine:
+            out[c["seq"]] = "not_found"
+            continue
+        if o["status"] != "Pending":
+            out[c["seq"]] = "processed"
+            continue
+        if status == "Accepted":
+            need = {}
+            for l in mine:
+                pid = (as_text(l.get("productID")) or "").strip().upper()
+                if pid in stock:
+                    q = l.get("quantity")
+                    need[pid] = need.get(pid, 0) + (int(q) if q is not None else 0)
+            if any(stock[p] is None or stock[p] < n for p, n in need.items()):
+                out[c["seq"]] = "short_stock"
+                continue
+            for p, n in need.items():
+                stock[p] -= n
+        o["status"] = status
+        out[c["seq"]] = None
+    return out, stock
