@@ -493,3 +493,17 @@ def settlement(request_rows, product_rows, command_rows):
         o["status"] = status
         out[c["seq"]] = None
     return out, stock
+
+
+def throttle(candidates, history, hour=dt.timedelta(hours=1)):
+    """candidates: (key, t, order, position); history: (key, t). Returns emitted (key, t)."""
+    last = {}
+    events = [(t, 0, 0, 0, k) for k, t in history] + [(t, 1, o, p, k) for k, t, o, p in candidates]
+    emitted = []
+    for t, is_cand, _, _, k in sorted(events, key=lambda e: (e[0], e[1], e[2], e[3])):
+        if not is_cand:
+            last[k] = t
+        elif k not in last or t - last[k] > hour:
+            emitted.append((k, t))
+            last[k] = t
+    return emitted
