@@ -96,41 +96,41 @@ THROTTLE_SCHEMA = T.StructType([
     T.StructField("message", T.StringType()), T.StructField("created_at", T.TimestampType())])
 
 
-def _emit_times(t: np.ndarray, forced: np.ndarray) -> np.ndarray:
-    """Greedy suppression over one key's events sorted by time.
+def _throttle_partition(batches):
+    """Greedy suppression over rows sorted by key, then time (history before candidates).
 
-    ``t`` holds microseconds, ``forced`` marks already-sent history rows (sorted
-    before candidates of the same instant). A
-    candidate is emitted unless an emitted or history event lies in
-    [t - 1 hour, t]; the hour always runs from the last emitted alert.
+    Rows of one key are contiguous, so only the current key and its last sent
+    time are held while the partition streams through; a key with very many
+    candidates never sits in memory as a whole. A candidate is emitted unless an
+    emitted or history event of its key lies in [t - 1 hour, t].
     """
-    emitted = np.zeros(len(t), dtype=bool)
-    last = None
-    for i in range(len(t)):
-        if forced[i]:
-            last = t[i]
-        elif last is None or t[i] - last > SUPPRESS_MICROS:
-            emitted[i] = True
-            last = t[i]
-    return emitted
-
-
-def _throttle_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["t", "forced", "orderID", "position"], ascending=[True, False, True, True],
-                          kind="mergesort")
-    t = pdf["t"].to_numpy(dtype="int64")
-    keep = _emit_times(t, pdf["forced"].to_numpy(dtype=bool))
-    out = pdf.loc[keep]
-    return pd.DataFrame({"supplierID": out["supplierID"], "type": out["type"], "message": out["message"],
-                         "created_at": pd.to_datetime(out["t"], unit="us", utc=True)})
+    current, last = None, None
+    for pdf in batches:
+        out_s, out_t, out_m, out_c = [], [], [], []
+        cols = zip(pdf["supplierID"], pdf["type"], pdf["message"], pdf["t"].to_numpy(dtype="int64"),
+                   pdf["forced"].to_numpy(dtype=bool))
+        for sup, typ, msg, t, forced in cols:
+            key = (sup, typ, msg)
+            if key != current:
+                current, last = key, None
+            if forced:
+                last = t
+            elif last is None or t - last > SUPPRESS_MICROS:
+                out_s.append(sup)
+                out_t.append(typ)
+                out_m.append(msg)
+                out_c.append(t)
+                last = t
+        yield pd.DataFrame({"supplierID": out_s, "type": out_t, "message": out_m,
+                            "created_at": pd.to_datetime(np.asarray(out_c, dtype="int64"), unit="us", utc=True)})
 
 
 def throttle_alerts(candidates: DataFrame, notifications: DataFrame) -> DataFrame:
     """Replay candidates (supplierID, type, message, created_at, orderID, position) through the rule.
 
-    Each key's events are sorted by time and folded in pandas; keys are spread
-    over tasks by the grouping shuffle. History rows of keys that never have a
-    candidate are dropped before the shuffle.
+    Events are hash-partitioned by key and sorted by (key, time, history first,
+    orderID, position); each partition is then scanned once. History rows of
+    keys that never have a candidate are dropped before the shuffle.
     """
     cand = candidates.select(*KEY, "created_at", "orderID", "position", F.lit(False).alias("forced"))
     keys = cand.select(*KEY).distinct()
@@ -139,7 +139,9 @@ def throttle_alerts(candidates: DataFrame, notifications: DataFrame) -> DataFram
                     F.lit(None).cast("int").alias("position"), F.lit(True).alias("forced")))
     events = cand.unionByName(hist).select(*KEY, F.unix_micros("created_at").alias("t"), "orderID", "position",
                                            "forced")
-    return events.groupBy(*KEY).applyInPandas(_throttle_group, THROTTLE_SCHEMA)
+    ordered = (events.repartition(*KEY)
+               .sortWithinPartitions(*KEY, "t", F.col("forced").desc(), "orderID", "position"))
+    return ordered.mapInPandas(_throttle_partition, THROTTLE_SCHEMA)
 
 
 def notification_feed(notifications: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ A cart is an ordered list of items. Requests act on the items of one product
 (add, decrease, remove) or on the whole cart (clear; a checkout also empties the
 cart after reading it). The replay is cut into independent pieces:
 
-* each (user, product) pair is folded on its own, in seq order;
+* each (user, product) pair is folded on its own, in seq order, while its rows
+  stream through a sorted partition (no pair is ever held whole);
 * whole-cart resets reach a pair only through "the first reset after each of the
   pair's requests", found with a sliced look-ahead, so a reset is never copied to
   every product of the user;
@@ -32,52 +33,84 @@ FOLD_OUT = T.StructType([
     T.StructField("quantity", T.IntegerType())])
 
 
-def _fold_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-    user, product = pdf["userID"].iloc[0], pdf["productID"].iloc[0]
-    init = pdf[pdf["rowtype"] == "init"].sort_values("key")
-    events = pdf[pdf["rowtype"] == "event"].sort_values("seq")
-    items = [[0, int(k), int(q)] for k, q in zip(init["key"], init["quantity"])]
-    out = []
-
-    def reset(seq, is_checkout):
-        nonlocal items
-        if is_checkout and items:
-            kind, key, qty = items[0]
-            out.append(("line", user, product, int(seq), kind, key, qty))
-        items = []
-
-    first_reset = pdf["reset_seq"].where(pdf["rowtype"] == "start").dropna()
-    start = pdf[pdf["rowtype"] == "start"]
-    pending = None
-    if len(first_reset):
-        pending = (int(first_reset.iloc[0]), bool(start["reset_checkout"].iloc[0]))
-    for row in events.itertuples(index=False):
-        if pending is not None and pending[0] < row.seq:
-            reset(*pending)
-        op = row.op
+class _PairFold:
+    """The cart state of one (user, product) pair while its rows stream past."""
+
+    def __init__(self, user, product, out):
+        self.user, self.product, self.out = user, product, out
+        self.items = []
+        self.pending = None
+
+    def reset(self):
+        seq, is_checkout = self.pending
+        self.pending = None
+        if is_checkout and self.items:
+            kind, key, qty = self.items[0]
+            self.out.append(("line", self.user, self.product, seq, kind, key, qty))
+        self.items = []
+
+    def event(self, seq, op, reset_seq, reset_checkout):
+        if self.pending is not None and self.pending[0] < seq:
+            self.reset()
         if op == "cart.add":
-            if items:
-                items[0][2] += 1
+            if self.items:
+                self.items[0][2] += 1
             else:
-                items.append([1, int(row.seq), 1])
+                self.items.append([1, seq, 1])
         elif op == "cart.decrease":
-            if not items:
-                out.append(("refused", user, product, int(row.seq), None, None, None))
+            if not self.items:
+                self.out.append(("refused", self.user, self.product, seq, None, None, None))
             else:
-                items[0][2] -= 1
-                if items[0][2] <= 0:
-                    items.pop(0)
+                self.items[0][2] -= 1
+                if self.items[0][2] <= 0:
+                    self.items.pop(0)
         elif op == "cart.remove":
-            if not items:
-                out.append(("refused", user, product, int(row.seq), None, None, None))
+            if not self.items:
+                self.out.append(("refused", self.user, self.product, seq, None, None, None))
+            else:
+                self.items = []
+        self.pending = None if reset_seq is None else (reset_seq, bool(reset_checkout))
+
+    def finish(self):
+        if self.pending is not None:
+            self.reset()
+        for kind, key, qty in self.items:
+            self.out.append(("item", self.user, self.product, None, kind, key, qty))
+
+
+def _nullable_int(v):
+    return None if v is None or v != v else int(v)
+
+
+def _fold_partition(batches):
+    """Fold rows sorted by (user, product, row kind, key, seq): start, then snapshot items, then requests."""
+    fold, current = None, None
+    columns = [f.name for f in FOLD_OUT.fields]
+    for pdf in batches:
+        out = []
+        if fold is not None:
+            fold.out = out
+        rows = zip(pdf["rowtype"], pdf["userID"], pdf["productID"], pdf["seq"], pdf["op"], pdf["key"],
+                   pdf["quantity"], pdf["reset_seq"], pdf["reset_checkout"])
+        for rowtype, user, product, seq, op, key, qty, reset_seq, reset_checkout in rows:
+            if (user, product) != current:
+                if fold is not None:
+                    fold.finish()
+                current = (user, product)
+                fold = _PairFold(user, product, out)
+            if rowtype == "start":
+                r = _nullable_int(reset_seq)
+                fold.pending = None if r is None else (r, bool(reset_checkout))
+            elif rowtype == "init":
+                fold.items.append([0, int(key), int(qty)])
             else:
-                items = []
-        pending = None if pd.isna(row.reset_seq) else (int(row.reset_seq), bool(row.reset_checkout))
-    if pending is not None:
-        reset(*pending)
-    for kind, key, qty in items:
-        out.append(("item", user, product, None, kind, key, qty))
-    return pd.DataFrame(out, columns=[f.name for f in FOLD_OUT.fields])
+                fold.event(int(seq), op, _nullable_int(reset_seq), reset_checkout)
+        yield pd.DataFrame(out, columns=columns)
+    if fold is not None:
+        out = []
+        fold.out = out
+        fold.finish()
+        yield pd.DataFrame(out, columns=columns)
 
 
 def replay_carts(cart: DataFrame, commands: DataFrame, checkouts_reset: bool = False) -> DataFrame:
@@ -114,7 +147,10 @@ def replay_carts(cart: DataFrame, commands: DataFrame, checkouts_reset: bool = F
         F.lit(None).cast("int").alias("quantity"), F.col("_r.s").alias("reset_seq"),
         F.col("_r.c").alias("reset_checkout"))
     rows = init.unionByName(pair_events).unionByName(start)
-    return rows.groupBy("userID", "productID").applyInPandas(_fold_pair, FOLD_OUT)
+    order = F.when(F.col("rowtype") == "start", 0).when(F.col("rowtype") == "init", 1).otherwise(2)
+    ordered = (rows.repartition("userID", "productID")
+               .sortWithinPartitions("userID", "productID", order, "key", "seq"))
+    return ordered.mapInPandas(_fold_partition, FOLD_OUT)
 
 
 def final_cart_items(folded: DataFrame) -> DataFrame:
