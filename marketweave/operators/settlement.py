@@ -8,7 +8,8 @@ folded per supplier in seq order. The status coupling between suppliers that
 share an order is resolved in rounds: each round tells every decision the
 earliest seq at which another supplier moved its order out of Pending in the
 previous round; a decision only depends on lower seqs, so the rounds settle.
-Only decisions of one supplier are ever held together in a task.
+Decisions stream through partitions sorted by supplier and seq; only the current
+supplier's stock and moved orders are held in memory.
 """
 
 from __future__ import annotations
@@ -37,35 +38,53 @@ def normalize_status(text):
     return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
 
 
-def _fold_supplier(pdf: pd.DataFrame) -> pd.DataFrame:
-    supplier = pdf["supplierID"].iloc[0]
-    stock = {}
-    for r in pdf[pdf["rowtype"] == "stock"].itertuples(index=False):
-        stock[r.pid] = None if pd.isna(r.stock) else int(r.stock)
-    needs = {}
-    for r in pdf[pdf["rowtype"] == "need"].itertuples(index=False):
-        needs.setdefault(int(r.seq), []).append((r.pid, int(r.need)))
-    moved = {}
-    out = []
-    for r in pdf[pdf["rowtype"] == "decision"].sort_values("seq").itertuples(index=False):
-        seq, order = int(r.seq), int(r.orderID)
-        reason = None
-        other = None if pd.isna(r.blocked_at) else int(r.blocked_at)
-        if r.order_status != "Pending" or order in moved or (other is not None and other < seq):
-            reason = "processed"
-        elif r.status == "Accepted":
-            wanted = needs.get(seq, [])
-            if any(stock.get(p) is None or stock[p] < n for p, n in wanted):
-                reason = "short_stock"
-            else:
-                for p, n in wanted:
-                    stock[p] -= n
-        if reason is None and r.status != "Pending":
-            moved[order] = seq
-        out.append(("decision", supplier, seq, order, r.status, reason, None, None))
-    for p, s in stock.items():
-        out.append(("stock", supplier, None, None, None, None, p, s))
-    return pd.DataFrame(out, columns=[f.name for f in FOLD_OUT.fields])
+def _fold_suppliers(batches):
+    """Fold rows sorted by (supplier, stock rows first, seq, needs before their decision).
+
+    Only the current supplier's product stock and the orders it moved are held.
+    """
+    columns = [f.name for f in FOLD_OUT.fields]
+    current, stock, moved, needs = None, {}, {}, []
+
+    def flush(out):
+        for p, q in stock.items():
+            out.append(("stock", current, None, None, None, None, p, q))
+
+    for pdf in batches:
+        out = []
+        rows = zip(pdf["rowtype"], pdf["supplierID"], pdf["seq"], pdf["orderID"], pdf["status"],
+                   pdf["order_status"], pdf["pid"], pdf["need"], pdf["stock"], pdf["blocked_at"])
+        for rowtype, supplier, seq, order, status, order_status, pid, need, qty, blocked_at in rows:
+            if supplier != current:
+                if current is not None:
+                    flush(out)
+                current, stock, moved, needs = supplier, {}, {}, []
+            if rowtype == "stock":
+                stock[pid] = None if qty is None or qty != qty else int(qty)
+                continue
+            if rowtype == "need":
+                needs.append((pid, int(need)))
+                continue
+            seq, order = int(seq), int(order)
+            reason = None
+            other = None if blocked_at is None or blocked_at != blocked_at else int(blocked_at)
+            if order_status != "Pending" or order in moved or (other is not None and other < seq):
+                reason = "processed"
+            elif status == "Accepted":
+                if any(stock.get(p) is None or stock[p] < n for p, n in needs):
+                    reason = "short_stock"
+                else:
+                    for p, n in needs:
+                        stock[p] -= n
+            needs = []
+            if reason is None and status != "Pending":
+                moved[order] = seq
+            out.append(("decision", supplier, seq, order, status, reason, None, None))
+        yield pd.DataFrame(out, columns=columns)
+    if current is not None:
+        out = []
+        flush(out)
+        yield pd.DataFrame(out, columns=columns)
 
 
 def prepare(requests: DataFrame, products: DataFrame, decisions: DataFrame):
@@ -120,7 +139,10 @@ def settle_orders(requests: DataFrame, products: DataFrame, decisions: DataFrame
             other = (dec.join(per, "orderID").where(F.col("_by") != F.col("supplierID"))
                      .groupBy("seq").agg(F.min("_at").alias("blocked_at")))
             blocks = base_rows.join(other, "seq", "left")
-        folded = blocks.groupBy("supplierID").applyInPandas(_fold_supplier, FOLD_OUT).checkpoint()
+        kind = F.when(F.col("rowtype") == "stock", 0).when(F.col("rowtype") == "need", 1).otherwise(2)
+        folded = (blocks.repartition("supplierID")
+                  .sortWithinPartitions("supplierID", F.when(kind == 0, 0).otherwise(1), "seq", kind, "pid")
+                  .mapInPandas(_fold_suppliers, FOLD_OUT).checkpoint())
         now = folded.where((F.col("rowtype") == "decision") & F.col("reason").isNull()
                            & (F.col("status") != "Pending")).select("seq", "orderID", "supplierID").checkpoint()
         if moves is not None:
