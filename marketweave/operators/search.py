@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.json_text import parse_object
+from marketweave.functions.ordering import spread_row_number
 from marketweave.functions.text import MATERIAL_WORDS, like_escape, material_pattern, mentions, seat_pattern
+from marketweave.operators.catalog import images_column
 
 GRAM = 3
 
@@ -189,3 +191,191 @@ def product_seat_counts(products: DataFrame) -> DataFrame:
         *[F.coalesce(F.regexp_extract_all(F.col(c), F.lit(seat_pattern()), 1), F.array().cast("array<string>"))
           for c in ("name", "description")]))
     return products.select("productID", F.explode(F.transform(found, lambda x: x.cast("int"))).alias("seats"))
+
+
+# ---------------------------------------------------------------------------
+# Result pages
+
+PAGE_DEFAULT, PAGE_MAX = 20, 100
+
+
+def page_specs(searches: DataFrame) -> DataFrame:
+    """Per search seq: its filters, page size (1 to 100, default 20) and offset (>= 0, default 0)."""
+    bodies = search_bodies(searches)
+    b = F.col("b")
+    tokens = _tokens(b["q"])
+    literal = F.array_sort(F.filter(tokens, lambda t: F.length(F.regexp_replace(t, "[%_]", "")) > 0))
+    wild = F.aggregate(F.filter(tokens, lambda t: F.length(F.regexp_replace(t, "[%_]", "")) == 0),
+                       F.lit(0), lambda acc, t: F.greatest(acc, _min_length(t)))
+    material = F.lower(F.trim(b["material"]))
+    seats = F.trim(b["seats"]).try_cast("int")
+    limit = F.trim(b["limit"]).try_cast("int")
+    offset = F.trim(b["offset"]).try_cast("int")
+    hi = F.coalesce(_numeric(b["price_max"]), _numeric(b["max_price"]))
+    return bodies.select(
+        "seq", literal.alias("lit"), wild.alias("minlen"), F.lower(b["category"]).alias("cat"),
+        F.lower(b["style"]).alias("sty"), _numeric(b["min_price"]).alias("lo"), hi.alias("hi"),
+        F.when(material.isin(*MATERIAL_WORDS), material).alias("material"),
+        F.when(seats > 0, seats).alias("seats"),
+        F.when(limit.isNull(), F.lit(PAGE_DEFAULT)).otherwise(F.least(F.greatest(limit, F.lit(1)), F.lit(PAGE_MAX)))
+        .alias("limit"),
+        F.greatest(F.coalesce(offset, F.lit(0)), F.lit(0)).alias("offset"))
+
+
+SPEC_COLS = ["lit", "minlen", "cat", "sty", "lo", "hi", "material", "seats"]
+
+
+def _spec_id():
+    return F.sha2(F.to_json(F.struct(*SPEC_COLS)), 256)
+
+
+def _price_positions(products: DataFrame) -> DataFrame:
+    """Products numbered 0.. by (price, productID), sliced by price so no task numbers them all."""
+    p = products.select("productID", F.col("price").cast("decimal(38,10)").alias("price"), "created_at")
+    numbered = spread_row_number(p, [], [F.col("price"), F.col("productID")], F.floor(F.col("price")),
+                                 descending=False, out="_pos1")
+    return numbered.withColumn("pos", (F.col("_pos1") - 1).cast("long")).drop("_pos1")
+
+
+def _tree(positions: DataFrame, k: int, levels: int) -> DataFrame:
+    """For every node of a segment tree over price positions: the node's k newest products.
+
+    Each product is copied to its ancestor at every level and one ranked window
+    keeps k rows per node; Spark applies the limit before the shuffle as well.
+    """
+    newest = [F.col("created_at").desc(), F.col("productID").asc()]
+    up = positions.select("productID", "created_at", "pos",
+                          F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level"))
+    up = up.withColumn("node", F.expr("shiftright(pos, level)"))
+    ranked = up.withColumn("_r", F.row_number().over(Window.partitionBy("level", "node").orderBy(*newest)))
+    return ranked.where(F.col("_r") <= k).drop("_r")
+
+
+def _cover(a: Column, b: Column, levels: int) -> Column:
+    """The segment-tree nodes (level, node) that exactly cover positions a..b-1 (half open)."""
+    node_t = "array<struct<level:int,node:bigint>>"
+    start = F.struct(a.cast("long").alias("l"), b.cast("long").alias("r"), F.array().cast(node_t).alias("n"))
+
+    def step(acc, level):
+        l, r, n = acc["l"], acc["r"], acc["n"]
+        live = l < r
+        take_left = live & (l % 2 == 1)
+        n = F.when(take_left, F.array_append(n, F.struct(level.alias("level"), l.alias("node")))).otherwise(n)
+        l = F.when(take_left, l + 1).otherwise(l)
+        take_right = live & (r % 2 == 1)
+        n = F.when(take_right, F.array_append(n, F.struct(level.alias("level"), (r - 1).alias("node")))).otherwise(n)
+        r = F.when(take_right, r - 1).otherwise(r)
+        return F.struct(F.shiftright(l, 1).alias("l"), F.shiftright(r, 1).alias("r"), n.alias("n"))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(levels)), start, step, lambda acc: acc["n"])
+
+
+def _filtered(cands: DataFrame, specs: DataFrame, products: DataFrame, materials: DataFrame,
+              seats: DataFrame) -> DataFrame:
+    """Candidate (spec, product) rows that pass every filter of their spec."""
+    attrs = products.select("productID", F.lower("category").alias("p_cat"), F.lower("style").alias("p_sty"),
+                            F.col("price").cast("decimal(38,10)").alias("p_price"), "created_at")
+    ok = ((F.col("cat").isNull() | (F.col("p_cat") == F.col("cat")))
+          & (F.col("sty").isNull() | (F.col("p_sty") == F.col("sty")))
+          & (F.col("lo").isNull() | (F.col("p_price") >= F.col("lo")))
+          & (F.col("hi").isNull() | (F.col("p_price") <= F.col("hi"))))
+    j = cands.join(specs, "spec_id").join(attrs, "productID").where(ok)
+    j = (j.join(materials.withColumn("_has_material", F.lit(True)), ["productID", "material"], "left")
+         .join(seats.withColumn("_has_seats", F.lit(True)), ["productID", "seats"], "left"))
+    return j.where((F.col("material").isNull() | F.col("_has_material").isNotNull())
+                   & (F.col("seats").isNull() | F.col("_has_seats").isNotNull()))
+
+
+def _price_range_pages(browse: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(top rows, totals) of filter sets that hold at most a price range over long-enough products."""
+    newest = [F.col("created_at").desc(), F.col("productID").asc()]
+    tops, totals = None, None
+    lengths = F.greatest(F.length(F.coalesce("name", F.lit(""))), F.length(F.coalesce("description", F.lit(""))))
+    for (minlen,) in browse.select("minlen").distinct().collect():
+        specs = browse.where(F.col("minlen") == minlen)
+        pool = products.where(lengths >= minlen)
+        positions = _price_positions(pool)
+        n = pool.count()
+        levels = max(1, int(n).bit_length())
+        k_max = specs.agg(F.max("k")).first()[0] or 1
+        cum = positions.groupBy("price").agg((F.max("pos") + 1).cast("bigint").alias("cum"))
+        lo = _cum_at(specs.where(F.col("lo").isNotNull()).select("lo").distinct(), cum, [], "lo", True, "a")
+        hi = _cum_at(specs.where(F.col("hi").isNotNull()).select("hi").distinct(), cum, [], "hi", False, "b")
+        ranges = (specs.join(lo, "lo", "left").join(hi, "hi", "left").select(
+            "spec_id", "k", F.when(F.col("lo").isNull(), F.lit(0)).otherwise(F.col("a")).alias("a"),
+            F.when(F.col("hi").isNull(), F.lit(n)).otherwise(F.col("b")).alias("b")))
+        tree = _tree(positions, k_max, levels)
+        covered = ranges.select("spec_id", "k", F.explode(_cover(F.col("a"), F.col("b"), levels)).alias("c")) \
+            .select("spec_id", "k", F.col("c.level").alias("level"), F.col("c.node").alias("node"))
+        rows = covered.join(tree, ["level", "node"])
+        top = (rows.withColumn("rank", F.row_number().over(Window.partitionBy("spec_id").orderBy(*newest)))
+               .where(F.col("rank") <= F.col("k")).select("spec_id", "productID", "rank"))
+        total = ranges.select("spec_id", F.greatest(F.col("b") - F.col("a"), F.lit(0)).alias("total"))
+        tops = top if tops is None else tops.unionByName(top)
+        totals = total if totals is None else totals.unionByName(total)
+    return tops, totals
+
+
+def search_page(searches: DataFrame, products: DataFrame) -> DataFrame:
+    """For every logged search: total matches, the page of products (newest first) and next_offset.
+
+    Searches are reduced to distinct filter sets. A filter set with free text,
+    category, style, material or seats draws its candidates from the matching
+    index or tag table and is filtered and ranked from there; the top-k keeps
+    at most k rows per filter set before any shuffle. A filter set with at most
+    a price range is answered from a segment tree over products ordered by price,
+    whose nodes hold their newest products, so it meets O(log n) small lists
+    instead of the whole catalog.
+    """
+    specs_by_seq = page_specs(searches).withColumn("spec_id", _spec_id()).cache()
+    specs = specs_by_seq.groupBy("spec_id", *SPEC_COLS).agg(
+        F.max(F.col("offset") + F.col("limit")).alias("k")).cache()
+    materials = product_material_classes(products)
+    seat_tags = product_seat_counts(products)
+    selective = (F.size("lit") > 0) | F.col("cat").isNotNull() | F.col("sty").isNotNull() \
+        | F.col("material").isNotNull() | F.col("seats").isNotNull()
+    # Candidates of selective filter sets, from the first index that applies.
+    tok = specs.where(F.size("lit") > 0).select("spec_id", "lit", F.explode("lit").alias("token"))
+    hits = token_products(tok.select("token").distinct(), products)
+    by_tokens = (tok.join(hits, "token").groupBy("spec_id", "productID").agg(F.count(F.lit(1)).alias("n"))
+                 .join(specs.select("spec_id", F.size("lit").alias("need")), "spec_id")
+                 .where(F.col("n") == F.col("need")).select("spec_id", "productID"))
+    rest = specs.where(F.size("lit") == 0)
+    by_cat = rest.where(F.col("cat").isNotNull()).select("spec_id", "cat").join(
+        products.select("productID", F.lower("category").alias("cat")), "cat").select("spec_id", "productID")
+    rest = rest.where(F.col("cat").isNull())
+    by_sty = rest.where(F.col("sty").isNotNull()).select("spec_id", "sty").join(
+        products.select("productID", F.lower("style").alias("sty")), "sty").select("spec_id", "productID")
+    rest = rest.where(F.col("sty").isNull())
+    by_mat = rest.where(F.col("material").isNotNull()).select("spec_id", "material").join(
+        materials, "material").select("spec_id", "productID")
+    rest = rest.where(F.col("material").isNull())
+    by_seat = rest.where(F.col("seats").isNotNull()).select("spec_id", "seats").join(
+        seat_tags, "seats").select("spec_id", "productID")
+    cands = by_tokens.unionByName(by_cat).unionByName(by_sty).unionByName(by_mat).unionByName(by_seat)
+    passed = _filtered(cands, specs.where(selective), products, materials, seat_tags)
+    lengths = products.select("productID", F.greatest(F.length(F.coalesce("name", F.lit(""))),
+                                                      F.length(F.coalesce("description", F.lit("")))).alias("len"))
+    passed = passed.join(lengths, "productID").where(F.col("len") >= F.col("minlen"))
+    newest = [F.col("created_at").desc(), F.col("productID").asc()]
+    sel_totals = passed.groupBy("spec_id").agg(F.count(F.lit(1)).alias("total"))
+    sel_top = (passed.withColumn("rank", F.row_number().over(Window.partitionBy("spec_id").orderBy(*newest)))
+               .where(F.col("rank") <= F.col("k")).select("spec_id", "productID", "rank"))
+    br_top, br_totals = _price_range_pages(specs.where(~selective), products)
+    if br_top is not None:
+        sel_top, sel_totals = sel_top.unionByName(br_top), sel_totals.unionByName(br_totals)
+    tops, totals = sel_top, sel_totals
+    cards = products.select("productID", "name", "price", "stock", "description",
+                            images_column().alias("images"), "model_status", "glb_url", "obj_url")
+    per_seq = specs_by_seq.select("seq", "spec_id", "offset", "limit")
+    items = (per_seq.join(tops, "spec_id")
+             .where((F.col("rank") > F.col("offset")) & (F.col("rank") <= F.col("offset") + F.col("limit")))
+             .join(cards, "productID")
+             .groupBy("seq").agg(F.array_sort(F.collect_list(F.struct(
+                 (F.col("rank") - F.col("offset")).alias("position"), "productID", "name", "price", "stock",
+                 "description", "images", "model_status", "glb_url", "obj_url"))).alias("items")))
+    out = per_seq.join(totals, "spec_id", "left").join(items, "seq", "left")
+    item_type = items.schema["items"].dataType
+    got = F.coalesce(F.col("items"), F.array().cast(item_type))
+    return out.select("seq", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+                      (F.col("offset") + F.size(got)).cast("int").alias("next_offset"), got.alias("items"))

@@ -92,3 +92,8 @@ PRODUCT_SEAT_COUNTS_SQL = "\nUNION ALL\n".join(
     + " OR ".join(f"coalesce(regexp_matches({c}, '(^|[^A-Za-z0-9]){n}\\s*[- ]?\\s*(seater|seats|seat)([^A-Za-z0-9]|$)', 'i'), false)"
                   for c in ("name", "description"))
     for n in range(1, 10))
+
+
+def search_page(spark: SparkSession, root: str) -> DataFrame:
+    s = snapshot(spark, root)
+    return ops.search_page(_searches(s), s.products)
