@@ -87,8 +87,12 @@ def _fold_suppliers(batches):
         yield pd.DataFrame(out, columns=columns)
 
 
-def prepare(requests: DataFrame, products: DataFrame, decisions: DataFrame):
-    """(checked decisions, per-decision product needs, stock rows of the products involved)."""
+def prepare(requests: DataFrame, products: DataFrame, decisions: DataFrame, created: DataFrame | None = None):
+    """(checked decisions, per-decision product needs, stock rows of the products involved).
+
+    ``created`` optionally gives (orderID, from_seq) for orders placed by requests
+    in the same log: a decision with a lower seq does not find them.
+    """
     b = parse_object("body")
     d = decisions.select("seq", F.col("actor").alias("supplierID"), target_as_long().alias("orderID"),
                          normalize_status(b["status"]).alias("status"))
@@ -96,8 +100,13 @@ def prepare(requests: DataFrame, products: DataFrame, decisions: DataFrame):
                                          F.col("status").alias("order_status"))
     owned = lines.groupBy("orderID", "supplierID").agg(F.first("order_status").alias("order_status"))
     d = d.join(owned, ["orderID", "supplierID"], "left")
+    if created is not None:
+        d = d.join(created.select("orderID", "from_seq"), "orderID", "left")
+    else:
+        d = d.withColumn("from_seq", F.lit(None).cast("bigint"))
     static = (F.when(~F.coalesce(F.col("status").isin(*STATUSES), F.lit(False)), F.lit("bad_status"))
-              .when(F.col("order_status").isNull(), F.lit("not_found")))
+              .when(F.col("order_status").isNull(), F.lit("not_found"))
+              .when(F.col("from_seq").isNotNull() & (F.col("seq") < F.col("from_seq")), F.lit("not_found")))
     d = d.withColumn("static", static)
     stock = products.select(F.upper("productID").alias("pid"), F.col("supplierID").alias("_owner"), "stock")
     accepting = d.where(F.col("static").isNull() & (F.col("status") == "Accepted")).select("seq", "orderID",
@@ -109,10 +118,10 @@ def prepare(requests: DataFrame, products: DataFrame, decisions: DataFrame):
     return d, needs, touched
 
 
-def settle_orders(requests: DataFrame, products: DataFrame, decisions: DataFrame):
+def settle_orders(requests: DataFrame, products: DataFrame, decisions: DataFrame, created: DataFrame | None = None):
     """Returns (outcome per decision, new stock per touched product, new status per changed order)."""
     checkpoint_dir(decisions.sparkSession)
-    d, needs, touched = prepare(requests, products, decisions)
+    d, needs, touched = prepare(requests, products, decisions, created)
     d = d.checkpoint()
     live = d.where(F.col("static").isNull())
     base_rows = (

@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketweave.session import use_utc
+from marketweave.session import ship_package, use_utc
 from marketweave.sources.tables import Snapshot
 
 
 def snapshot(spark: SparkSession, root: str) -> Snapshot:
     use_utc(spark)
+    ship_package(spark)
     return Snapshot(spark, root)
 
 

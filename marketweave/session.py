@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "marketweave",
-                  checkpoint: str | None = None) -> SparkSession:
+                  checkpoint: str | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE and skew joins on."""
-    builder = SparkSession.builder
+    builder = SparkSession.builder.config("spark.driver.memory", driver_memory)
     if checkpoint:
         builder = builder.config("spark.checkpoint.dir", checkpoint)
     return (
@@ -56,3 +56,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the checkpoint folder for an intermediate table."""
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the marketweave package importable by Python workers (pandas UDF steps).
+
+    Zips the installed package once per process and adds it with ``addPyFile``,
+    as ``--py-files`` would; workers on other machines then import the same code.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="marketweave-pkg-"), "marketweave")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketweave.operators import alerts, carts_replay, orders, reviews
-from marketweave.session import scratch_path, use_utc
+from marketweave.session import scratch_path, ship_package, use_utc
 from marketweave.sources import commands as cmd
 from marketweave.sources.schemas import RAW
 from marketweave.sources.tables import read_table
@@ -24,6 +24,7 @@ CUSTOMER_SCHEMA = T.StructType([T.StructField("supplierID", T.StringType()), T.S
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A table read as a stream: every ``<name>*.parquet`` file in ``folder``, oldest first."""
+    ship_package(spark)
     reader = spark.readStream.schema(RAW[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -507,3 +507,48 @@ def throttle(candidates, history, hour=dt.timedelta(hours=1)):
             emitted.append((k, t))
             last[k] = t
     return emitted
+
+
+def order_flow(cart_rows, product_rows, request_rows, command_rows):
+    """Checkouts place orders from the carts they read; decisions then settle old and new orders.
+
+    Returns {orderID: final status} for orders placed by checkouts.
+    """
+    _, _, reads = carts(cart_rows, command_rows, checkouts_reset=True)
+    products = {p["productID"]: p for p in product_rows}
+    top = max(r["orderID"] for r in request_rows)
+    placed, created_at_seq = [], {}
+    checkouts = {c["seq"]: c for c in distinct_commands(command_rows, {"checkout.submit"})}
+    for seq in sorted(reads):
+        items = reads[seq]
+        if not items:
+            continue
+        firsts = {}
+        for p, q in items:
+            firsts.setdefault(p, q)
+        lines = [{"productID": p, "product_name": products[p]["name"], "supplierID": products[p]["supplierID"],
+                  "price": str(products[p]["price"]), "quantity": q} for p, q in firsts.items() if p in products]
+        top += 1
+        placed.append({"orderID": top, "userID": checkouts[seq]["actor"], "products": json.dumps(lines),
+                       "total_price": None, "status": "Pending", "created_at": checkouts[seq]["ts"]})
+        created_at_seq[top] = seq
+    decisions = [c for c in distinct_commands(command_rows, {"order.decide"})]
+    visible = []
+    for c in decisions:
+        try:
+            oid = int(c["target"].strip())
+        except (AttributeError, ValueError):
+            oid = None
+        if oid in created_at_seq and c["seq"] < created_at_seq[oid]:
+            c = dict(c, target="unplaced")
+        visible.append(c)
+    outcome, _ = settlement(request_rows + placed, product_rows, visible)
+    status = {o["orderID"]: "Pending" for o in placed}
+    for c in distinct_commands(visible, {"order.decide"}):
+        if outcome.get(c["seq"]) is None and c["target"] != "unplaced":
+            oid = int(c["target"].strip())
+            b = body(c) or {}
+            t = (as_text(b.get("status")) or "").strip()
+            if oid in status:
+                status[oid] = t[:1].upper() + t[1:].lower()
+    return status
