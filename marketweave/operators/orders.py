@@ -28,10 +28,22 @@ def _typed_line(l):
 
 
 def parsed_lines(requests: DataFrame):
-    """Column: the typed line array, null when the text is not a JSON array."""
+    """Column: the typed line array, null when the text is not a JSON array.
+
+    A DataFrame that already carries typed ``lines`` (see ``typed_orders``) is
+    used as is, so a job that reads the orders several times parses them once.
+    """
+    if "lines" in requests.columns:
+        return F.col("lines")
     return F.transform(parse_array("products", RAW_ORDER_LINE), _typed_line)
 
 
+def with_typed_lines(requests: DataFrame) -> DataFrame:
+    """Every order with ``lines`` typed (null when its text is not a JSON array), unfiltered."""
+    return requests.select("orderID", "userID", parsed_lines(requests).alias("lines"), "total_price", "status",
+                           "created_at")
+
+
 def typed_orders(requests: DataFrame) -> DataFrame:
     """One row per order whose products text is a JSON array, with typed ``lines``."""
     return (requests.select("orderID", "userID", parsed_lines(requests).alias("lines"), "total_price", "status",
@@ -52,8 +64,9 @@ def supplier_order_pairs(requests: DataFrame) -> DataFrame:
     Only the supplierID of each line is parsed, and the pairs of one order are made
     distinct inside the row, so no shuffle is needed.
     """
-    suppliers = F.array_compact(F.array_distinct(F.transform(
-        parse_array("products", "array<struct<supplierID:string>>"), lambda l: l["supplierID"])))
+    lines = (F.col("lines") if "lines" in requests.columns
+             else parse_array("products", "array<struct<supplierID:string>>"))
+    suppliers = F.array_compact(F.array_distinct(F.transform(lines, lambda l: l["supplierID"])))
     return requests.select(F.explode(suppliers).alias("supplierID"), *ORDER_COLUMNS)
 
 
@@ -79,9 +92,13 @@ def product_units(requests: DataFrame) -> DataFrame:
     A zero or missing quantity counts 1. Lines are summed map-side before the
     shuffle, so a best-selling product does not overload one task.
     """
-    lines = requests.select(F.explode(parse_array("products", "array<struct<productID:string,quantity:string>>"))
-                            .alias("l"))
-    q = F.trim(F.col("l.quantity")).try_cast("bigint")
+    if "lines" in requests.columns:
+        lines = requests.select(F.explode("lines").alias("l"))
+        q = F.col("l.quantity").cast("bigint")
+    else:
+        lines = requests.select(F.explode(parse_array("products", "array<struct<productID:string,quantity:string>>"))
+                                .alias("l"))
+        q = F.trim(F.col("l.quantity")).try_cast("bigint")
     return (lines.select(F.upper(F.col("l.productID")).alias("pid"),
                          F.when(q.isNull() | (q == 0), F.lit(1)).otherwise(q).alias("q"))
             .groupBy("pid").agg(F.sum("q").alias("units")))

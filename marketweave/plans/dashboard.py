@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketweave import DEFAULT_AS_OF
 from marketweave.operators import dashboard as ops
 from marketweave.operators import orders
-from marketweave.plans.common import snapshot, write_tables
+from marketweave.plans.common import materialize, snapshot, write_tables
 from marketweave.plans.sql_common import ORDER_LINES_CTE
 
 
@@ -17,8 +17,10 @@ def supplier_kpis(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
 
 
 def supplier_dashboard(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The dashboard reads the orders six times, so their JSON is parsed once into a typed table first."""
     s = snapshot(spark, root)
-    return ops.supplier_dashboard(s.suppliers, s.requests, s.users, s.addresses, s.products, as_of)
+    typed = materialize(orders.with_typed_lines(s.requests), "typed-orders")
+    return ops.supplier_dashboard(s.suppliers, typed, s.users, s.addresses, s.products, as_of)
 
 
 def order_lines(spark: SparkSession, root: str) -> DataFrame:
