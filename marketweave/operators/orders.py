@@ -70,6 +70,13 @@ def supplier_order_pairs(requests: DataFrame) -> DataFrame:
     return requests.select(F.explode(suppliers).alias("supplierID"), *ORDER_COLUMNS)
 
 
+def orders_containing_supplier(requests: DataFrame, supplier_ids: DataFrame) -> DataFrame:
+    """Orders with at least one line of the given suppliers, once per (supplier, order), newest first per supplier."""
+    pairs = supplier_order_pairs(requests).join(supplier_ids.select("supplierID").distinct(), "supplierID",
+                                                "left_semi")
+    return newest_first_rank(pairs, ["supplierID"], "created_at", "orderID")
+
+
 def supplier_orders(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Each supplier's orders with the customer's name, ranked newest first."""
     named = supplier_order_pairs(requests).join(

@@ -23,10 +23,19 @@ def rating_aggregates(reviews: DataFrame) -> DataFrame:
                       F.col("review_count").cast("bigint").alias("review_count"))
 
 
-def rating_summary(products: DataFrame, reviews: DataFrame) -> DataFrame:
+def rating_summary(products: DataFrame, reviews: DataFrame, empty_as_zero: bool = False) -> DataFrame:
+    """Average rating and review count per product.
+
+    Products without rated reviews get a null average, or 0.0000 with
+    ``empty_as_zero`` (the customer-facing view).
+    """
     agg = rating_aggregates(reviews)
+    avg = F.col("avg_rating")
+    if empty_as_zero:
+        avg = F.coalesce(avg, F.lit(0).cast("decimal(14,4)"))
     return (products.select("productID").join(agg, "productID", "left")
-            .select("productID", "avg_rating", F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count")))
+            .select("productID", avg.alias("avg_rating"),
+                    F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count")))
 
 
 def supplier_reviews(reviews: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:

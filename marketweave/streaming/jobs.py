@@ -82,8 +82,14 @@ def supplier_kpis_stream(spark: SparkSession, root: str, state: str | None = Non
     return latest_batch(spark, state, "kpis", KPI_SCHEMA)
 
 
-def _run(writer, stop_after: int | None) -> None:
-    """Run until the input is consumed, or stop after ``stop_after`` batches (to test restarts)."""
+def _run(writer, stop_after: int | None, every: str | None = None) -> None:
+    """Run until the input is consumed, or stop after ``stop_after`` batches (to test restarts).
+
+    With ``every`` (say "30 seconds") the query keeps polling its source at that
+    interval and runs until stopped; the started query is returned then.
+    """
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
     if stop_after is None:
         run_to_end(writer.trigger(availableNow=True).start())
         return
@@ -193,7 +199,7 @@ EMITTED = T.StructType([T.StructField(c, T.StringType()) for c in alerts.KEY]
 
 
 def alert_stream(spark: SparkSession, root: str, state: str | None = None, max_files: int | None = None,
-                 stop_after: int | None = None) -> DataFrame:
+                 stop_after: int | None = None, every: str | None = None) -> DataFrame:
     """New-order alerts from the order stream under the one-hour suppression rule.
 
     Each batch logs its candidates; for every (supplier, type, message) touched
@@ -216,7 +222,9 @@ def alert_stream(spark: SparkSession, root: str, state: str | None = None, max_f
 
     writer = (table_stream(spark, root, "requests", max_files).writeStream.foreachBatch(apply)
               .option("checkpointLocation", os.path.join(state, "_checkpoint")))
-    _run(writer, stop_after)
+    running = _run(writer, stop_after, every)
+    if running is not None:
+        return running
     return latest_batch(spark, state, "emitted", EMITTED)
 
 
