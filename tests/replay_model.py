@@ -214,6 +214,7 @@ def reviews(review_rows, product_rows, command_rows):
     """Final reviews keyed by (reviewID or ('new', seq)) -> (productID, userID, rating, comment)."""
     products = {p["productID"] for p in product_rows}
     live = {r["reviewID"]: [r["productID"], r["userID"], r["rating"], r["comment"]] for r in review_rows}
+    top = max(live)
     for c in distinct_commands(command_rows, {"review.add", "review.edit", "review.delete"}):
         b = body(c)
         if c["op"] == "review.add":
@@ -224,7 +225,8 @@ def reviews(review_rows, product_rows, command_rows):
                 continue
             if c["actor"] is None or any(v[0] == c["target"] and v[1] == c["actor"] for v in live.values()):
                 continue
-            live[("new", c["seq"])] = [c["target"], c["actor"], rating, as_text(b.get("comment"))]
+            top += 1
+            live[top] = [c["target"], c["actor"], rating, as_text(b.get("comment"))]
         else:
             try:
                 rid = int(c["target"].strip())
@@ -250,13 +252,15 @@ ADDRESS_FIELDS = ("full_name", "address_line", "city", "state_region", "zip_code
 
 def addresses(address_rows, command_rows):
     live = {a["addressID"]: dict(a) for a in address_rows}
+    top = max(live)
     for c in distinct_commands(command_rows, {"address.add", "address.edit", "address.delete", "address.select"}):
         b = body(c)
         ok_fields = b is not None and all(_nonblank(b.get(f)) for f in ADDRESS_FIELDS)
         if c["op"] == "address.add":
             if ok_fields and c["actor"] is not None:
-                live[("new", c["seq"])] = {"userID": c["actor"], **{f: as_text(b[f]) for f in ADDRESS_FIELDS},
-                                           "is_selected": False}
+                top += 1
+                live[top] = {"userID": c["actor"], **{f: as_text(b[f]) for f in ADDRESS_FIELDS},
+                             "is_selected": False}
             continue
         try:
             aid = int(c["target"].strip())
@@ -299,6 +303,7 @@ def _card(b, ts):
 def cards(card_rows, command_rows):
     import datetime as _dt
     live = {p["paymentID"]: dict(p) for p in card_rows}
+    top = max(live)
     for c in distinct_commands(command_rows, {"card.add", "card.edit", "card.default"}):
         b = body(c)
         ts = c["ts"].astimezone(_dt.timezone.utc)
@@ -307,9 +312,9 @@ def cards(card_rows, command_rows):
             f = _card(b, ts)
             if f is None or c["actor"] is None:
                 continue
-            key = ("new", c["seq"])
-            live[key] = {"userID": c["actor"], **f, "is_default": False}
-            target = key
+            top += 1
+            live[top] = {"userID": c["actor"], **f, "is_default": False}
+            target = top
         else:
             try:
                 pid = int(c["target"].strip())
