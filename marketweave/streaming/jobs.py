@@ -199,7 +199,7 @@ EMITTED = T.StructType([T.StructField(c, T.StringType()) for c in alerts.KEY]
 
 
 def alert_stream(spark: SparkSession, root: str, state: str | None = None, max_files: int | None = None,
-                 stop_after: int | None = None, every: str | None = None) -> DataFrame:
+                 stop_after: int | None = None, every: str | None = None, lateness: str | None = None) -> DataFrame:
     """New-order alerts from the order stream under the one-hour suppression rule.
 
     Each batch logs its candidates; for every (supplier, type, message) touched
@@ -215,9 +215,23 @@ def alert_stream(spark: SparkSession, root: str, state: str | None = None, max_f
         write_batch(alerts.order_alert_candidates(batch), state, "candidates", batch_id)
         log = read_batches(spark, state, "candidates", CANDIDATE_LOG)
         keys = log.where(F.col("batch") == batch_id).select(*alerts.KEY).distinct()
-        mine = log.drop("batch").join(keys, alerts.KEY, "left_semi")
-        emitted = alerts.throttle_alerts(mine, history)
         prev = latest_batch(spark, state, "emitted", EMITTED, before=batch_id)
+        mine = log.drop("batch").join(keys, alerts.KEY, "left_semi")
+        horizon = None
+        if lateness is not None:
+            # Decisions before the horizon of the earlier batches are final.
+            horizon = (log.where(F.col("batch") < batch_id)
+                       .agg(F.max("created_at") - F.expr(f"INTERVAL {lateness}")).first()[0])
+        if horizon is None:
+            emitted = alerts.throttle_alerts(mine, history)
+        else:
+            settled = prev.join(keys, alerts.KEY, "left_semi").where(F.col("created_at") < F.lit(horizon))
+            recent_history = (history.select(*alerts.KEY, "created_at")
+                              .where(F.col("created_at") >= F.lit(horizon) - F.expr("INTERVAL 1 HOUR"))
+                              .unionByName(settled.where(
+                                  F.col("created_at") >= F.lit(horizon) - F.expr("INTERVAL 1 HOUR"))))
+            fresh = alerts.throttle_alerts(mine.where(F.col("created_at") >= F.lit(horizon)), recent_history)
+            emitted = settled.unionByName(fresh)
         write_batch(prev.join(keys, alerts.KEY, "left_anti").unionByName(emitted), state, "emitted", batch_id)
 
     writer = (table_stream(spark, root, "requests", max_files).writeStream.foreachBatch(apply)

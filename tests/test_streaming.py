@@ -15,9 +15,11 @@ from marketweave.streaming import jobs
 from tests.compare import rows_of
 
 
-def _split(src_root, name, parts, work):
+def _split(src_root, name, parts, work, sort_by=None):
     """Copy one table into ``parts`` files, in row order, next to the other tables it needs."""
     t = pq.read_table(os.path.join(src_root, f"{name}.parquet"))
+    if sort_by:
+        t = t.sort_by(sort_by)
     step = (t.num_rows + parts - 1) // parts
     for i in range(parts):
         pq.write_table(t.slice(i * step, step), os.path.join(work, f"{name}-{i:03d}.parquet"))
@@ -78,6 +80,15 @@ def test_alert_stream(spark, sf, work, state):
     assert _sorted(got, cols) == _sorted(want, cols)
 
 
+def test_alert_stream_with_expiring_state(spark, sf, work, state):
+    # Orders arrive in time order here, so none is later than the allowed lateness.
+    folder = _split(sf, "requests", 4, work, sort_by="created_at")
+    got = _restarted(lambda f, **k: jobs.alert_stream(spark, f, lateness="31 days", **k), folder, state)
+    want = alert_jobs.throttle_alerts(spark, sf)
+    cols = ["supplierID", "type", "message", "created_at"]
+    assert _sorted(got, cols) == _sorted(want, cols)
+
+
 def test_command_stream(spark, sf, work, state):
     folder = _split(sf, "commands", 4, work)
     got = _restarted(lambda f, **k: jobs.command_stream(spark, f, **k), folder, state)
