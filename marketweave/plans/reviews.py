@@ -61,3 +61,22 @@ SELECT f.userID,
        f.favoriteID, f.productID, p.name, p.price, s.name AS supplier_name, f.added_at
 FROM favorites f JOIN products p USING (productID) JOIN suppliers s ON s.supplierID = p.supplierID
 """
+
+
+def customer_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The customer-facing rating summary: products without ratings show 0.0000 instead of null."""
+    s = snapshot(spark, root)
+    return ops.rating_summary(s.products, s.reviews, empty_as_zero=True)
+
+
+CUSTOMER_RATING_SUMMARY_SQL = """
+WITH a AS (
+  SELECT productID, count(*) AS n_all, sum(rating) AS total, count(rating) AS n FROM reviews GROUP BY productID
+)
+SELECT p.productID,
+       CASE WHEN a.n > 0 THEN CAST(CAST((a.total * 20000 + a.n) // (2 * a.n) AS DECIMAL(38,0)) / 10000
+                                   AS DECIMAL(14,4))
+            ELSE CAST(0 AS DECIMAL(14,4)) END AS avg_rating,
+       CAST(coalesce(a.n_all, 0) AS BIGINT) AS review_count
+FROM products p LEFT JOIN a USING (productID)
+"""
