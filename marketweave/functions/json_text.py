@@ -38,7 +38,3 @@ def parse_object(c, schema: str = "map<string,string>") -> Column:
     """
     return F.when(looks_like_object(c), F.from_json(_col(c), schema))
 
-
-def numeric_text(c) -> Column:
-    """A decimal read from text that holds a number, else null."""
-    return F.trim(_col(c)).try_cast("decimal(38,10)")

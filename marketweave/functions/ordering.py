@@ -30,7 +30,9 @@ def spread_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     sliced = df.withColumn("_slice", slice_by)
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
-    counts = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    # Counting from the numbered rows lets Spark reuse the window's shuffle instead
+    # of reading and shuffling the input a second time.
+    counts = local.groupBy(*keys, "_slice").agg(F.max("_local").alias("_n"))
     slice_order = F.col("_slice").desc_nulls_last() if descending else F.col("_slice").asc_nulls_last()
     before = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
