@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from marketweave.functions.json_text import parse_object
 from marketweave.operators.orders import order_lines
-from marketweave.session import checkpoint_dir
+from marketweave.session import checkpoint_dir, materialize
 from marketweave.sources.commands import target_as_long
 
 STATUSES = ("Pending", "Accepted", "Rejected")
@@ -122,7 +122,7 @@ def settle_orders(requests: DataFrame, products: DataFrame, decisions: DataFrame
     """Returns (outcome per decision, new stock per touched product, new status per changed order)."""
     checkpoint_dir(decisions.sparkSession)
     d, needs, touched = prepare(requests, products, decisions, created)
-    d = d.checkpoint()
+    d = materialize(d, "settlement-1")
     live = d.where(F.col("static").isNull())
     base_rows = (
         live.select(F.lit("decision").alias("rowtype"), "supplierID", "seq", "orderID", "status", "order_status",
@@ -136,7 +136,8 @@ def settle_orders(requests: DataFrame, products: DataFrame, decisions: DataFrame
                                     F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("bigint").alias("orderID"),
                                     F.lit(None).cast("string").alias("status"),
                                     F.lit(None).cast("string").alias("order_status"), "pid",
-                                    F.lit(None).cast("bigint").alias("need"), "stock"))).checkpoint()
+                                    F.lit(None).cast("bigint").alias("need"), "stock")))
+    base_rows = materialize(base_rows, "settlement-rows")
     moves = None
     while True:
         if moves is None:
@@ -149,11 +150,11 @@ def settle_orders(requests: DataFrame, products: DataFrame, decisions: DataFrame
                      .groupBy("seq").agg(F.min("_at").alias("blocked_at")))
             blocks = base_rows.join(other, "seq", "left")
         kind = F.when(F.col("rowtype") == "stock", 0).when(F.col("rowtype") == "need", 1).otherwise(2)
-        folded = (blocks.repartition("supplierID")
-                  .sortWithinPartitions("supplierID", F.when(kind == 0, 0).otherwise(1), "seq", kind, "pid")
-                  .mapInPandas(_fold_suppliers, FOLD_OUT).checkpoint())
+        folded = materialize(blocks.repartition("supplierID")
+                             .sortWithinPartitions("supplierID", F.when(kind == 0, 0).otherwise(1), "seq", kind, "pid")
+                             .mapInPandas(_fold_suppliers, FOLD_OUT), "settlement-fold")
         now = folded.where((F.col("rowtype") == "decision") & F.col("reason").isNull()
-                           & (F.col("status") != "Pending")).select("seq", "orderID", "supplierID").checkpoint()
+                           & (F.col("status") != "Pending")).select("seq", "orderID", "supplierID")
         if moves is not None:
             changed = now.join(moves, "seq", "left_anti").count() + moves.join(now, "seq", "left_anti").count()
             if changed == 0:

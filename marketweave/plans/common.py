@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketweave.session import scratch_path, ship_package, use_utc
+from marketweave.session import materialize, ship_package, use_utc
 from marketweave.sources.tables import Snapshot
 
 
@@ -23,13 +23,3 @@ def write_tables(out: str | None, tables: dict[str, DataFrame]) -> None:
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(os.path.join(out, f"{name}.parquet"))
 
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
-
-    For jobs that read one expensive intermediate several times: it is computed
-    once, later reads get column pruning, and the lineage is cut.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)

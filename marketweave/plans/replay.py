@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marketweave.operators import accounts, alerts, carts_replay, checkout, merges, product_ingest, records
 from marketweave.operators import settlement, state
 from marketweave.plans.common import snapshot, write_tables
-from marketweave.session import checkpoint_dir
+from marketweave.session import checkpoint_dir, materialize
 from marketweave.sources.commands import distinct_commands
 
 
@@ -38,16 +38,18 @@ def order_flow(s, products: DataFrame, cart: DataFrame, requests: DataFrame, not
     checkpoint_dir(products.sparkSession)
     cmds = distinct_commands(commands, [*carts_replay.CART_OPS, "checkout.submit"])
     outcome, new_orders, increments, folded = checkout.submit_orders(requests, cart, products, cmds)
-    # Each phase's results are checkpointed: later phases read them several times.
-    folded, outcome, new_orders = folded.checkpoint(), outcome.checkpoint(), new_orders.checkpoint()
+    # Each phase's results are written once: later phases read them several times.
+    folded = materialize(folded, "checkout-fold")
+    outcome, new_orders = materialize(outcome, "checkout-outcome"), materialize(new_orders, "new-orders")
     users = cmds.where(F.col("actor").isNotNull()).select(F.col("actor").alias("userID"))
     final_cart = carts_replay.cart_snapshot(cart, carts_replay.final_cart_items(folded), users)
-    products = checkout.bump_sales(products, increments).checkpoint()
+    products = materialize(checkout.bump_sales(products, increments), "replay-4")
     all_orders = requests.unionByName(new_orders)
     created = outcome.where(F.col("orderID").isNotNull()).select("orderID", F.col("seq").alias("from_seq"))
     decisions = distinct_commands(commands, ["order.decide"])
     settled, new_stock, new_status = settlement.settle_orders(all_orders, products, decisions, created)
-    settled, new_stock, new_status = settled.checkpoint(), new_stock.checkpoint(), new_status.checkpoint()
+    settled = materialize(settled, "settled")
+    new_stock, new_status = materialize(new_stock, "new-stock"), materialize(new_status, "new-status")
     all_orders, products = settlement.apply_settlement(all_orders, products, new_stock, new_status)
     emitted = alerts.throttle_alerts(alerts.order_alert_candidates(new_orders), notifications)
     notifications = notifications.unionByName(alerts.as_notifications(emitted, notifications, F.col("created_at")))
@@ -82,25 +84,26 @@ def command_log_replay(spark: SparkSession, root: str, out: str | None = None) -
         s.products, s.model_jobs, distinct_commands(c, ["product.create"]), "https://cdn.example.com/products/")
     refused.append(_refusals(created.where(F.col("reason").isNotNull()), "product.create"))
     checkpoint_dir(spark)
-    created = created.checkpoint()
-    products = s.products.unionByName(new_products).checkpoint()
-    model_jobs = s.model_jobs.unionByName(new_jobs).checkpoint()
+    created = materialize(created, "replay-8")
+    products = materialize(s.products.unionByName(new_products), "replay-9")
+    model_jobs = materialize(s.model_jobs.unionByName(new_jobs), "replay-10")
 
     patches = merges.check_patches(products, distinct_commands(c, ["product.patch"]))
     _, products = merges.apply_patches(products, patches)
-    products = products.checkpoint()
+    products = materialize(products, "replay-11")
     refused.append(_refusals(patches.where(F.col("reason").isNotNull()), "product.patch"))
     sales = merges.check_sales(products, distinct_commands(c, ["sale.apply", "sale.remove"]))
     _, products = merges.apply_sales(products, sales)
-    products = products.checkpoint()
+    products = materialize(products, "replay-12")
     refused.append(_refusals(sales.where(F.col("reason").isNotNull()), "sale"))
     _, model_jobs, products = records.reconcile_model_jobs(model_jobs, products, distinct_commands(c, ["job.result"]))
-    model_jobs, products = model_jobs.checkpoint(), products.checkpoint()
+    model_jobs, products = materialize(model_jobs, "replay-13"), materialize(products, "replay-14")
 
     deletes = distinct_commands(c, ["product.delete"]).select("seq", "actor", "target")
     _, products, reviews, favorites, del_refused = state.delete_products(products, s.reviews, s.favorites, deletes)
     refused.append(_refusals(del_refused, "product.delete"))
-    products, reviews, favorites = products.checkpoint(), reviews.checkpoint(), favorites.checkpoint()
+    products = materialize(products, "products-after-delete")
+    reviews, favorites = materialize(reviews, "reviews-after-delete"), materialize(favorites, "favorites-after-delete")
 
     favorites = merges.merge_favorites(favorites, distinct_commands(c, ["favorite.add", "favorite.remove"]))
     reviews, rev_refused = records.merge_reviews(

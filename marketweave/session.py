@@ -77,3 +77,16 @@ def ship_package(spark: SparkSession) -> None:
                                   base_dir=os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
     _shipped.add(app)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the data only once (a
+    reliable checkpoint of an unpersisted Dataset computes it twice), and later
+    reads get column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
