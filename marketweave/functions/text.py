@@ -24,9 +24,13 @@ def material_pattern(material: str) -> str:
     return rf"(?i)(?<![A-Za-z])(?:{words})(?![A-Za-z])"
 
 
-def seat_pattern(n: int | None = None) -> str:
-    """'3-seater', '3 seats', '3seat'; not '13 seats', '3 seaters' or 'three seater'."""
-    digit = "([1-9])" if n is None else f"({n})"
+def seat_pattern(n: int | None = None, any_count: bool = False) -> str:
+    """'3-seater', '3 seats', '3seat'; not '13 seats', '3 seaters' or 'three seater'.
+
+    Without ``n`` the pattern captures the stated count: one digit 1 to 9, or any
+    count without a leading zero when ``any_count`` is set.
+    """
+    digit = f"({n})" if n is not None else ("([1-9][0-9]*)" if any_count else "([1-9])")
     return rf"(?i)(?<![A-Za-z0-9]){digit}\s*[- ]?\s*(?:seater|seats|seat)(?![A-Za-z0-9])"
 
 

@@ -186,11 +186,17 @@ def product_material_classes(products: DataFrame) -> DataFrame:
     return products.select("productID", F.explode(tags).alias("material"))
 
 
-def product_seat_counts(products: DataFrame) -> DataFrame:
+def product_seat_counts(products: DataFrame, any_count: bool = False) -> DataFrame:
+    """(productID, seats) for every seat count stated in the name or description.
+
+    Counts 1 to 9 by default; ``any_count`` also tags larger counts ('12-seater'),
+    which the seat filter of search uses.
+    """
+    pattern = seat_pattern(any_count=any_count)
     found = F.array_distinct(F.concat(
-        *[F.coalesce(F.regexp_extract_all(F.col(c), F.lit(seat_pattern()), 1), F.array().cast("array<string>"))
+        *[F.coalesce(F.regexp_extract_all(F.col(c), F.lit(pattern), 1), F.array().cast("array<string>"))
           for c in ("name", "description")]))
-    return products.select("productID", F.explode(F.transform(found, lambda x: x.cast("int"))).alias("seats"))
+    return products.select("productID", F.explode(F.transform(found, lambda x: x.try_cast("int"))).alias("seats"))
 
 
 # ---------------------------------------------------------------------------
@@ -331,7 +337,7 @@ def search_page(searches: DataFrame, products: DataFrame) -> DataFrame:
     specs = specs_by_seq.groupBy("spec_id", *SPEC_COLS).agg(
         F.max(F.col("offset") + F.col("limit")).alias("k")).cache()
     materials = product_material_classes(products)
-    seat_tags = product_seat_counts(products)
+    seat_tags = product_seat_counts(products, any_count=True)
     selective = (F.size("lit") > 0) | F.col("cat").isNotNull() | F.col("sty").isNotNull() \
         | F.col("material").isNotNull() | F.col("seats").isNotNull()
     # Candidates of selective filter sets, from the first index that applies.

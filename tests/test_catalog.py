@@ -68,3 +68,10 @@ def test_new_arrivals_window_is_168_hours(spark):
     sup = spark.createDataFrame([("S", "Shop")], "supplierID string, name string")
     got = [r.productID for r in catalog.new_arrivals(prods, sup, "2027-01-01 12:00:00").collect()]
     assert got == ["P1"]
+
+
+def test_seat_counts_for_search_include_larger_counts(spark):
+    # Made-up product texts for the test.
+    df = _products(spark, [("12-seater table", None), ("Bench", "3 seats"), ("Sofa", "03 seats")])
+    got = {(r.productID, r.seats) for r in search.product_seat_counts(df, any_count=True).collect()}
+    assert got == {("P0", 12), ("P1", 3)}
