@@ -42,9 +42,13 @@ def spread_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def newest_first_rank(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, out: str = "rank") -> DataFrame:
-    """Rank rows of each key by ``ts`` descending, then ``tiebreak`` descending, sliced by day."""
+    """Rank rows of each key by ``ts`` descending, then ``tiebreak`` descending, sliced by hour.
+
+    Hour slices keep even a busy key's busiest day spread over many tasks; the
+    offsets table has one row per (key, hour with rows).
+    """
     return spread_row_number(df, keys, [F.col(ts).desc(), F.col(tiebreak).desc()],
-                             F.to_date(ts), descending=True, out=out)
+                             F.date_trunc("hour", F.col(ts)), descending=True, out=out)
 
 
 def carry_value(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str, slice_by: Column,
