@@ -79,3 +79,22 @@ def carry_value(df: DataFrame, keys: Sequence[str], order_col: str, value_col: s
     carried = slices.select(*keys, "_slice", F.last("_val", ignorenulls=True).over(prev_w).alias("_carry"))
     return (d.join(carried, [*keys, "_slice"], "left")
             .withColumn(out, F.coalesce("_local", "_carry")).drop("_slice", "_local", "_carry"))
+
+
+def spread_running_sum(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str, slice_by: Column,
+                       out: str) -> DataFrame:
+    """Add ``out`` = running sum of ``value_col`` within each key in ``order_col`` order (rows unique per key).
+
+    Sums run inside (key, slice) windows; each slice adds the totals of the
+    key's earlier slices, so no window holds a whole key. ``slice_by`` must be
+    monotone ascending in ``order_col``.
+    """
+    keys = list(keys)
+    d = df.withColumn("_slice", slice_by)
+    local = d.withColumn("_local", F.sum(value_col).over(
+        Window.partitionBy(*keys, "_slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)))
+    totals = local.groupBy(*keys, "_slice").agg(F.sum(value_col).alias("_t"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_slice", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, [*keys, "_slice"])
+            .withColumn(out, F.col("_local") + F.col("_off")).drop("_slice", "_local", "_off"))

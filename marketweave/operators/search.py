@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.json_text import parse_object
-from marketweave.functions.ordering import spread_row_number
+from marketweave.functions.ordering import carry_value, spread_row_number, spread_running_sum
 from marketweave.functions.text import MATERIAL_WORDS, like_escape, material_pattern, mentions, seat_pattern
 from marketweave.operators.catalog import images_column
 
@@ -155,20 +155,20 @@ def _cum_at(bounds: DataFrame, cum: DataFrame, keys: list[str], value: str, stri
     An as-of lookup: bounds and cumulative rows are unioned per key, ordered by
     price, and the last cumulative count at or before each bound is carried
     forward. At equal prices cumulative rows sort before a non-strict bound and
-    after a strict one.
+    after a strict one. The carry runs in (key, whole-price) slices, so even the
+    key-less price list is spread over many tasks.
     """
     b = bounds.select(*keys, F.col(value).alias("price"), F.lit(None).cast("bigint").alias("cum"),
                       F.lit(0 if strict else 2).alias("tag"))
     c = cum.select(*keys, "price", F.col("cum").cast("bigint").alias("cum"), F.lit(1).alias("tag"))
-    w = Window.partitionBy(*keys).orderBy("price", "tag").rowsBetween(Window.unboundedPreceding, 0)
-    looked = b.unionByName(c).withColumn("seen", F.last("cum", ignorenulls=True).over(w)).where(F.col("tag") != 1)
+    u = b.unionByName(c).withColumn("_ord", F.struct("price", "tag"))
+    looked = carry_value(u, keys, "_ord", "cum", F.floor("price"), "seen", forward=True).where(F.col("tag") != 1)
     return looked.select(*keys, F.col("price").alias(value), F.coalesce("seen", F.lit(0)).alias(out))
 
 
 def _range_counts(shape: DataFrame, base: DataFrame, keys: list[str]) -> DataFrame:
     hist = base.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("n"))
-    cum = hist.select(*keys, "price", F.sum("n").over(
-        Window.partitionBy(*keys).orderBy("price").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"))
+    cum = spread_running_sum(hist, keys, "price", "n", F.floor("price"), "cum").select(*keys, "price", "cum")
     totals = hist.groupBy(*keys).agg(F.sum("n").alias("total"))
     lo = _cum_at(shape.where(F.col("lo").isNotNull()).select(*keys, "lo").distinct(), cum, keys, "lo", True, "below")
     hi = _cum_at(shape.where(F.col("hi").isNotNull()).select(*keys, "hi").distinct(), cum, keys, "hi", False, "upto")
