@@ -1,0 +1,41 @@
+"""Connected components of a graph given by its edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketweave.session import materialize
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Tie every larger neighbour of a node to the least node around it."""
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    return (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie every smaller neighbour of a node, and the node, to the least of them."""
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("least"))
+    return (down.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+            .where("a <> b").distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every node that has an edge (a, b) with the least node it is connected to: (node, component).
+
+    The least node of each component is left out. Edges alternate between large
+    and small stars until they no longer change, which takes a number of rounds
+    that grows with the logarithm of the number of nodes. Loops and repeated
+    edges are harmless.
+    """
+    edges = materialize(edges.where("a <> b").select("a", "b").distinct(), "edges")
+    before = None
+    while True:
+        edges = materialize(_small_star(_large_star(edges)), "edges")
+        now = edges.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("mark")).first()
+        if now == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        before = now
