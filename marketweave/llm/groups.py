@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def share_pivots(signed: DataFrame) -> DataFrame:
-    """Rows of ``signed`` (key, signature, ...) whose signature other keys have too, with the least such key as ``pivot``."""
-    same = Window.partitionBy("signature")
+def share_pivots(signed: DataFrame, *within: str) -> DataFrame:
+    """Rows of ``signed`` (key, signature, ...) whose signature other keys have too, with the least such key as ``pivot``.
+
+    Keys then meet only where they agree on the columns ``within`` as well.
+    """
+    same = Window.partitionBy("signature", *within)
     return (signed.withColumns({"pivot": F.min("key").over(same), "_most": F.max("key").over(same)})
-            .where(F.col("pivot") < F.col("_most")).drop("_most", "signature"))
+            .where(F.col("pivot") < F.col("_most")).drop("_most", "signature", *within))
 
 
 def deal_tasks(members: DataFrame, limit: int) -> DataFrame:

@@ -10,6 +10,7 @@ remains of it can't reach the overlap needed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,9 +29,11 @@ SHINGLE = 5
 #: Least similarity of linked documents, in percent.
 PERCENT = 80
 #: Shingles in more than this share of the documents come last in the global order.
-FREQUENT_SHARE = 0.002
+FREQUENT_SHARE = 0.0005
 #: Shingles that a task reads at most, but for groups of two documents; bounds its tree.
 TASK_SHINGLES = 4_000_000
+#: Most members of groups that go to every task to fetch their texts; more are joined by a shuffle of the texts.
+HELD_MEMBERS = 500_000
 
 _LAST = np.uint64(1 << 63)
 
@@ -192,23 +195,84 @@ def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> np.ndar
 
 
 def _measured(docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
-    """Per row: id, key of its set, number of shingles and those first in order that similar sets must share."""
+    """Per row: id, text_hash, key of its set, number of shingles and those first in order that similar sets must share.
+
+    The last are given once for each set that a task meets, so that copies cost
+    nothing further on. Rows without id or without words have no key.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
         for batch in batches:
-            texts = as_bytes(batch.column(1))
+            texts = as_bytes(batch.column(2))
             for part in chunks(texts):
+                here = batch.slice(part.start, part.stop - part.start)
                 shingles, bounds = shingle_sets(texts[part], size)
                 counts = np.diff(bounds)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
                 keys = mix(sums[bounds[1:]] - sums[bounds[:-1]] + counts.astype(np.uint64)).view(np.int64)
-                first = [ordered(shingles[a:b], frequent.value)[:b - a + 1 - -(-percent * (b - a) // 100)] if b > a else shingles[:0]
-                         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+                none = (counts == 0) | here.column(0).is_null().to_numpy(zero_copy_only=False)
+                first = []
+                for key, skip, a, b in zip(keys.tolist(), none.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                    if skip or key in met:
+                        first.append(None)
+                        continue
+                    met.add(key)
+                    own = ordered(shingles[a:b], frequent.value)
+                    first.append(own[:b - a + 1 - -(-percent * (b - a) // 100)].view(np.int64))
+                if len(met) > 500_000:
+                    met.clear()
                 yield pa.RecordBatch.from_pydict({
-                    "id": batch.column(0).slice(part.start, part.stop - part.start), "key": pa.array(keys, pa.int64(), mask=counts == 0),
-                    "n_shingles": pa.array(counts, pa.int64()),
-                    "first": pa.array([x.view(np.int64) for x in first], pa.list_(pa.int64()))})
+                    "id": here.column(0), "text_hash": here.column(1), "key": pa.array(keys, pa.int64(), mask=none),
+                    "n_shingles": pa.array(counts, pa.int64()), "first": pa.array(first, pa.list_(pa.int64()))})
+
+    return (docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
+            .mapInArrow(run, "id long, text_hash long, key long, n_shingles long, first array<long>"))
 
-    return docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(run, "id long, key long, n_shingles long, first array<long>")
+
+def may_be_similar(x: np.ndarray, x_size: int, y: np.ndarray, y_size: int, percent: int = PERCENT) -> bool:
+    """Whether two sets can be similar, from the leading bits of their first shingles in the global order.
+
+    Below the smaller of the last shingles given, both sets are known in full;
+    similar sets differ in few enough shingles that this part can't exceed.
+    """
+    last = min(x[-1], y[-1])
+    x, y = x[:np.searchsorted(x, last)], y[:np.searchsorted(y, last)]
+    if not len(x) or not len(y):
+        shared = 0
+    else:
+        shared = np.count_nonzero(x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y)
+    return (100 + percent) * (len(x) + len(y) - 2 * shared) <= (100 - percent) * (x_size + y_size)
+
+
+def _promising(members: DataFrame, percent: int) -> DataFrame:
+    """The members (key, pivot, size) that may be similar to another member of one of their tasks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[int, int, int]] = []
+        before = None
+        open_sets: list[tuple[int, int, np.ndarray]] = []
+        matched: list[tuple[int, int, np.ndarray]] = []
+        for new_task, (pivot, key, size, first) in task_rows(batches, ["pivot", "key", "n_shingles", "first"]):
+            if new_task:
+                open_sets, matched = [], []
+                if len(found) > 50_000:
+                    yield pa.RecordBatch.from_pydict(dict(zip(("key", "pivot", "size"), map(pa.array, zip(*found)))))
+                    found.clear()
+            elif key == before:
+                continue
+            before = key
+            one = (key, size, np.array(first, np.int32).view(np.uint32))
+            near = [other for other in open_sets if may_be_similar(one[2], size, other[2], other[1], percent)]
+            if near or any(may_be_similar(one[2], size, other[2], other[1], percent) for other in reversed(matched)):
+                matched += [*near, one]
+                found += [(other[0], pivot, other[1]) for other in (*near, one)]
+                open_sets = [other for other in open_sets if not any(other is n for n in near)]
+            else:
+                open_sets.append(one)
+            open_sets = [other for other in open_sets if 100 * other[1] >= percent * size]
+        keys, pivots, sizes = zip(*found) if found else ((), (), ())
+        yield pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.int64()), "pivot": pa.array(pivots, pa.int64()), "size": pa.array(sizes, pa.int64())})
+
+    return by_task(members, "n_shingles", "key").mapInArrow(run, "key long, pivot long, size long").distinct()
 
 
 def _links(texts: DataFrame, frequent, size: int, percent: int) -> DataFrame:
@@ -227,7 +291,13 @@ def _links(texts: DataFrame, frequent, size: int, percent: int) -> DataFrame:
         a, b = zip(*found) if found else ((), ())
         yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return by_task(texts, "n_shingles", "key").mapInArrow(run, "a long, b long")
+    return by_task(texts, "size", "key").mapInArrow(run, "a long, b long")
+
+
+def _near_in_size(signed: DataFrame) -> DataFrame:
+    """Pivots of sets that share a signature and differ by one size step at most, as similar sets do."""
+    steps = F.explode(F.array("step", F.col("step") + 1))
+    return share_pivots(signed.repartition("signature").withColumn("step", steps), "step")
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE, task_shingles: int = TASK_SHINGLES) -> DataFrame:
@@ -242,14 +312,21 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
     docs = docs.select("doc_id", "text")
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
     measured = materialize(_measured(docs, frequent, size, percent), "shingles")
-    sets = measured.where("id is not null and key is not null").groupBy("key").agg(F.min("id").alias("first_id"))
-    own = measured.join(sets.withColumnRenamed("key", "_key"), (F.col("key") == F.col("_key")) & (F.col("id") == F.col("first_id")))
-    signed = own.select("key", F.explode("first").alias("signature"))
-    sizes = own.select("key", "first_id", "n_shingles").distinct()
-    members = share_pivots(signed).distinct().join(sizes, "key").withColumnRenamed("n_shingles", "size")
-    dealt = deal_tasks(members, task_shingles).withColumnRenamed("size", "n_shingles")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(dealt, F.col("id") == F.col("first_id"))
-    links = _links(texts.select("pivot", "task", "key", "n_shingles", "text"), frequent, size, percent)
+    sets = (measured.where("key is not null").groupBy("key").agg(F.min(F.struct("id", "text_hash")).alias("first"))
+            .select("key", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")))
+    given = measured.where("first is not null")
+    step = F.floor(F.log(F.col("n_shingles")) / math.log(100.001 / percent)).cast("int")
+    signed = given.select("key", step.alias("step"), F.explode_outer("first").alias("signature"))
+    leading = F.transform("first", lambda x: F.shiftright(x, 32).cast("int"))
+    met = _near_in_size(signed).distinct().join(given.select("key", "n_shingles", leading.alias("first")), "key")
+    promising = _promising(deal_tasks(met.withColumn("size", F.size("first")), task_shingles).drop("size"), percent)
+    members = materialize(promising.join(sets, "key"), "members")
+    dealt = deal_tasks(members, task_shingles)
+    if members.count() <= HELD_MEMBERS:
+        dealt = F.broadcast(dealt)
+    texts = (docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
+             .join(dealt, (F.col("id") == F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))))
+    links = _links(texts.select("pivot", "task", "key", "size", "text"), frequent, size, percent)
     groups = connected_components(links).withColumnRenamed("node", "key")
     labelled = sets.join(groups, "key", "left").select("key", "first_id", F.coalesce("component", "key").alias("component"))
     least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
