@@ -104,19 +104,18 @@ def supplier_customers_approx(requests: DataFrame, rsd: float = 0.01) -> DataFra
 
 
 def supplier_dashboard(suppliers: DataFrame, requests: DataFrame, users: DataFrame, addresses: DataFrame,
-                       products: DataFrame, as_of: str, recent_orders: int = 20) -> DataFrame:
-    """One document per supplier: KPIs, newest orders, regions, bestsellers and income.
+                       products: DataFrame, as_of: str, part_orders: int = 1000) -> DataFrame:
+    """One document per supplier: KPIs, all orders, regions, bestsellers and income.
 
-    The complete order list of a supplier grows without bound, so the document
-    holds the first page (``recent_orders`` newest, with customer names) and the
-    order count; ``supplier_orders`` gives the whole ranked list for paging.
-    Every other part is bounded: at most 12 months, 7 weekdays, k bestsellers and
+    A supplier's order list grows without bound, so the document comes in parts
+    numbered from 0, each with the next ``part_orders`` orders, newest first, and
+    the same other fields. These are bounded: at most 12 months, 7 weekdays, k bestsellers and
     the distinct region names.
     """
     kpis = supplier_kpis(suppliers, requests, as_of)
-    page = (supplier_orders(requests, users).where(F.col("rank") <= recent_orders)
-            .groupBy("supplierID").agg(F.array_sort(F.collect_list(F.struct(
-                "rank", "orderID", "customer_name", "status", "total_price", "created_at"))).alias("recent_orders")))
+    page = (supplier_orders(requests, users)
+            .groupBy("supplierID", F.floor((F.col("rank") - 1) / part_orders).cast("int").alias("part")).agg(F.array_sort(F.collect_list(F.struct(
+                "rank", "orderID", "customer_name", "status", "total_price", "created_at"))).alias("orders")))
     regions = (supplier_regions(requests, addresses).groupBy("supplierID")
                .agg(F.array_sort(F.collect_list("state_region")).alias("regions")))
     best = (supplier_bestsellers(requests, products).groupBy("supplierID")
@@ -129,8 +128,9 @@ def supplier_dashboard(suppliers: DataFrame, requests: DataFrame, users: DataFra
     for part in (page, regions, best, monthly, weekday):
         doc = doc.join(part, "supplierID", "left")
     return doc.select(
-        "supplierID", "sales", "pending", "dayorders", "totalcustomers", "newcustomers", "profit",
-        F.coalesce(F.col("recent_orders"), F.array().cast(page.schema["recent_orders"].dataType)).alias("recent_orders"),
+        "supplierID", F.coalesce("part", F.lit(0)).alias("part"),
+        "sales", "pending", "dayorders", "totalcustomers", "newcustomers", "profit",
+        F.coalesce(F.col("orders"), F.array().cast(page.schema["orders"].dataType)).alias("orders"),
         F.coalesce(F.col("regions"), F.array().cast("array<string>")).alias("regions"),
         F.coalesce(F.col("bestsellers"), F.array().cast(best.schema["bestsellers"].dataType)).alias("bestsellers"),
         F.coalesce(F.col("monthly_income"), F.array().cast(monthly.schema["monthly_income"].dataType)).alias("monthly_income"),

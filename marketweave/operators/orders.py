@@ -58,23 +58,22 @@ def order_lines(requests: DataFrame) -> DataFrame:
                     "l.supplierID", "l.price", "l.quantity", "userID", "status", "created_at"))
 
 
-def supplier_order_pairs(requests: DataFrame) -> DataFrame:
+def supplier_order_pairs(requests: DataFrame, *also: str) -> DataFrame:
     """Distinct (supplierID, order) pairs; lines without a supplier are ignored.
 
     Only the supplierID of each line is parsed, and the pairs of one order are made
-    distinct inside the row, so no shuffle is needed.
+    distinct inside the row, so no shuffle is needed. ``also`` names further columns to keep.
     """
     lines = (F.col("lines") if "lines" in requests.columns
              else parse_array("products", "array<struct<supplierID:string>>"))
     suppliers = F.array_compact(F.array_distinct(F.transform(lines, lambda l: l["supplierID"])))
-    return requests.select(F.explode(suppliers).alias("supplierID"), *ORDER_COLUMNS)
+    return requests.select(F.explode(suppliers).alias("supplierID"), *ORDER_COLUMNS, *also)
 
 
-def orders_containing_supplier(requests: DataFrame, supplier_ids: DataFrame) -> DataFrame:
-    """Orders with at least one line of the given suppliers, once per (supplier, order), newest first per supplier."""
-    pairs = supplier_order_pairs(requests).join(supplier_ids.select("supplierID").distinct(), "supplierID",
-                                                "left_semi")
-    return newest_first_rank(pairs, ["supplierID"], "created_at", "orderID")
+def orders_containing_supplier(requests: DataFrame) -> DataFrame:
+    """Every supplier's orders, once for each with a line of theirs, ranked newest first, with the order's full text."""
+    ranked = newest_first_rank(supplier_order_pairs(requests, "products"), ["supplierID"], "created_at", "orderID")
+    return ranked.select("supplierID", "orderID", "userID", "products", "total_price", "status", "created_at", "rank")
 
 
 def supplier_orders(requests: DataFrame, users: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ def order_lines(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_lines(snapshot(spark, root).requests)
 
 
+def orders_containing_supplier(spark: SparkSession, root: str) -> DataFrame:
+    return orders.orders_containing_supplier(snapshot(spark, root).requests)
+
+
 def supplier_orders(spark: SparkSession, root: str) -> DataFrame:
     s = snapshot(spark, root)
     return orders.supplier_orders(s.requests, s.users)
@@ -101,6 +105,14 @@ SELECT p.supplierID, p.orderID, u.name AS customer_name, p.status, p.total_price
 FROM pairs p JOIN users u USING (userID)
 """
 
+ORDERS_CONTAINING_SUPPLIER_SQL = f"""
+WITH {ORDER_LINES_CTE}
+SELECT p.supplierID, p.orderID, p.userID, r.products, p.total_price, p.status, p.created_at,
+       CAST(row_number() OVER (PARTITION BY p.supplierID ORDER BY p.created_at DESC, p.orderID DESC) AS INTEGER)
+         AS rank
+FROM pairs p JOIN (SELECT DISTINCT orderID, products FROM requests) r USING (orderID)
+"""
+
 SUPPLIER_REGIONS_SQL = f"""
 WITH {ORDER_LINES_CTE}
 SELECT DISTINCT p.supplierID, a.state_region

@@ -101,7 +101,7 @@ def command_families(commands: DataFrame) -> dict[str, DataFrame]:
 
 def command_quarantine(commands: DataFrame) -> DataFrame:
     """seq and reason of every distinct command whose body is not acceptable."""
-    d = ingest_commands(commands).where(~F.col("body_ok"))
+    d = commands.dropDuplicates(["seq"]).where(~F.coalesce(body_ok(), F.lit(False)))
     return d.select("seq", F.when(~F.col("op").isin(*ALL_OPS), F.lit("unknown_op"))
                     .when(F.col("body").isNull(), F.lit("missing_body"))
                     .otherwise(F.lit("bad_body")).alias("reason"))

@@ -23,12 +23,12 @@ CUSTOMER_SCHEMA = T.StructType([T.StructField("supplierID", T.StringType()), T.S
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table read as a stream: every ``<name>*.parquet`` file in ``folder``, oldest first."""
+    """A table read as a stream: every ``<name>*.parquet`` file or folder in ``folder``, oldest first."""
     ship_package(spark)
-    reader = spark.readStream.schema(RAW[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(RAW[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def run_to_end(query) -> None:

@@ -8,8 +8,12 @@ import re
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from marketweave.functions.json_text import parse_array
+from marketweave.operators.records import reconcile_model_jobs
 from marketweave.plans import dashboard, ingest
+from marketweave.sources.commands import command_quarantine
 from tests.compare import duck
 
 
@@ -23,7 +27,8 @@ def test_customers_approx_within_five_percent(spark, sf):
 
 
 def test_dashboard_parts_agree_with_their_jobs(spark, sf):
-    doc = {r.supplierID: r for r in dashboard.supplier_dashboard(spark, sf).collect()}
+    parts = dashboard.supplier_dashboard(spark, sf).collect()
+    doc = {r.supplierID: r for r in parts}
     kpis = {r.supplierID: r for r in dashboard.supplier_kpis(spark, sf).collect()}
     assert set(doc) == set(kpis)
     for k, r in kpis.items():
@@ -34,10 +39,34 @@ def test_dashboard_parts_agree_with_their_jobs(spark, sf):
     for k, d in doc.items():
         assert [(b.rank, b.product_name, b.units) for b in d.bestsellers] == sorted(best.get(k, []))
     orders = {}
-    for r in dashboard.supplier_orders(spark, sf).where("rank <= 20").collect():
+    for r in dashboard.supplier_orders(spark, sf).collect():
         orders.setdefault(r.supplierID, []).append((r.rank, r.orderID))
-    for k, d in doc.items():
-        assert [(o.rank, o.orderID) for o in d.recent_orders] == sorted(orders.get(k, []))
+    assert max(map(len, orders.values())) > 20
+    for k in doc:
+        listed = [(o.rank, o.orderID) for part in sorted((p for p in parts if p.supplierID == k), key=lambda p: p.part) for o in part.orders]
+        assert listed == sorted(orders.get(k, []))
+
+
+def test_json_text_is_one_array(spark):
+    # Made-up texts around and after a JSON array.
+    texts = ['[{"a":"x"}]', ' \n[{"a":"x"}]\n\t', "[] []", '[{"a":"x"}] [1]', "[],[]", '{"a":"x"}', "[]}", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = {r.i for r in rows.where(parse_array("t", "array<struct<a:string>>").isNotNull()).collect()}
+    assert found == {0, 1}
+
+
+def test_product_keeps_model_urls_when_another_job_is_queued_again(spark):
+    jobs = spark.createDataFrame([(1, "P", "processing", 0, None, None, None), (2, "P", "processing", 0, None, None, None)],
+                                 "id long, product_id string, status string, attempts int, error string, picked_at timestamp, finished_at timestamp")
+    products = spark.createDataFrame([("P", "processing", None, None, None)], "productID string, model_status string, glb_url string, obj_url string, model_error string")
+    results = spark.createDataFrame([(1, "1", '{"glb_url":"g","obj_url":"o"}'), (2, "2", '{"error":"busy"}')], "seq long, target string, body string")
+    new = reconcile_model_jobs(jobs, products, results.withColumn("ts", F.current_timestamp()))[2].collect()
+    assert [tuple(r) for r in new] == [("P", "processing", "g", "o", None)]
+
+
+def test_command_quarantine_names_the_reason(spark):
+    rows = spark.createDataFrame([(1, "product.view", None), (2, "no.such", "{}"), (3, "card.add", "{}x"), (4, "card.add", None)], "seq long, op string, body string")
+    assert {tuple(r) for r in command_quarantine(rows).collect()} == {(2, "unknown_op"), (3, "bad_body"), (4, "missing_body")}
 
 
 def test_image_ingest_decodes_like_python(spark, sf):
