@@ -80,7 +80,9 @@ def mark_repeated_chunks(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated chunks, and without the documents of which no word is left by that."""
-    cleaned = mark_repeated_chunks(docs).where((F.col("n_removed") == 0) | (F.trim(F.replace("text", F.lit("\n"), F.lit(""))) != ""))
+    # Spark computes a condition before the columns it reads, and every chunk again for it, unless a row number is among them.
+    marked = mark_repeated_chunks(docs).withColumn("at", F.monotonically_increasing_id())
+    cleaned = marked.where((F.col("at") >= 0) & ((F.col("n_removed") == 0) | (F.trim(F.replace("text", F.lit("\n"), F.lit(""))) != "")))
     text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("text")).alias("text")
     return cleaned.select(*(text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
