@@ -1,9 +1,9 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
 Two documents are linked if the sets of their five-word shingles have a Jaccard
-similarity of 0.8 or more. All shingles have one global order, rare ones first.
-Similar sets then share a shingle among their first fifth, which sends them to a
-common task. A task keeps the ordered sets in a prefix tree: a look-up walks the
+similarity of 0.8 or more. All shingles have one global order, rare ones first and
+otherwise by hash. Similar sets then share one of their first shingles, which sends
+them to a common task. A task keeps the ordered sets in a prefix tree: a look-up walks the
 tree once for all sets that begin alike, and leaves a branch as soon as what
 remains of it can't reach the overlap needed.
 """
@@ -35,6 +35,9 @@ TASK_SHINGLES = 4_000_000
 #: Most members of groups that go to every task to fetch their texts; more are joined by a shuffle of the texts.
 HELD_MEMBERS = 500_000
 
+#: Similar sets miss each other with a chance of one in two to this power, as different texts do by equal 64-bit hashes.
+SAFE_BITS = 64
+
 _LAST = np.uint64(1 << 63)
 
 
@@ -67,6 +70,21 @@ def ordered(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate([shingles[~common], shingles[common] | _LAST])
 
 
+def signature_count(size: int, rare: int, percent: int = PERCENT) -> int:
+    """How many of a set's first shingles bring it together with all similar sets.
+
+    Two similar sets must share one of the first ``size`` - overlap + 1, whatever
+    the order. Rare shingles are ordered by hash, so fewer do: at most a share of
+    ``differing`` of the rare shingles of both sets is in only one of them, and each
+    further shingle multiplies the chance that none was shared by that.
+    """
+    surely = size - -(-percent * size // 100) + 1
+    differing = (100 - percent) * size / (percent * rare) if rare else 1
+    if differing >= 1:
+        return surely
+    return min(surely, math.ceil(SAFE_BITS / -math.log2(differing)) if differing else 1)
+
+
 @dataclass
 class Node:
     """A branch of the tree: the shingles on the way to it, what follows, and the sizes of the sets in it."""
@@ -195,9 +213,9 @@ def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> np.ndar
 
 
 def _measured(docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
-    """Per row: id, text_hash, key of its set, number of shingles and those first in order that similar sets must share.
+    """Per row: id, text_hash, key of its set, number of shingles, the first of them in order and how many of these are signatures.
 
-    The last are given once for each set that a task meets, so that copies cost
+    The last two are given once for each set that a task meets, so that copies cost
     nothing further on. Rows without id or without words have no key.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,22 +229,25 @@ def _measured(docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
                 keys = mix(sums[bounds[1:]] - sums[bounds[:-1]] + counts.astype(np.uint64)).view(np.int64)
                 none = (counts == 0) | here.column(0).is_null().to_numpy(zero_copy_only=False)
-                first = []
+                first, signatures = [], []
                 for key, skip, a, b in zip(keys.tolist(), none.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                     if skip or key in met:
                         first.append(None)
+                        signatures.append(None)
                         continue
                     met.add(key)
                     own = ordered(shingles[a:b], frequent.value)
                     first.append(own[:b - a + 1 - -(-percent * (b - a) // 100)].view(np.int64))
+                    signatures.append(signature_count(b - a, int(np.searchsorted(own, _LAST)), percent))
                 if len(met) > 500_000:
                     met.clear()
                 yield pa.RecordBatch.from_pydict({
                     "id": here.column(0), "text_hash": here.column(1), "key": pa.array(keys, pa.int64(), mask=none),
-                    "n_shingles": pa.array(counts, pa.int64()), "first": pa.array(first, pa.list_(pa.int64()))})
+                    "n_shingles": pa.array(counts, pa.int64()), "first": pa.array(first, pa.list_(pa.int64())),
+                    "n_signatures": pa.array(signatures, pa.int32())})
 
     return (docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-            .mapInArrow(run, "id long, text_hash long, key long, n_shingles long, first array<long>"))
+            .mapInArrow(run, "id long, text_hash long, key long, n_shingles long, first array<long>, n_signatures int"))
 
 
 def may_be_similar(x: np.ndarray, x_size: int, y: np.ndarray, y_size: int, percent: int = PERCENT) -> bool:
@@ -316,10 +337,12 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
             .select("key", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")))
     given = measured.where("first is not null")
     step = F.floor(F.log(F.col("n_shingles")) / math.log(100.001 / percent)).cast("int")
-    signed = given.select("key", step.alias("step"), F.explode_outer("first").alias("signature"))
+    signed = given.select("key", step.alias("step"), F.explode_outer(F.slice("first", F.lit(1), F.col("n_signatures"))).alias("signature"))
+    met = materialize(_near_in_size(signed).distinct(), "pivots")
+    sizes = given.select("key", F.size("first").alias("size"))
     leading = F.transform("first", lambda x: F.shiftright(x, 32).cast("int"))
-    met = _near_in_size(signed).distinct().join(given.select("key", "n_shingles", leading.alias("first")), "key")
-    promising = _promising(deal_tasks(met.withColumn("size", F.size("first")), task_shingles).drop("size"), percent)
+    meetings = deal_tasks(met.join(sizes, "key"), task_shingles).drop("size")
+    promising = _promising(meetings.join(given.select("key", "n_shingles", leading.alias("first")), "key"), percent)
     members = materialize(promising.join(sets, "key"), "members")
     dealt = deal_tasks(members, task_shingles)
     if members.count() <= HELD_MEMBERS:

@@ -260,3 +260,8 @@ def test_queries_take_odd_tables(spark, odd):
     n = docs.count()
     for found in (substring_dedup.passage_report(docs), jaccard_join.similar_groups(docs), line_chunks.chunk_report(docs), resharding.shard_table(docs)):
         assert found.count() == n
+
+
+@pytest.mark.parametrize("size, rare, needed", [(1, 1, 1), (100, 100, 21), (1000, 1000, 32), (1000, 100, 201)])
+def test_signatures_needed(size, rare, needed):
+    assert jaccard_join.signature_count(size, rare) == needed
