@@ -17,9 +17,9 @@ def snapshot(spark: SparkSession, root: str) -> Snapshot:
 
 
 def write_tables(out: str | None, tables: dict[str, DataFrame]) -> None:
-    """Write each table as ``out/<name>.parquet``; nothing when ``out`` is None."""
+    """Write each table as ``out/<name>.parquet``, which must not exist yet; nothing when ``out`` is None."""
     if not out:
         return
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(out, f"{name}.parquet"))
+        df.write.parquet(os.path.join(out, f"{name}.parquet"))
 

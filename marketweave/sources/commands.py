@@ -88,6 +88,17 @@ def ingest_commands(commands: DataFrame) -> DataFrame:
             .select("seq", "ts", "actor", "op", "target", F.coalesce(body_ok(), F.lit(False)).alias("body_ok")))
 
 
+def stored_fields(body: Column, field: str) -> list[Column]:
+    """The columns kept of a body field; of card numbers and codes only the last four digits and whether they are well-formed."""
+    value = body[field]
+    if field == "cardNumber":
+        return [F.regexp_extract(value, r"([0-9]{4})\s*$", 1).alias("last_four"),
+                value.rlike(r"^[0-9]{4}( [0-9]{4}){3}$").alias("number_ok")]
+    if field == "cvv":
+        return [value.rlike(r"^[0-9]{3}$").alias("cvv_ok")]
+    return [value.alias(field)]
+
+
 def command_families(commands: DataFrame) -> dict[str, DataFrame]:
     """One typed table per operation family from distinct, well-formed commands."""
     good = commands.dropDuplicates(["seq"]).where(body_ok())
@@ -95,7 +106,7 @@ def command_families(commands: DataFrame) -> dict[str, DataFrame]:
     out = {}
     for family, (ops, fields) in FAMILIES.items():
         out[family] = good.where(F.col("op").isin(*ops)).select(
-            "seq", "ts", "actor", "op", "target", *[b[f].alias(f) for f in fields])
+            "seq", "ts", "actor", "op", "target", *[c for f in fields for c in stored_fields(b, f)])
     return out
 
 

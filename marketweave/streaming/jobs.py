@@ -205,7 +205,8 @@ def alert_stream(spark: SparkSession, root: str, state: str | None = None, max_f
     Each batch logs its candidates; for every (supplier, type, message) touched
     by the batch the rule is re-run over that key's logged candidates and sent
     history, so late orders take their place in time. The emitted set of the
-    touched keys replaces the previous one.
+    touched keys replaces the previous one. With ``lateness`` (say "31 days"), only
+    keys with an order later than that are decided from their whole log again.
     """
     use_utc(spark)
     state = state or scratch_path(spark, "alert-stream")
@@ -225,13 +226,17 @@ def alert_stream(spark: SparkSession, root: str, state: str | None = None, max_f
         if horizon is None:
             emitted = alerts.throttle_alerts(mine, history)
         else:
-            settled = prev.join(keys, alerts.KEY, "left_semi").where(F.col("created_at") < F.lit(horizon))
+            late = (log.where((F.col("batch") == batch_id) & (F.col("created_at") < F.lit(horizon)))
+                    .select(*alerts.KEY).distinct())
+            anew = alerts.throttle_alerts(mine.join(late, alerts.KEY, "left_semi"), history)
+            settled = (prev.join(keys, alerts.KEY, "left_semi").join(late, alerts.KEY, "left_anti")
+                       .where(F.col("created_at") < F.lit(horizon)))
             recent_history = (history.select(*alerts.KEY, "created_at")
                               .where(F.col("created_at") >= F.lit(horizon) - F.expr("INTERVAL 1 HOUR"))
                               .unionByName(settled.where(
                                   F.col("created_at") >= F.lit(horizon) - F.expr("INTERVAL 1 HOUR"))))
-            fresh = alerts.throttle_alerts(mine.where(F.col("created_at") >= F.lit(horizon)), recent_history)
-            emitted = settled.unionByName(fresh)
+            on_time = mine.join(late, alerts.KEY, "left_anti").where(F.col("created_at") >= F.lit(horizon))
+            emitted = settled.unionByName(alerts.throttle_alerts(on_time, recent_history)).unionByName(anew)
         write_batch(prev.join(keys, alerts.KEY, "left_anti").unionByName(emitted), state, "emitted", batch_id)
 
     writer = (table_stream(spark, root, "requests", max_files).writeStream.foreachBatch(apply)

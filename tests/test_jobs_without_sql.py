@@ -112,3 +112,13 @@ def test_snapshot_ingest_writes_typed_tables_and_quarantine(spark, sf):
     assert dict(cart.dtypes)["items"].startswith("array<struct")
     jobs = spark.read.parquet(os.path.join(out, "model_jobs.parquet"))
     assert dict(jobs.dtypes)["payload"].startswith("struct")
+
+
+def test_request_log_is_written_by_family(spark, sf):
+    out = os.path.join(tempfile.mkdtemp(prefix="commands-"), "out")
+    found = ingest.command_ingest(spark, sf, out=out)
+    families = [spark.read.parquet(os.path.join(out, "commands", f)) for f in sorted(os.listdir(os.path.join(out, "commands")))]
+    refused = spark.read.parquet(os.path.join(out, "command_quarantine.parquet"))
+    assert sum(f.count() for f in families) == found.where("body_ok").count()
+    assert refused.count() == found.where("not body_ok").count() > 0
+    assert not any({"cardNumber", "cvv"} & set(f.columns) for f in families)

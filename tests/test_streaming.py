@@ -1,5 +1,6 @@
 """Streaming jobs: restarted half way, they end with the batch result."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from marketweave.operators import reviews as review_ops
 from marketweave.plans import alerts as alert_jobs
 from marketweave.plans import dashboard, merges
 from marketweave.sources.commands import ingest_commands
+from marketweave.sources.schemas import RAW
 from marketweave.sources.tables import read_table
 from marketweave.streaming import jobs
 from tests.compare import rows_of
@@ -72,9 +74,19 @@ def test_cart_stream(spark, sf, work, state):
     assert _sorted(got, cols) == _sorted(want, cols)
 
 
-def test_alert_stream(spark, sf, work, state):
+def test_emptied_cart_stays_empty(spark, work, state):
+    # Made-up requests: one file adds a product, the next one clears the cart.
+    for i, op in enumerate(("cart.add", "cart.clear")):
+        row = (i + 1, dt.datetime(2027, 1, 1), "NEW1", op, "PRD001" if op == "cart.add" else None, None)
+        spark.createDataFrame([row], RAW["commands"]).coalesce(1).write.parquet(os.path.join(work, f"commands-{i}.parquet"))
+    found = jobs.cart_stream(spark, work, state=state, max_files=1)
+    assert found.where("userID = 'NEW1'").count() == 0
+
+
+@pytest.mark.parametrize("lateness", [None, "1 hour"])
+def test_alert_stream(spark, sf, work, state, lateness):
     folder = _split(sf, "requests", 4, work)
-    got = _restarted(lambda f, **k: jobs.alert_stream(spark, f, **k), folder, state)
+    got = _restarted(lambda f, **k: jobs.alert_stream(spark, f, lateness=lateness, **k), folder, state)
     want = alert_jobs.throttle_alerts(spark, sf)
     cols = ["supplierID", "type", "message", "created_at"]
     assert _sorted(got, cols) == _sorted(want, cols)
