@@ -13,21 +13,27 @@ from pyspark.sql import functions as F
 
 from marketweave.functions.ids import assign_numeric_ids
 from marketweave.operators.carts_replay import replay_carts
+from marketweave.operators.product_history import exists_at
 
 
 def submit_orders(requests: DataFrame, cart: DataFrame, products: DataFrame, commands: DataFrame,
-                  as_of_col=None):
-    """Returns (outcome per checkout, new order rows, per-product sales increments).
+                  versions: DataFrame | None = None):
+    """Returns (outcome per checkout, new order rows, per-product sales increments, folded carts).
 
     ``commands`` are distinct cart and checkout commands. New orders get
-    orderIDs above every existing one, in seq order.
+    orderIDs above every existing one, in seq order. With ``versions`` (products
+    from ``from_seq`` to ``to_seq``) lines take name and price as of the checkout.
     """
     folded = replay_carts(cart, commands, checkouts_reset=True)
     read = folded.where(F.col("rowtype") == "line")
     checkouts = commands.where(F.col("op") == "checkout.submit").select("seq", "ts", F.col("actor").alias("userID"))
     had_items = read.select("seq").distinct().withColumn("_nonempty", F.lit(True))
-    priced = read.join(products.select("productID", F.col("name").alias("product_name"), "supplierID", "price"),
+    current = products if versions is None else versions
+    dates = [] if versions is None else ["from_seq", "to_seq"]
+    priced = read.join(current.select("productID", F.col("name").alias("product_name"), "supplierID", "price", *dates),
                        "productID")
+    if versions is not None:
+        priced = priced.where(exists_at(F.col("seq")))
     per_order = priced.groupBy("seq").agg(
         F.count(F.lit(1)).cast("int").alias("n_lines"),
         F.sum(F.col("price") * F.col("quantity")).cast("decimal(18,2)").alias("total_price"),

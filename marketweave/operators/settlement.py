@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from marketweave.functions.json_text import parse_object
 from marketweave.operators.orders import order_lines
+from marketweave.operators.product_history import exists_at
 from marketweave.session import checkpoint_dir, materialize
 from marketweave.sources.commands import target_as_long
 
@@ -59,7 +60,7 @@ def _fold_suppliers(batches):
                 if current is not None:
                     flush(out)
                 current, stock, moved, needs = supplier, {}, {}, []
-            if rowtype == "stock":
+            if rowtype in ("stock", "restock"):
                 stock[pid] = None if qty is None or qty != qty else int(qty)
                 continue
             if rowtype == "need":
@@ -91,7 +92,8 @@ def prepare(requests: DataFrame, products: DataFrame, decisions: DataFrame, crea
     """(checked decisions, per-decision product needs, stock rows of the products involved).
 
     ``created`` optionally gives (orderID, from_seq) for orders placed by requests
-    in the same log: a decision with a lower seq does not find them.
+    in the same log: a decision with a lower seq does not find them. Products with
+    ``from_seq`` and ``to_seq`` count only for decisions while they exist.
     """
     b = parse_object("body")
     d = decisions.select("seq", F.col("actor").alias("supplierID"), target_as_long().alias("orderID"),
@@ -111,15 +113,24 @@ def prepare(requests: DataFrame, products: DataFrame, decisions: DataFrame, crea
     stock = products.select(F.upper("productID").alias("pid"), F.col("supplierID").alias("_owner"), "stock")
     accepting = d.where(F.col("static").isNull() & (F.col("status") == "Accepted")).select("seq", "orderID",
                                                                                           "supplierID")
+    existing = F.col("pid") == F.col("_pid")
+    dates = [c for c in ("from_seq", "to_seq") if c in products.columns]
+    if dates:
+        existing = existing & exists_at(F.col("seq"))
     needs = (accepting.join(lines.select("orderID", "supplierID", "pid", "quantity"), ["orderID", "supplierID"])
-             .join(stock.select("pid"), "pid", "left_semi")
+             .join(products.select(F.upper("productID").alias("_pid"), *dates), existing, "left_semi")
              .groupBy("seq", "supplierID", "pid").agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("need")))
     touched = needs.select("supplierID", "pid").distinct().join(stock.select("pid", "stock"), "pid")
     return d, needs, touched
 
 
-def settle_orders(requests: DataFrame, products: DataFrame, decisions: DataFrame, created: DataFrame | None = None):
-    """Returns (outcome per decision, new stock per touched product, new status per changed order)."""
+def settle_orders(requests: DataFrame, products: DataFrame, decisions: DataFrame, created: DataFrame | None = None,
+                  restocks: DataFrame | None = None):
+    """Returns (outcome per decision, new stock per touched product, new status per changed order).
+
+    ``restocks`` optionally gives (seq, productID, stock) where requests in the same
+    log set a product's stock between the decisions.
+    """
     checkpoint_dir(decisions.sparkSession)
     d, needs, touched = prepare(requests, products, decisions, created)
     d = materialize(d, "settlement-1")
@@ -137,6 +148,10 @@ def settle_orders(requests: DataFrame, products: DataFrame, decisions: DataFrame
                                     F.lit(None).cast("string").alias("status"),
                                     F.lit(None).cast("string").alias("order_status"), "pid",
                                     F.lit(None).cast("bigint").alias("need"), "stock")))
+    if restocks is not None:
+        set_rows = (restocks.select("seq", F.upper("productID").alias("pid"), "stock")
+                    .join(touched.select("supplierID", "pid"), "pid").withColumn("rowtype", F.lit("restock")))
+        base_rows = base_rows.unionByName(set_rows, allowMissingColumns=True)
     base_rows = materialize(base_rows, "settlement-rows")
     moves = None
     while True:
