@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketweave.operators import alerts, carts_replay, orders, reviews
+from marketweave.plans.common import write_tables
 from marketweave.session import scratch_path, ship_package, use_utc
 from marketweave.sources import commands as cmd
 from marketweave.sources.schemas import RAW
@@ -199,7 +200,8 @@ EMITTED = T.StructType([T.StructField(c, T.StringType()) for c in alerts.KEY]
 
 
 def alert_stream(spark: SparkSession, root: str, state: str | None = None, max_files: int | None = None,
-                 stop_after: int | None = None, every: str | None = None, lateness: str | None = None) -> DataFrame:
+                 stop_after: int | None = None, every: str | None = None, lateness: str | None = None,
+                 out: str | None = None) -> DataFrame:
     """New-order alerts from the order stream under the one-hour suppression rule.
 
     Each batch logs its candidates; for every (supplier, type, message) touched
@@ -207,6 +209,7 @@ def alert_stream(spark: SparkSession, root: str, state: str | None = None, max_f
     history, so late orders take their place in time. The emitted set of the
     touched keys replaces the previous one. With ``lateness`` (say "31 days"), only
     keys with an order later than that are decided from their whole log again.
+    When the input is consumed, ``out`` gets the notifications with the alerts appended.
     """
     use_utc(spark)
     state = state or scratch_path(spark, "alert-stream")
@@ -244,7 +247,10 @@ def alert_stream(spark: SparkSession, root: str, state: str | None = None, max_f
     running = _run(writer, stop_after, every)
     if running is not None:
         return running
-    return latest_batch(spark, state, "emitted", EMITTED)
+    emitted = latest_batch(spark, state, "emitted", EMITTED)
+    if out:
+        write_tables(out, {"notifications": alerts_to_notifications(emitted, history)})
+    return emitted
 
 
 def alerts_to_notifications(emitted: DataFrame, notifications: DataFrame) -> DataFrame:

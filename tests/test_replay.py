@@ -108,6 +108,20 @@ def _price_history(products, commands):
     return {k: tuple(v) for k, v in found.items()}
 
 
+def test_command_log_replay(spark, sf):
+    found = _tables(replay.command_log_replay(spark, sf))
+    refused = found["refused"]
+    assert refused and len({r["seq"] for r in refused}) == len(refused)
+    assert {r["family"] for r in refused} >= {"cart", "order", "review", "card"}
+    prices = {k: price for (k, _), (end, price) in _price_history(_rows(sf, "products"), _rows(sf, "commands")).items()
+              if end is None}
+    assert {r["productID"]: Decimal(str(r["price"])) for r in found["products"]} == prices
+    deleted = {p["productID"] for p in _rows(sf, "products")} - set(prices)
+    assert deleted and not deleted & {r["productID"] for r in found["reviews"]}
+    assert set(found) == {"products", "cart", "requests", "notifications", "users", "suppliers", "model_jobs", "reviews",
+                          "favorites", "addresses", "payment_methods", "refused"}
+
+
 def test_price_history(spark, sf):
     want = _price_history(_rows(sf, "products"), _rows(sf, "commands"))
     rows = replay.price_history(spark, sf).collect()

@@ -92,6 +92,14 @@ def test_alert_stream(spark, sf, work, state, lateness):
     assert _sorted(got, cols) == _sorted(want, cols)
 
 
+def test_streamed_alerts_join_the_notifications(spark, sf, work, state):
+    out = os.path.join(work, "out")
+    emitted = jobs.alert_stream(spark, sf, state=state, out=out).count()
+    old = read_table(spark, sf, "notifications")
+    new = read_table(spark, out, "notifications").join(old.select("id"), "id", "left_anti")
+    assert new.count() == new.where("not is_read").select("id").distinct().count() == emitted > 0
+
+
 def test_alert_stream_with_expiring_state(spark, sf, work, state):
     # Orders arrive in time order here, so none is later than the allowed lateness.
     folder = _split(sf, "requests", 4, work, sort_by="created_at")
