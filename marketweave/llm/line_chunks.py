@@ -1,9 +1,10 @@
 """Removal of multi-line passages that documents share.
 
-A text is cut into chunks of lines wherever a rolling hash over the last lines
-says so. As a cut depends on those lines alone, a passage is cut alike wherever
-it stands, whatever comes before it. Of equal chunks only the first stays, once
-the texts themselves have been compared.
+Every two successive lines of a text form a chunk, so chunks overlap and a
+passage of two or more lines has the same chunks wherever it stands, whatever
+comes before and after it. Of equal chunks only the first stays, once the texts
+themselves have been compared: all lines of a repeated passage go, up to the
+first and last one that the earlier text has.
 """
 
 from __future__ import annotations
@@ -11,31 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Lines that the rolling hash sees.
-SEEN_LINES = 2
-#: A chunk ends after one line in so many, on average.
-CHUNK_LINES = 3
 
+def _lines() -> Column:
+    return F.split(F.coalesce("text", F.lit("")), "\n")
 
-def cut_into_chunks(docs: DataFrame, *keep: str | Column) -> DataFrame:
-    """The columns ``keep``, and ``chunks`` with each chunk's text and its number of lines that are not blank.
 
-    Explode the result with ``posexplode_outer``: the plain form makes Spark
-    test the array's size beforehand, by computing every step again for each line.
-    """
-    def ends_chunk(i: Column) -> Column:
-        seen = [F.get("hashes", i - back) for back in range(1, SEEN_LINES + 1)]
-        return (i == F.size("lines")) | (F.pmod(F.xxhash64(*seen), F.lit(CHUNK_LINES)) == 0)
-
-    def chunk(end: Column, k: Column) -> Column:
-        start = F.coalesce(F.get("ends", k - 1), F.lit(0))
-        own = F.slice("lines", start + 1, end - start)
-        return F.struct(F.array_join(own, "\n").alias("text"), F.size(F.filter(own, lambda x: F.trim(x) != "")).alias("n_lines"))
-
-    lines = docs.select(*keep, F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
-    hashed = lines.select("*", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"))
-    ended = hashed.select("*", F.filter(F.sequence(F.lit(1), F.size("lines")), ends_chunk).alias("ends"))
-    return ended.withColumn("chunks", F.transform("ends", chunk)).drop("lines", "hashes", "ends")
+def _solid(lines: Column) -> Column:
+    """The lines that are not blank."""
+    return F.filter(lines, lambda line: F.trim(line) != "")
 
 
 def _join_row(rows: DataFrame, marks: DataFrame, how: str) -> DataFrame:
@@ -45,37 +29,54 @@ def _join_row(rows: DataFrame, marks: DataFrame, how: str) -> DataFrame:
 
 
 def repeated_chunks(keyed: DataFrame) -> DataFrame:
-    """The chunks to remove, as one row for each document: _id, _hash and ``gone``, the chunks' places in the text."""
-    places = (cut_into_chunks(keyed, "_id", "_hash").select("_id", "_hash", F.posexplode_outer("chunks").alias("k", "chunk"))
-              .where("chunk.n_lines > 1").select("_id", "_hash", "k", F.xxhash64("chunk.text").alias("digest")))
+    """The chunks to remove, as one row for each document: _id, _hash and ``gone``, the chunks' places in the text.
+
+    Arrays are exploded with the outer form: the plain one makes Spark test the
+    array's size beforehand, by computing every step again.
+    """
+    hashed = keyed.select("_id", "_hash", F.transform(_solid(_lines()), lambda line: F.xxhash64(line)).alias("hashes"))
+    digests = F.zip_with("hashes", F.slice("hashes", 2, F.greatest(F.size("hashes"), F.lit(1))),
+                         lambda line, following: F.when(following.isNotNull(), F.xxhash64(line, following)))
+    places = hashed.select("_id", "_hash", F.posexplode_outer(digests).alias("k", "digest")).where("digest is not null")
     place = F.struct("_id", "_hash", "k")
     firsts = places.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = places.join(firsts, "digest").where(~place.eqNullSafe(F.col("first"))).select("_id", "_hash", "k", "digest", F.lit(False).alias("is_first"))
     marks = (later.unionByName(firsts.select("first.*", "digest", F.lit(True).alias("is_first")))
              .groupBy("_id", "_hash").agg(F.collect_set(F.struct("k", "digest", "is_first")).alias("marks")))
-    found = (cut_into_chunks(_join_row(keyed, marks, "inner"), "_id", "_hash", "marks")
-             .select("_id", "_hash", "chunks", F.explode_outer("marks").alias("mark"))
-             .select("_id", "_hash", "mark.*", F.get("chunks", F.col("mark.k"))["text"].alias("text")))
-    original = found.where("is_first").select(F.col("digest").alias("_digest"), F.col("text").alias("_text")).distinct()
-    return (found.where("not is_first").join(original, (F.col("digest") == F.col("_digest")) & (F.col("text") == F.col("_text")))
+    # The lines are named twice below, or Spark would split the text again for every mark.
+    found = (_join_row(keyed, marks, "inner").select("_id", "_hash", "marks", _solid(_lines()).alias("solid"))
+             .select("_id", "_hash", F.explode_outer(F.transform("marks", lambda mark: F.struct(
+                 mark["k"].alias("k"), mark["digest"].alias("digest"), mark["is_first"].alias("is_first"),
+                 F.concat_ws("\n", F.get("solid", mark["k"]), F.get("solid", mark["k"] + 1)).alias("text")))).alias("mark"))
+             .select("_id", "_hash", "mark.*"))
+    original = found.where("is_first").select(F.col("digest").alias("_digest"), F.col("text").alias("_text"))
+    same = (F.col("digest") == F.col("_digest")) & (F.col("text") == F.col("_text"))
+    return (found.where("not is_first").join(original, same, "left_semi")
             .groupBy("_id", "_hash").agg(F.collect_set("k").alias("gone")))
 
 
 def mark_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as the struct ``row``, with the text that stays, ``n_chunks`` and ``n_removed``.
 
-    A chunk of two or more lines that are not blank goes if an equal one stands
-    earlier: in a document with a smaller doc_id (null comes first, rows of equal
-    doc_id are ordered by their text's hash) or further up in the same text. Rows equal in both
-    doc_id and text are treated alike. Null texts become empty.
+    A chunk, two successive lines without counting blank ones, goes if an equal
+    one stands earlier: in a document with a smaller doc_id (null comes first,
+    rows of equal doc_id are ordered by their text's hash) or further up in the
+    same text. Blank lines within a chunk go with it. Rows equal in both doc_id
+    and text are treated alike. Null texts become empty.
     """
-    keyed = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
-    gone = repeated_chunks(keyed)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
-    joined = cut_into_chunks(_join_row(rows, gone, "left"), "row", F.coalesce("gone", F.array()).alias("gone"))
-    left = F.filter("chunks", lambda chunk, k: ~F.array_contains("gone", k))
-    return joined.select("row", F.array_join(F.transform(left, lambda chunk: chunk["text"]), "\n").alias("text"),
-                         F.size("chunks").alias("n_chunks"), F.size("gone").alias("n_removed"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    keyed = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text",
+                        *([F.struct(*(F.col(f"`{c}`") for c in others)).alias("others")] if others else []))
+    gone = repeated_chunks(keyed.select("_id", "_hash", "text"))
+    own = {"doc_id": F.col("_id"), "text": F.col("text")}
+    row = F.struct(*((own[c] if c in own else F.col("others")[c]).alias(c) for c in docs.columns))
+    split = _join_row(keyed, gone, "left").select(row.alias("row"), F.coalesce("gone", F.array().cast("array<int>")).alias("gone"), _lines().alias("lines"))
+    placed = split.withColumn("solid", F.array_compact(F.transform("lines", lambda line, i: F.when(F.trim(line) != "", i))))
+    dropped = F.flatten(F.transform("gone", lambda k: F.sequence(F.get("solid", k), F.get("solid", k + 1))))
+    left = placed.withColumn("left", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped))
+    return left.select("row", F.when(F.size("gone") == 0, F.coalesce("row.text", F.lit("")))
+                       .otherwise(F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n")).alias("text"),
+                       F.greatest(F.size("solid") - 1, F.lit(0)).alias("n_chunks"), F.size("gone").alias("n_removed"))
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:

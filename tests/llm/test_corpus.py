@@ -176,6 +176,33 @@ def test_repeated_chunks_go_and_the_rest_is_unchanged(docs):
     assert len(by_id[18].text) < len(by_id[18].old) / 2
 
 
+def expected_lines(rows):
+    """Each document's lines that stay, by comparing all pairs of successive lines."""
+    seen, out = set(), {}
+    for i, text in sorted(rows):
+        lines = text.split("\n")
+        solid = [k for k, line in enumerate(lines) if line.strip(" ")]
+        gone = set()
+        for a, b in zip(solid, solid[1:]):
+            if (lines[a], lines[b]) in seen:
+                gone.update(range(a, b + 1))
+            seen.add((lines[a], lines[b]))
+        out[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    return out
+
+
+def test_all_lines_of_repeated_passages_go(spark):
+    shared = [passage(f"shared{i}", 2 + i % 4) for i in range(40)]
+    rows = [(0, "\n".join(shared))]
+    for i in range(1, 38):
+        rows.append((i, "\n".join([passage(f"before{i}", 9), *shared[i:i + 2 + i % 5], "", passage(f"after{i}", 9)])))
+    rows += [(50, "a\nb\n\nc\na\nb"), (51, "b\n \nc\nd"), (52, "e\ne\ne\ne"), (53, shared[3])]
+    found = line_chunks.mark_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    kept = {r.doc_id: r.text for r in found.select("row.doc_id", "text").collect()}
+    assert kept == expected_lines(rows)
+    assert all(kept[i] == f"{passage(f'before{i}', 9)}\n\n{passage(f'after{i}', 9)}" for i in range(1, 38))
+
+
 def test_shards_are_even_and_few_bytes_move(spark, docs):
     table = docs.select("doc_id", "text").where("coalesce(length(text), 0) < 5000").unionByName(spark.range(100, 3000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text")))
     found = resharding.shard_table(table, 8, 6).toPandas()
