@@ -203,6 +203,14 @@ def test_all_lines_of_repeated_passages_go(spark):
     assert all(kept[i] == f"{passage(f'before{i}', 9)}\n\n{passage(f'after{i}', 9)}" for i in range(1, 38))
 
 
+def test_exact_copies_leave_no_rest(spark):
+    texts = [passage(f"copied{i}", 4 + 3 * i, "\n") for i in range(12)]
+    docs = spark.createDataFrame([(100 * copy + i, text) for copy in range(3) for i, text in enumerate(texts)], "doc_id long, text string")
+    fresh = line_chunks.drop_repeated_chunks(docs)
+    assert {r.doc_id: r.text for r in fresh.collect()} == dict(enumerate(texts))
+    assert {r.doc_id for r in jaccard_join.keep_one_of_each_group(fresh).collect()} == set(range(12))
+
+
 def test_shards_are_even_and_few_bytes_move(spark, docs):
     table = docs.select("doc_id", "text").where("coalesce(length(text), 0) < 5000").unionByName(spark.range(100, 3000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text")))
     found = resharding.shard_table(table, 8, 6).toPandas()
