@@ -24,6 +24,8 @@ from marketweave.session import ship_package
 PROFILE_SIZE = 300
 #: Distinct n-gram counts that a learning task holds before it hands them on.
 HELD_COUNTS = 1_000_000
+#: Standard deviations by which a text may be less familiar than its language's documents are on average.
+SPREADS = 10
 UNDETERMINED = "und"
 
 _letters: list[np.ndarray] = []
@@ -50,10 +52,11 @@ def grams(text: str) -> np.ndarray:
     return np.concatenate([points[points != 0], pairs | 1 << 62, triples])
 
 
-def ranked(text: str, size: int = PROFILE_SIZE) -> np.ndarray:
-    """The text's most frequent n-grams, most frequent first, ties by code."""
+def ranked(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The text's n-grams and how often each occurs, most frequent first, ties by code."""
     found, counts = np.unique(grams(text), return_counts=True)
-    return found[np.argsort(-counts, kind="stable")[:size]]
+    order = np.argsort(-counts, kind="stable")
+    return found[order], counts[order]
 
 
 def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size: int = PROFILE_SIZE) -> DataFrame:
@@ -105,22 +108,26 @@ class Profiles:
         for lang, gram, place in rows:
             self.places[self.languages.index(lang), np.searchsorted(self.known, gram)] = place
 
-    def nearest(self, text: str | None) -> tuple[str, float]:
-        """The nearest language, and 1 less its distance as a share of the largest one."""
-        own = ranked(text or "", self.size)
+    def nearest(self, text: str | None) -> tuple[str, float, float]:
+        """The nearest language, 1 less its distance as a share of the largest one, and the share of the text's n-grams in its profile."""
+        every, counts = ranked(text or "")
+        own = every[:self.size]
         own_letters = len(own) and own.min() > 0
         if not own_letters or not self.languages:
-            return UNDETERMINED, 0.0
-        at = np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
-        places = self.places[:, np.where(self.known[at] == own, at, len(self.known))]
+            return UNDETERMINED, 0.0, 0.0
+        at = np.minimum(np.searchsorted(self.known, every), len(self.known) - 1)
+        at = np.where(self.known[at] == every, at, len(self.known))
+        places = self.places[:, at[:self.size]]
         apart = np.where(places < 0, self.size, np.abs(places - np.arange(len(own)))).sum(axis=1)
         best = int(apart.argmin())
-        return self.languages[best], 1 - float(apart[best]) / (self.size * len(own))
+        familiar = counts[self.places[best, at] >= 0].sum() / counts.sum()
+        return self.languages[best], 1 - float(apart[best]) / (self.size * len(own)), float(familiar)
 
 
 def predict_language(docs: DataFrame, profiles: DataFrame, text: str = "text", size: int = PROFILE_SIZE) -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` (0 to 1, higher: nearer to the profile) to every row.
+    """Add ``lang_pred``, ``lang_score`` (0 to 1, higher: nearer to the profile) and ``lang_familiar`` to every row.
 
+    ``lang_familiar`` is the share of the text's n-grams that are in the profile.
     A text that is null or has no letter gives ``und`` and 0; so does every text
     when no profile was learned. Of equally near languages the first by name is
     taken. The profiles, ``size`` rows for each language, go to every executor.
@@ -128,15 +135,16 @@ def predict_language(docs: DataFrame, profiles: DataFrame, text: str = "text", s
     ship_package(docs.sparkSession)
     rows = [(r.lang, r.gram, r.place) for r in profiles.collect()]
     model = docs.sparkSession.sparkContext.broadcast(Profiles(rows, size))
-    docs = docs.drop("lang_pred", "lang_score")
+    docs = docs.drop("lang_pred", "lang_score", "lang_familiar")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.value.nearest(one) for one in batch.column(text).to_pylist()]
-            yield with_columns(batch, {"lang_pred": pa.array([x for x, _ in found], pa.string()),
-                                       "lang_score": pa.array([x for _, x in found], pa.float64())})
+            yield with_columns(batch, {"lang_pred": pa.array([x for x, _, _ in found], pa.string()),
+                                       "lang_score": pa.array([x for _, x, _ in found], pa.float64()),
+                                       "lang_familiar": pa.array([x for _, _, x in found], pa.float64())})
 
-    added = [T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]
+    added = [T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType()), T.StructField("lang_familiar", T.DoubleType())]
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
 
 
@@ -152,11 +160,25 @@ def document_languages(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
-def drop_unknown_languages(docs: DataFrame) -> DataFrame:
-    """Keep the documents written in a language that ``docs`` has labels for.
+def least_familiar(docs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each language (_lang), the ``lang_familiar`` from which a text counts as written in it (_least).
 
-    Rejected are texts without letters and texts that share no frequent n-gram
-    with any learned language. Columns stay as they are.
+    Learned from all labelled documents: their mean less ``SPREADS`` standard
+    deviations. A language with a single document has no limit.
     """
-    found = predict_language(docs, learn_profiles(docs))
-    return found.where(F.col("lang_score") > 0).select(*docs.columns)
+    scored = predict_language(docs.select("text", "lang").dropna(), profiles).where("lang = lang_pred")
+    least = F.avg("lang_familiar") - SPREADS * F.stddev("lang_familiar")
+    return scored.groupBy(F.col("lang").alias("_lang")).agg(least.alias("_least"))
+
+
+def drop_unknown_languages(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
+    """Keep the documents written in a language that ``labelled`` (``docs`` itself if not given) has labels for.
+
+    Rejected are texts without letters and texts with far fewer n-grams from the
+    nearest language's profile than its own documents have. Columns stay as they are.
+    """
+    labelled = docs if labelled is None else labelled
+    profiles = learn_profiles(labelled)
+    least = F.broadcast(least_familiar(labelled, profiles))
+    found = predict_language(docs, profiles).join(least, F.col("lang_pred") == F.col("_lang"), "left")
+    return found.where((F.col("lang_score") > 0) & (F.col("lang_familiar") >= F.coalesce("_least", F.lit(0.0)))).select(*docs.columns)

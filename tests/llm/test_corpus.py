@@ -268,6 +268,22 @@ def test_language_of_odd_texts(docs, none):
     assert language_id.drop_unknown_languages(docs).columns == docs.columns
 
 
+def test_texts_in_languages_not_learned_are_rejected(spark, sf):
+    docs = spark.read.parquet(f"{sf}/documents.parquet")
+    out = language_id.held_out("doc_id", 4, 2)
+    # Made-up documents in languages without labels: Italian, Polish, Finnish, and Chinese with one English word.
+    foreign = ["La mattina dopo il mercato era pieno di gente che comprava pane, frutta e formaggio, mentre i bambini giocavano vicino alla fontana "
+               "della piazza e il vecchio orologio batteva le dieci.",
+               "Rano na rynku było pełno ludzi, którzy kupowali chleb, owoce i ser, a dzieci bawiły się przy fontannie, kiedy stary zegar wybił dziesiątą.",
+               "Aamulla tori oli täynnä ihmisiä, jotka ostivat leipää, hedelmiä ja juustoa, kun lapset leikkivät suihkulähteen vieressä.",
+               "早上市场里挤满了买面包水果和奶酪的人孩子们在喷泉旁边玩耍老钟敲了十下 the"]
+    table = spark.createDataFrame([(-i, text) for i, text in enumerate(foreign, 1)], "doc_id long, text string")
+    known = docs.where(out & F.col("text").rlike(r"\p{L}")).select("doc_id", "text")
+    kept = {r.doc_id for r in language_id.drop_unknown_languages(known.unionByName(table), docs.where(~out)).collect()}
+    assert not [i for i in kept if i < 0]
+    assert len(kept) >= 0.99 * known.count()
+
+
 def test_quality_on_documents_kept_out_of_learning(spark, data_dir):
     docs, labels = (spark.read.parquet(os.path.join(data_dir, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
     found = quality_model.document_quality(docs, labels).where("held_out").join(labels, "doc_id")
