@@ -16,6 +16,9 @@ from marketweave.llm import (
     quality_model,
     resharding,
     substring_dedup,
+    token_alignment,
+    vector_search,
+    whitening,
 )
 
 
@@ -35,10 +38,10 @@ def line_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_rules.document_rules(_table(spark, sf_dir, "documents"))
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+def tokenizer_path(file: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names, the byte-level BPE if none is given."""
     folder = os.environ["TOKENIZER_DIR"]
-    return f"{'file://' if folder.startswith('/') else ''}{folder}/byte_bpe_50k.json"
+    return f"{'file://' if folder.startswith('/') else ''}{folder}/{file}"
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,3 +66,15 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_join.similar_groups(_table(spark, sf_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return vector_search.nearest_neighbours(_table(spark, sf_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return whitening.whiten(whitening.on_grid(_table(spark, sf_dir, "embeddings"), "vec_id", "embedding"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return token_alignment.align_tokens(_table(spark, sf_dir, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
