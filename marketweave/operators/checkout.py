@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketweave.functions.ids import assign_numeric_ids
 from marketweave.operators.carts_replay import replay_carts
 from marketweave.operators.product_history import exists_at
+from marketweave.session import materialize
 
 
 def submit_orders(requests: DataFrame, cart: DataFrame, products: DataFrame, commands: DataFrame,
@@ -24,7 +25,7 @@ def submit_orders(requests: DataFrame, cart: DataFrame, products: DataFrame, com
     orderIDs above every existing one, in seq order. With ``versions`` (products
     from ``from_seq`` to ``to_seq``) lines take name and price as of the checkout.
     """
-    folded = replay_carts(cart, commands, checkouts_reset=True)
+    folded = materialize(replay_carts(cart, commands, checkouts_reset=True), "checkout-fold")
     read = folded.where(F.col("rowtype") == "line")
     checkouts = commands.where(F.col("op") == "checkout.submit").select("seq", "ts", F.col("actor").alias("userID"))
     had_items = read.select("seq").distinct().withColumn("_nonempty", F.lit(True))

@@ -1,15 +1,12 @@
 """Order settlement: suppliers' accept and reject decisions applied in request order.
 
-A decision is checked against the order's current status (shared by every
-supplier on the order) and, when accepting, against the current stock of the
-supplier's products on the order, which moves all or nothing. Stock of a
-supplier's products is only moved by that supplier's decisions, so decisions are
-folded per supplier in seq order. The status coupling between suppliers that
-share an order is resolved in rounds: each round tells every decision the
-earliest seq at which another supplier moved its order out of Pending in the
-previous round; a decision only depends on lower seqs, so the rounds settle.
-Decisions stream through partitions sorted by supplier and seq; only the current
-supplier's stock and moved orders are held in memory.
+A decision depends on earlier ones in two ways: an order leaves Pending once, whoever
+of its suppliers decides, and an accepted decision takes its products' stock, all or
+nothing. A product whose stock covers every unit that decisions may ask for can't run
+short, so it ties no decisions together. What remains are scarce products and the
+orders that need them; decisions are folded in seq order within each connected group
+of those. Most orders are a group of their own, so even a single busy supplier's
+decisions spread over all tasks.
 """
 
 from __future__ import annotations
@@ -17,169 +14,128 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from marketweave.functions.components import connected_components
 from marketweave.functions.json_text import parse_object
 from marketweave.operators.orders import order_lines
 from marketweave.operators.product_history import exists_at
-from marketweave.session import checkpoint_dir, materialize
+from marketweave.session import materialize
 from marketweave.sources.commands import target_as_long
 
 STATUSES = ("Pending", "Accepted", "Rejected")
 
-FOLD_OUT = T.StructType([
-    T.StructField("rowtype", T.StringType()), T.StructField("supplierID", T.StringType()),
-    T.StructField("seq", T.LongType()), T.StructField("orderID", T.LongType()),
-    T.StructField("status", T.StringType()), T.StructField("reason", T.StringType()),
-    T.StructField("pid", T.StringType()), T.StructField("stock", T.IntegerType())])
-
 
 def normalize_status(text):
     t = F.trim(text)
     return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
 
 
-def _fold_suppliers(batches):
-    """Fold rows sorted by (supplier, stock rows first, seq, needs before their decision).
+def _fold_groups(batches):
+    """Reasons of decisions in rows sorted by (group, seq), a group's first stock levels before all others.
 
-    Only the current supplier's product stock and the orders it moved are held.
+    Only the current group's scarce stock and decided orders are held.
     """
-    columns = [f.name for f in FOLD_OUT.fields]
-    current, stock, moved, needs = None, {}, {}, []
-
-    def flush(out):
-        for p, q in stock.items():
-            out.append(("stock", current, None, None, None, None, p, q))
-
+    current, stock, decided = None, {}, set()
     for pdf in batches:
-        out = []
-        rows = zip(pdf["rowtype"], pdf["supplierID"], pdf["seq"], pdf["orderID"], pdf["status"],
-                   pdf["order_status"], pdf["pid"], pdf["need"], pdf["stock"], pdf["blocked_at"])
-        for rowtype, supplier, seq, order, status, order_status, pid, need, qty, blocked_at in rows:
-            if supplier != current:
-                if current is not None:
-                    flush(out)
-                current, stock, moved, needs = supplier, {}, {}, []
-            if rowtype in ("stock", "restock"):
-                stock[pid] = None if qty is None or qty != qty else int(qty)
+        seqs, reasons = [], []
+        for group, seq, order, status, pids, amounts in zip(*(pdf[c] for c in ("group", "seq", "orderID", "status", "pids", "amounts"))):
+            if group != current:
+                current, stock, decided = group, {}, set()
+            if status is None:
+                stock[pids[0]] = None if amounts is None else amounts[0]
                 continue
-            if rowtype == "need":
-                needs.append((pid, int(need)))
-                continue
-            seq, order = int(seq), int(order)
             reason = None
-            other = None if blocked_at is None or blocked_at != blocked_at else int(blocked_at)
-            if order_status != "Pending" or order in moved or (other is not None and other < seq):
+            if order in decided:
                 reason = "processed"
-            elif status == "Accepted":
-                if any(stock.get(p) is None or stock[p] < n for p, n in needs):
-                    reason = "short_stock"
-                else:
-                    for p, n in needs:
-                        stock[p] -= n
-            needs = []
-            if reason is None and status != "Pending":
-                moved[order] = seq
-            out.append(("decision", supplier, seq, order, status, reason, None, None))
-        yield pd.DataFrame(out, columns=columns)
-    if current is not None:
-        out = []
-        flush(out)
-        yield pd.DataFrame(out, columns=columns)
-
-
-def prepare(requests: DataFrame, products: DataFrame, decisions: DataFrame, created: DataFrame | None = None):
-    """(checked decisions, per-decision product needs, stock rows of the products involved).
+            elif any(stock.get(p) is None or stock[p] < n for p, n in zip(pids, amounts)):
+                reason = "short_stock"
+            else:
+                for p, n in zip(pids, amounts):
+                    stock[p] -= n
+                if status != "Pending":
+                    decided.add(order)
+            seqs.append(int(seq))
+            reasons.append(reason)
+        yield pd.DataFrame({"seq": seqs, "reason": pd.Series(reasons, dtype=object)})
+
+
+def check_decisions(requests: DataFrame, decisions: DataFrame, created: DataFrame | None = None) -> DataFrame:
+    """Decisions (seq, orderID, supplierID, status) with the ``static`` reason that no other decision changes.
 
     ``created`` optionally gives (orderID, from_seq) for orders placed by requests
-    in the same log: a decision with a lower seq does not find them. Products with
-    ``from_seq`` and ``to_seq`` count only for decisions while they exist.
+    in the same log: a decision with a lower seq does not find them.
     """
-    b = parse_object("body")
     d = decisions.select("seq", F.col("actor").alias("supplierID"), target_as_long().alias("orderID"),
-                         normalize_status(b["status"]).alias("status"))
-    lines = order_lines(requests).select("orderID", "supplierID", F.upper("productID").alias("pid"), "quantity",
-                                         F.col("status").alias("order_status"))
-    owned = lines.groupBy("orderID", "supplierID").agg(F.first("order_status").alias("order_status"))
+                         normalize_status(parse_object("body")["status"]).alias("status"))
+    owned = (order_lines(requests).groupBy("orderID", "supplierID").agg(F.first("status").alias("order_status")))
     d = d.join(owned, ["orderID", "supplierID"], "left")
+    late = F.lit(False)
     if created is not None:
         d = d.join(created.select("orderID", "from_seq"), "orderID", "left")
-    else:
-        d = d.withColumn("from_seq", F.lit(None).cast("bigint"))
+        late = F.coalesce(F.col("seq") < F.col("from_seq"), F.lit(False))
     static = (F.when(~F.coalesce(F.col("status").isin(*STATUSES), F.lit(False)), F.lit("bad_status"))
-              .when(F.col("order_status").isNull(), F.lit("not_found"))
-              .when(F.col("from_seq").isNotNull() & (F.col("seq") < F.col("from_seq")), F.lit("not_found")))
-    d = d.withColumn("static", static)
-    stock = products.select(F.upper("productID").alias("pid"), F.col("supplierID").alias("_owner"), "stock")
-    accepting = d.where(F.col("static").isNull() & (F.col("status") == "Accepted")).select("seq", "orderID",
-                                                                                          "supplierID")
-    existing = F.col("pid") == F.col("_pid")
+              .when(F.col("order_status").isNull() | late, F.lit("not_found"))
+              .when(F.col("order_status") != "Pending", F.lit("processed")))
+    return d.select("seq", "orderID", "supplierID", "status", static.alias("static"))
+
+
+def needed_stock(requests: DataFrame, products: DataFrame, checked: DataFrame) -> DataFrame:
+    """seq, pid and the units that each accepting decision takes of an existing product.
+
+    Products with ``from_seq`` and ``to_seq`` count only for decisions while they exist.
+    """
+    lines = order_lines(requests).select("orderID", "supplierID", F.upper("productID").alias("pid"), "quantity")
     dates = [c for c in ("from_seq", "to_seq") if c in products.columns]
+    known = F.col("pid") == F.col("_pid")
     if dates:
-        existing = existing & exists_at(F.col("seq"))
-    needs = (accepting.join(lines.select("orderID", "supplierID", "pid", "quantity"), ["orderID", "supplierID"])
-             .join(products.select(F.upper("productID").alias("_pid"), *dates), existing, "left_semi")
-             .groupBy("seq", "supplierID", "pid").agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("need")))
-    touched = needs.select("supplierID", "pid").distinct().join(stock.select("pid", "stock"), "pid")
-    return d, needs, touched
+        known = known & exists_at(F.col("seq"))
+    return (checked.where(F.col("static").isNull() & (F.col("status") == "Accepted")).select("seq", "orderID", "supplierID")
+            .join(lines, ["orderID", "supplierID"])
+            .join(products.select(F.upper("productID").alias("_pid"), *dates), known, "left_semi")
+            .groupBy("seq", "orderID", "pid").agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("need")))
 
 
 def settle_orders(requests: DataFrame, products: DataFrame, decisions: DataFrame, created: DataFrame | None = None,
                   restocks: DataFrame | None = None):
-    """Returns (outcome per decision, new stock per touched product, new status per changed order).
+    """Returns (outcome per decision, new stock per product taken from, new status per changed order).
 
     ``restocks`` optionally gives (seq, productID, stock) where requests in the same
     log set a product's stock between the decisions.
     """
-    checkpoint_dir(decisions.sparkSession)
-    d, needs, touched = prepare(requests, products, decisions, created)
-    d = materialize(d, "settlement-1")
-    live = d.where(F.col("static").isNull())
-    base_rows = (
-        live.select(F.lit("decision").alias("rowtype"), "supplierID", "seq", "orderID", "status", "order_status",
-                    F.lit(None).cast("string").alias("pid"), F.lit(None).cast("bigint").alias("need"),
-                    F.lit(None).cast("int").alias("stock"))
-        .unionByName(needs.select(F.lit("need").alias("rowtype"), "supplierID", "seq",
-                                  F.lit(None).cast("bigint").alias("orderID"), F.lit(None).cast("string").alias("status"),
-                                  F.lit(None).cast("string").alias("order_status"), "pid", "need",
-                                  F.lit(None).cast("int").alias("stock")))
-        .unionByName(touched.select(F.lit("stock").alias("rowtype"), "supplierID",
-                                    F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("bigint").alias("orderID"),
-                                    F.lit(None).cast("string").alias("status"),
-                                    F.lit(None).cast("string").alias("order_status"), "pid",
-                                    F.lit(None).cast("bigint").alias("need"), "stock")))
+    checked = materialize(check_decisions(requests, decisions, created), "checked-decisions")
+    needs = materialize(needed_stock(requests, products, checked), "needed-stock")
+    levels = products.groupBy(F.upper("productID").alias("pid")).agg(
+        F.lit(None).cast("bigint").alias("seq"), F.max_by("stock", "productID").cast("bigint").alias("stock"))
     if restocks is not None:
-        set_rows = (restocks.select("seq", F.upper("productID").alias("pid"), "stock")
-                    .join(touched.select("supplierID", "pid"), "pid").withColumn("rowtype", F.lit("restock")))
-        base_rows = base_rows.unionByName(set_rows, allowMissingColumns=True)
-    base_rows = materialize(base_rows, "settlement-rows")
-    moves = None
-    while True:
-        if moves is None:
-            blocks = base_rows.withColumn("blocked_at", F.lit(None).cast("bigint"))
-        else:
-            # For each decision: the earliest move of its order by another supplier.
-            per = moves.groupBy("orderID", F.col("supplierID").alias("_by")).agg(F.min("seq").alias("_at"))
-            dec = base_rows.where(F.col("rowtype") == "decision").select("seq", "orderID", "supplierID")
-            other = (dec.join(per, "orderID").where(F.col("_by") != F.col("supplierID"))
-                     .groupBy("seq").agg(F.min("_at").alias("blocked_at")))
-            blocks = base_rows.join(other, "seq", "left")
-        kind = F.when(F.col("rowtype") == "stock", 0).when(F.col("rowtype") == "need", 1).otherwise(2)
-        folded = materialize(blocks.repartition("supplierID")
-                             .sortWithinPartitions("supplierID", F.when(kind == 0, 0).otherwise(1), "seq", kind, "pid")
-                             .mapInPandas(_fold_suppliers, FOLD_OUT), "settlement-fold")
-        now = folded.where((F.col("rowtype") == "decision") & F.col("reason").isNull()
-                           & (F.col("status") != "Pending")).select("seq", "orderID", "supplierID")
-        if moves is not None:
-            changed = now.join(moves, "seq", "left_anti").count() + moves.join(now, "seq", "left_anti").count()
-            if changed == 0:
-                break
-        moves = now
-    decided = folded.where(F.col("rowtype") == "decision").select("seq", "reason")
-    outcome = d.join(decided, "seq", "left").select(
-        "seq", "orderID", "supplierID", "status",
-        F.coalesce("static", "reason").isNull().alias("applied"), F.coalesce("static", "reason").alias("reason"))
-    new_stock = folded.where(F.col("rowtype") == "stock").select("pid", "stock")
+        levels = levels.unionByName(restocks.select(F.upper("productID").alias("pid"), "seq", F.col("stock").cast("bigint").alias("stock")))
+    levels = materialize(levels.join(needs.select("pid"), "pid", "left_semi"), "stock-levels")
+
+    asked = needs.groupBy("pid").agg(F.sum(F.greatest("need", F.lit(0))).alias("asked"))
+    lowest = levels.groupBy("pid").agg(F.min("stock").alias("lowest"), F.count_if(F.col("stock").isNull()).alias("unknown"))
+    scarce = asked.join(lowest, "pid").where((F.col("unknown") > 0) | (F.col("lowest") < F.col("asked"))).select("pid")
+    tight = materialize(needs.join(scarce, "pid", "left_semi"), "scarce-stock")
+    order, product = F.concat(F.lit("order "), "orderID"), F.concat(F.lit("product "), "pid")
+    groups = connected_components(tight.select(order.alias("a"), product.alias("b")))
+
+    taken = tight.groupBy("seq").agg(F.collect_list(F.struct("pid", "need")).alias("_needs"))
+    rows = (checked.where(F.col("static").isNull()).join(taken, "seq", "left")
+            .select(order.alias("node"), "seq", "orderID", "status", F.coalesce("_needs.pid", F.array()).alias("pids"),
+                    F.coalesce("_needs.need", F.array()).alias("amounts"))
+            .unionByName(levels.join(scarce, "pid", "left_semi").select(
+                product.alias("node"), "seq", F.array("pid").alias("pids"),
+                F.when(F.col("stock").isNotNull(), F.array("stock")).alias("amounts")), allowMissingColumns=True)
+            .join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("node", "component"))
+    folded = (rows.repartition("group").sortWithinPartitions("group", F.asc_nulls_first("seq"))
+              .mapInPandas(_fold_groups, "seq bigint, reason string"))
+    reason = F.coalesce("static", "reason")
+    outcome = materialize(checked.join(folded, "seq", "left").select(
+        "seq", "orderID", "supplierID", "status", reason.isNull().alias("applied"), reason.alias("reason")), "settled-decisions")
+
+    last = levels.groupBy("pid").agg(F.max("seq").alias("since"), F.max_by("stock", F.coalesce("seq", F.lit(-1))).alias("stock"))
+    new_stock = (needs.join(outcome.where("applied").select("seq"), "seq", "left_semi").join(last, "pid")
+                 .groupBy("pid", "stock").agg(F.sum(F.when(F.col("since").isNull() | (F.col("seq") > F.col("since")), F.col("need"))
+                                                    .otherwise(0)).alias("taken"))
+                 .select("pid", (F.col("stock") - F.col("taken")).cast("int").alias("stock")))
     new_status = (outcome.where(F.col("applied") & (F.col("status") != "Pending"))
                   .groupBy("orderID").agg(F.min_by("status", "seq").alias("status")))
     return outcome, new_stock, new_status

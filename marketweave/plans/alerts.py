@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from marketweave import DEFAULT_AS_OF
 from marketweave.operators import alerts as ops
-from marketweave.plans.common import snapshot, write_tables
+from marketweave.plans.common import save_changes, snapshot
+from marketweave.session import materialize
 from marketweave.plans.sql_common import ORDER_LINES_CTE
 
 
@@ -25,12 +26,11 @@ def stock_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_poll(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
-    """Alerts to send at as_of; with ``out``, also writes notifications with them appended."""
+    """Alerts to send at as_of; saves notifications with them appended."""
     s = snapshot(spark, root)
-    emitted = ops.alert_poll(s.model_jobs, s.products, s.requests, s.notifications, as_of)
-    if out:
-        new = ops.as_notifications(emitted, s.notifications, F.to_timestamp(F.lit(as_of)))
-        write_tables(out, {"notifications": s.notifications.unionByName(new)})
+    emitted = materialize(ops.alert_poll(s.model_jobs, s.products, s.requests, s.notifications, as_of), "new-alerts")
+    new = ops.as_notifications(emitted, s.notifications, F.to_timestamp(F.lit(as_of)))
+    save_changes(spark, "alert_poll", out, {"notifications": s.notifications.unionByName(new)})
     return emitted
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketweave import DEFAULT_AS_OF
 from marketweave.operators import dashboard as ops
 from marketweave.operators import orders
-from marketweave.plans.common import materialize, snapshot, write_tables
+from marketweave.plans.common import materialize, save_changes, snapshot
 from marketweave.plans.sql_common import ORDER_LINES_CTE
 
 
@@ -64,10 +64,12 @@ def accepted_order_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_counter_rebuild(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Units sold per product; with ``out``, also writes products with the new counter."""
+    """Units sold per product; saves products with the new counter."""
     s = snapshot(spark, root)
-    write_tables(out, {"products": orders.products_with_rebuilt_sales(s.requests, s.products)})
-    return orders.sales_counter_rebuild(s.requests, s.products)
+    products = orders.products_with_rebuilt_sales(s.requests, s.products)
+    result = materialize(orders.sales_counter_rebuild(s.requests, s.products), "sales-counter-rebuild")
+    save_changes(spark, "sales_counter_rebuild", out, {"products": products})
+    return result
 
 
 SUPPLIER_KPIS_SQL = f"""

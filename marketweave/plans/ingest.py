@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketweave.plans.common import snapshot, write_tables
+from marketweave.plans.common import save_changes, snapshot
 from marketweave.plans.sql_common import ORDER_LINES_CTE
 from marketweave.sources import commands as cmd
 from marketweave.sources import images
@@ -18,34 +16,34 @@ IMAGE_BASE_URL = "https://cdn.example.com/products/"
 
 
 def snapshot_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The typed orders; with ``out``, writes every typed table and the quarantine there.
+    """The typed orders; saves every typed table, and the quarantine.
 
     Each table is read under its declared schema and the job fails on a mismatch.
     """
     s = snapshot(spark, root)
     tables = {t: getattr(s, t) for t in SNAPSHOT_TABLES}
     typed, quarantined = typed_snapshot(tables)
-    write_tables(out, {**typed, "quarantine": quarantined})
+    save_changes(spark, "snapshot_ingest", out, typed, {"quarantine": quarantined})
     return typed["requests"]
 
 
 def command_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Distinct commands with body_ok; with ``out``, writes one table per family and the quarantine."""
+    """Distinct commands with body_ok; saves one table of typed requests for each family, and the quarantine."""
     s = snapshot(spark, root)
-    if out:
-        write_tables(os.path.join(out, "commands"), cmd.command_families(s.commands))
-        write_tables(out, {"command_quarantine": cmd.command_quarantine(s.commands)})
+    families = {f"{family}_commands": table for family, table in cmd.command_families(s.commands).items()}
+    save_changes(spark, "command_ingest", out, {}, {
+        **families, "command_quarantine": cmd.command_quarantine(s.commands)})
     return cmd.ingest_commands(s.commands)
 
 
 def image_ingest(spark: SparkSession, root: str, out: str | None = None,
                  base_url: str = IMAGE_BASE_URL) -> DataFrame:
-    """Every picture entry of product creation requests, decoded; with ``out``, the stored objects."""
+    """Every picture entry of product creation requests, decoded; saves the images by content hash."""
     s = snapshot(spark, root)
     creates = cmd.distinct_commands(s.commands, ["product.create"]).select("seq", "body")
     decoded = images.decode_entries(images.picture_entries(creates), base_url)
-    write_tables(out, {"images": images.stored_objects(decoded),
-                       "image_rejects": decoded.where(~F.col("ok")).select("seq", "position")})
+    save_changes(spark, "image_ingest", out, {}, {
+        "images": images.stored_objects(decoded), "image_rejects": decoded.where(~F.col("ok")).select("seq", "position")})
     return decoded
 
 

@@ -49,7 +49,6 @@ def order_flow(s, products: DataFrame, notifications: DataFrame, catalog: DataFr
     cmds = distinct_commands(s.commands, [*carts_replay.CART_OPS, "checkout.submit"])
     outcome, new_orders, increments, folded = checkout.submit_orders(s.requests, s.cart, products, cmds, versions)
     # Each phase's results are written once: later phases read them several times.
-    folded = materialize(folded, "checkout-fold")
     outcome, new_orders = materialize(outcome, "checkout-outcome"), materialize(new_orders, "new-orders")
     users = cmds.where(F.col("actor").isNotNull()).select(F.col("actor").alias("userID"))
     final_cart = carts_replay.cart_snapshot(s.cart, carts_replay.final_cart_items(folded), users)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketweave import DEFAULT_AS_OF
 from marketweave.operators import quality, state
-from marketweave.plans.common import snapshot, write_tables
+from marketweave.plans.common import save_changes, snapshot
+from marketweave.session import materialize
 from marketweave.sources.commands import distinct_commands
 
 
@@ -18,15 +19,17 @@ def constraint_report(spark: SparkSession, root: str) -> DataFrame:
 def notifications_mark_read(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     s = snapshot(spark, root)
     updated = state.mark_read(s.notifications, distinct_commands(s.commands, ["notification.read"]))
-    write_tables(out, {"notifications": updated})
-    return updated.select("id", "supplierID", "is_read")
+    result = materialize(updated.select("id", "supplierID", "is_read"), "notifications-mark-read")
+    save_changes(spark, "notifications_mark_read", out, {"notifications": updated})
+    return result
 
 
 def model_job_rescue(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     s = snapshot(spark, root)
     updated = state.rescue_stale_jobs(s.model_jobs, as_of)
-    write_tables(out, {"model_jobs": updated.drop("rescued")})
-    return updated.select("id", "status", "picked_at", "rescued")
+    result = materialize(updated.select("id", "status", "picked_at", "rescued"), "model-job-rescue")
+    save_changes(spark, "model_job_rescue", out, {"model_jobs": updated.drop("rescued")})
+    return result
 
 
 def product_delete(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -34,8 +37,9 @@ def product_delete(spark: SparkSession, root: str, out: str | None = None) -> Da
     deletes = distinct_commands(s.commands, ["product.delete"]).select("seq", "actor", "target")
     summary, products, reviews, favorites, refused = state.delete_products(s.products, s.reviews, s.favorites,
                                                                            deletes)
-    write_tables(out, {"products": products, "reviews": reviews, "favorites": favorites,
-                       "product_delete_refused": refused})
+    summary = materialize(summary, "product-delete")
+    save_changes(spark, "product_delete", out, {"products": products, "reviews": reviews, "favorites": favorites},
+                        {"product_delete_refused": refused})
     return summary
 
 

@@ -92,10 +92,10 @@ def stored_fields(body: Column, field: str) -> list[Column]:
     """The columns kept of a body field; of card numbers and codes only the last four digits and whether they are well-formed."""
     value = body[field]
     if field == "cardNumber":
-        return [F.regexp_extract(value, r"([0-9]{4})\s*$", 1).alias("last_four"),
-                value.rlike(r"^[0-9]{4}( [0-9]{4}){3}$").alias("number_ok")]
+        return [F.regexp_extract(value, r"([0-9]{4})\s*\z", 1).alias("last_four"),
+                value.rlike(r"^[0-9]{4}( [0-9]{4}){3}\z").alias("number_ok")]
     if field == "cvv":
-        return [value.rlike(r"^[0-9]{3}$").alias("cvv_ok")]
+        return [value.rlike(r"^[0-9]{3}\z").alias("cvv_ok")]
     return [value.alias(field)]
 
 

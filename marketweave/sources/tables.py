@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marketweave.sources.schemas import RAW
+from marketweave.sources.table_store import stored_rows
 
 
 class SchemaMismatch(ValueError):
@@ -46,7 +47,7 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     declared = RAW[name]
     if check:
         check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    return stored_rows(spark.read.schema(declared).parquet(path))
 
 
 class Snapshot:

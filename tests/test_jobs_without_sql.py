@@ -117,7 +117,7 @@ def test_snapshot_ingest_writes_typed_tables_and_quarantine(spark, sf):
 def test_request_log_is_written_by_family(spark, sf):
     out = os.path.join(tempfile.mkdtemp(prefix="commands-"), "out")
     found = ingest.command_ingest(spark, sf, out=out)
-    families = [spark.read.parquet(os.path.join(out, "commands", f)) for f in sorted(os.listdir(os.path.join(out, "commands")))]
+    families = [spark.read.parquet(os.path.join(out, f)) for f in sorted(os.listdir(out)) if f.endswith("_commands.parquet")]
     refused = spark.read.parquet(os.path.join(out, "command_quarantine.parquet"))
     assert sum(f.count() for f in families) == found.where("body_ok").count()
     assert refused.count() == found.where("not body_ok").count() > 0
