@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketweave.functions import components
 from marketweave.llm import (
     bpe,
     chat_format,
-    components,
     decontaminate,
     jaccard_join,
     language_id,
