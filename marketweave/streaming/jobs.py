@@ -1,4 +1,4 @@
-"""Streaming jobs over a snapshot folder: incremental KPIs, ratings, carts, alerts and the request log."""
+"""Streaming jobs over a snapshot folder: incremental KPIs, ratings, carts and the request log."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketweave.operators import alerts, carts_replay, orders, reviews
-from marketweave.plans.common import write_tables
+from marketweave.operators import carts_replay, orders, reviews
 from marketweave.session import scratch_path, ship_package, use_utc
 from marketweave.sources import commands as cmd
 from marketweave.sources.schemas import RAW
@@ -79,18 +78,12 @@ def supplier_kpis_stream(spark: SparkSession, root: str, state: str | None = Non
     writer = (table_stream(spark, root, "requests", max_files).writeStream
               .foreachBatch(kpi_batch(spark, state))
               .option("checkpointLocation", os.path.join(state, "_checkpoint")))
-    _run(writer, stop_after)
+    run_batches(writer, stop_after)
     return latest_batch(spark, state, "kpis", KPI_SCHEMA)
 
 
-def _run(writer, stop_after: int | None, every: str | None = None) -> None:
-    """Run until the input is consumed, or stop after ``stop_after`` batches (to test restarts).
-
-    With ``every`` (say "30 seconds") the query keeps polling its source at that
-    interval and runs until stopped; the started query is returned then.
-    """
-    if every is not None:
-        return writer.trigger(processingTime=every).start()
+def run_batches(writer, stop_after: int | None) -> None:
+    """Run until the input is consumed, or stop after ``stop_after`` batches (to test restarts)."""
     if stop_after is None:
         run_to_end(writer.trigger(availableNow=True).start())
         return
@@ -132,7 +125,7 @@ def rating_stream(spark: SparkSession, root: str, state: str | None = None, max_
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", os.path.join(state, "_checkpoint")))
-    _run(writer, stop_after)
+    run_batches(writer, stop_after)
     current = latest_batch(spark, state, "ratings", schema)
     return current.select("productID", reviews.mean_half_up("_sum", "_n").alias("avg_rating"),
                           F.col("review_count").cast("bigint").alias("review_count"))
@@ -180,84 +173,13 @@ def cart_stream(spark: SparkSession, root: str, state: str | None = None, max_fi
 
     writer = (table_stream(spark, root, "commands", max_files).writeStream.foreachBatch(apply)
               .option("checkpointLocation", os.path.join(state, "_checkpoint")))
-    _run(writer, stop_after)
+    run_batches(writer, stop_after)
     streamed = latest_batch(spark, state, "items", CART_ITEMS)
     users = latest_batch(spark, state, "users", CART_USERS)
     untouched = carts_replay.cart_items(snapshot_cart.join(users, "userID", "left_anti"))
     return untouched.unionByName(streamed)
 
 
-# ---------------------------------------------------------------------------
-# Alerts
-
-
-CANDIDATE_LOG = T.StructType([
-    T.StructField("orderID", T.LongType()), T.StructField("position", T.IntegerType()),
-    T.StructField("supplierID", T.StringType()), T.StructField("type", T.StringType()),
-    T.StructField("message", T.StringType()), T.StructField("created_at", T.TimestampType())])
-EMITTED = T.StructType([T.StructField(c, T.StringType()) for c in alerts.KEY]
-                       + [T.StructField("created_at", T.TimestampType())])
-
-
-def alert_stream(spark: SparkSession, root: str, state: str | None = None, max_files: int | None = None,
-                 stop_after: int | None = None, every: str | None = None, lateness: str | None = None,
-                 out: str | None = None) -> DataFrame:
-    """New-order alerts from the order stream under the one-hour suppression rule.
-
-    Each batch logs its candidates; for every (supplier, type, message) touched
-    by the batch the rule is re-run over that key's logged candidates and sent
-    history, so late orders take their place in time. The emitted set of the
-    touched keys replaces the previous one. With ``lateness`` (say "31 days"), only
-    keys with an order later than that are decided from their whole log again.
-    When the input is consumed, ``out`` gets the notifications with the alerts appended.
-    """
-    use_utc(spark)
-    state = state or scratch_path(spark, "alert-stream")
-    history = read_table(spark, root, "notifications")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(alerts.order_alert_candidates(batch), state, "candidates", batch_id)
-        log = read_batches(spark, state, "candidates", CANDIDATE_LOG)
-        keys = log.where(F.col("batch") == batch_id).select(*alerts.KEY).distinct()
-        prev = latest_batch(spark, state, "emitted", EMITTED, before=batch_id)
-        mine = log.drop("batch").join(keys, alerts.KEY, "left_semi")
-        horizon = None
-        if lateness is not None:
-            # Decisions before the horizon of the earlier batches are final.
-            horizon = (log.where(F.col("batch") < batch_id)
-                       .agg(F.max("created_at") - F.expr(f"INTERVAL {lateness}")).first()[0])
-        if horizon is None:
-            emitted = alerts.throttle_alerts(mine, history)
-        else:
-            late = (log.where((F.col("batch") == batch_id) & (F.col("created_at") < F.lit(horizon)))
-                    .select(*alerts.KEY).distinct())
-            anew = alerts.throttle_alerts(mine.join(late, alerts.KEY, "left_semi"), history)
-            settled = (prev.join(keys, alerts.KEY, "left_semi").join(late, alerts.KEY, "left_anti")
-                       .where(F.col("created_at") < F.lit(horizon)))
-            recent_history = (history.select(*alerts.KEY, "created_at")
-                              .where(F.col("created_at") >= F.lit(horizon) - F.expr("INTERVAL 1 HOUR"))
-                              .unionByName(settled.where(
-                                  F.col("created_at") >= F.lit(horizon) - F.expr("INTERVAL 1 HOUR"))))
-            on_time = mine.join(late, alerts.KEY, "left_anti").where(F.col("created_at") >= F.lit(horizon))
-            emitted = settled.unionByName(alerts.throttle_alerts(on_time, recent_history)).unionByName(anew)
-        write_batch(prev.join(keys, alerts.KEY, "left_anti").unionByName(emitted), state, "emitted", batch_id)
-
-    writer = (table_stream(spark, root, "requests", max_files).writeStream.foreachBatch(apply)
-              .option("checkpointLocation", os.path.join(state, "_checkpoint")))
-    running = _run(writer, stop_after, every)
-    if running is not None:
-        return running
-    emitted = latest_batch(spark, state, "emitted", EMITTED)
-    if out:
-        write_tables(out, {"notifications": alerts_to_notifications(emitted, history)})
-    return emitted
-
-
-def alerts_to_notifications(emitted: DataFrame, notifications: DataFrame) -> DataFrame:
-    """The notifications table with the emitted alerts appended, unread."""
-    return notifications.unionByName(alerts.as_notifications(emitted, notifications, F.col("created_at")))
-
-
 # ---------------------------------------------------------------------------
 # Request log
 
@@ -280,5 +202,5 @@ def command_stream(spark: SparkSession, root: str, state: str | None = None, max
 
     writer = (table_stream(spark, root, "commands", max_files).writeStream.foreachBatch(apply)
               .option("checkpointLocation", os.path.join(state, "_checkpoint")))
-    _run(writer, stop_after)
+    run_batches(writer, stop_after)
     return read_batches(spark, state, "commands", INGESTED).drop("batch")
