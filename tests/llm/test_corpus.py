@@ -167,44 +167,71 @@ def test_chat_turns_read_back(spark):
     assert next(r.formatted for r in formatted.collect() if r.conv_id == 1).count("<|turn|>") == 3
 
 
-def test_repeated_chunks_go_and_the_rest_is_unchanged(docs):
-    marked = line_chunks.mark_repeated_chunks(docs).select("row.doc_id", F.col("row.text").alias("old"), "text", "n_removed").collect()
-    by_id = {r.doc_id: r for r in marked}
-    assert all(r.text == (r.old or "") for r in marked if not r.n_removed)
-    assert by_id[17].n_removed == 0 and by_id[18].n_removed > 5
-    assert by_id[18].text.startswith(passage("new", 6, "\n"))
-    assert len(by_id[18].text) < len(by_id[18].old) / 2
-
-
-def expected_lines(rows):
-    """Each document's lines that stay, by comparing all pairs of successive lines."""
-    seen, out = set(), {}
+def chunks_of(lines):
+    """(first, end) of each chunk, by the rolling hashes that Spark gives; ``lines`` are (hash, rolled with the next)."""
+    rolled = [r for _, r in lines]
+    cuts = [at for at in range(2, len(lines) - 1) if rolled[at - 1] < rolled[at - 2] and rolled[at - 1] < rolled[at]]
+    return list(zip([0, *cuts], [*cuts, len(lines)])) if len(lines) > 1 else []
+
+
+def expected_lines(spark, rows):
+    """Each document's text that stays, by a plain walk over all chunks in order."""
+    solid = {i: [k for k, line in enumerate(t.split("\n")) if WORDS.search(line)] for i, t in rows}
+    pairs = [(i, n, t.split("\n")[k], t.split("\n")[solid[i][n + 1]] if n + 1 < len(solid[i]) else None)
+             for i, t in rows for n, k in enumerate(solid[i])]
+    hashed = {}
+    rolled = F.xxhash64(F.xxhash64("a"), F.when(F.col("b").isNotNull(), F.xxhash64("b")))
+    for r in spark.createDataFrame(pairs, "i long, n int, a string, b string").select("i", "n", rolled.alias("r")).orderBy("i", "n").collect():
+        hashed.setdefault(r.i, []).append((None, r.r))
+    seen, out = {}, {}
     for i, text in sorted(rows):
         lines = text.split("\n")
-        solid = [k for k, line in enumerate(lines) if line.strip(" ")]
-        gone = set()
-        for a, b in zip(solid, solid[1:]):
-            if (lines[a], lines[b]) in seen:
-                gone.update(range(a, b + 1))
-            seen.add((lines[a], lines[b]))
-        out[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+        words = [lines[k] for k in solid[i]]
+        chunks, gone = chunks_of(hashed.get(i, [])), set()
+        for n, (a, b) in enumerate(chunks):
+            before = words[chunks[max(n - 2, 0)][0]:a][::-1]
+            after = words[b:chunks[min(n + 2, len(chunks) - 1)][1]]
+            if tuple(words[a:b]) not in seen:
+                seen[tuple(words[a:b])] = before, after
+                continue
+            old = seen[tuple(words[a:b])]
+            alike = [next((k for k, (x, y) in enumerate(zip(own, other)) if x != y), min(len(own), len(other)))
+                     for own, other in zip((before, after), old)]
+            gone.update(range(a - alike[0], b + alike[1]))
+        drop = set()
+        for a in sorted(gone):
+            if a - 1 not in gone:
+                b = next(k for k in range(a, len(words) + 1) if k + 1 not in gone)
+                if sum(len(WORDS.findall(w)) for w in words[a:b + 1]) >= line_chunks.SHORTEST:
+                    drop.update(range(solid[i][a], solid[i][b] + 1))
+        out[i] = "\n".join(line for k, line in enumerate(lines) if k not in drop)
     return out
 
 
-def test_all_lines_of_repeated_passages_go(spark):
-    shared = [passage(f"shared{i}", 2 + i % 4) for i in range(40)]
+def test_repeated_passages_go(spark):
+    shared = [passage(f"shared{i}", 8 + i % 4) for i in range(40)]
+    braces = "if (a) {\n  b();\n}\n}\n}"
     rows = [(0, "\n".join(shared))]
-    for i in range(1, 38):
-        rows.append((i, "\n".join([passage(f"before{i}", 9), *shared[i:i + 2 + i % 5], "", passage(f"after{i}", 9)])))
-    rows += [(50, "a\nb\n\nc\na\nb"), (51, "b\n \nc\nd"), (52, "e\ne\ne\ne"), (53, shared[3])]
+    rows += [(i, "\n".join([passage(f"before{i}", 9), *shared[i:i + 12], "", " \r", passage(f"after{i}", 9)])) for i in range(1, 28)]
+    rows += [(50 + i, f"{passage(f'code{i}', 5)}\n{braces}") for i in range(4)]
+    rows += [(60, "\n".join(shared[5:25] + shared[5:25])), (61, "e e\n" * 60), (62, "e e\n" * 60), (63, shared[3]), (64, "")]
     found = line_chunks.mark_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
     kept = {r.doc_id: r.text for r in found.select("row.doc_id", "text").collect()}
-    assert kept == expected_lines(rows)
-    assert all(kept[i] == f"{passage(f'before{i}', 9)}\n\n{passage(f'after{i}', 9)}" for i in range(1, 38))
+    assert kept == expected_lines(spark, rows)
+    assert all(kept[i] == text for i, text in rows if 50 <= i < 60)
+    assert sum(kept[i].startswith(f"{passage(f'before{i}', 9)}\n\n") for i in range(1, 28)) > 20
+
+
+def test_unchanged_texts_and_columns_pass_through(spark, docs):
+    marked = line_chunks.mark_repeated_chunks(docs).select(F.col("row.text").alias("old"), "text", "n_removed").collect()
+    assert all(r.text == (r.old or "") for r in marked if not r.n_removed)
+    named = docs.withColumn("a.b", F.lit(7)).withColumn("_hash", F.lit(8)).withColumn("gone", F.lit(9))
+    fresh = line_chunks.drop_repeated_chunks(named)
+    assert fresh.columns == named.columns and {tuple(r) for r in fresh.select("`a.b`", "_hash", "gone").collect()} == {(7, 8, 9)}
 
 
 def test_exact_copies_leave_no_rest(spark):
-    texts = [passage(f"copied{i}", 4 + 3 * i, "\n") for i in range(12)]
+    texts = [passage(f"copied{i}", 55 + 3 * i, "\n") for i in range(12)]
     docs = spark.createDataFrame([(100 * copy + i, text) for copy in range(3) for i, text in enumerate(texts)], "doc_id long, text string")
     fresh = line_chunks.drop_repeated_chunks(docs)
     assert {r.doc_id: r.text for r in fresh.collect()} == dict(enumerate(texts))
