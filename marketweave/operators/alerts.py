@@ -7,14 +7,12 @@ orders, product ID (and stock) for stock and model alerts.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketweave.functions.ordering import newest_first_rank, spread_row_number
+from marketweave.functions.ordering import carry_value, newest_first_rank, spread_row_number
 from marketweave.operators.orders import order_lines
+from marketweave.session import materialize
 
 NEW_REQUEST, LOW_STOCK, OUT_OF_STOCK, MODEL_READY = "NEW_REQUEST", "LOW_STOCK", "OUT_OF_STOCK", "MODEL_READY"
 KEY = ["supplierID", "type", "message"]
@@ -91,57 +89,69 @@ def as_notifications(alerts: DataFrame, notifications: DataFrame, created_at) ->
 # ---------------------------------------------------------------------------
 # The one-hour suppression rule over a whole history.
 
-THROTTLE_SCHEMA = T.StructType([
-    T.StructField("supplierID", T.StringType()), T.StructField("type", T.StringType()),
-    T.StructField("message", T.StringType()), T.StructField("created_at", T.TimestampType())])
+def _alert_times(events: DataFrame) -> DataFrame:
+    """Distinct times of each key's alerts: key, t in microseconds and the start of its hour."""
+    times = (events.where(F.col("created_at").isNotNull())
+             .select(F.struct(*KEY).alias("key"), F.unix_micros("created_at").alias("t")).distinct())
+    return times.withColumn("hour", _hour(F.col("t")))
 
 
-def _throttle_partition(batches):
-    """Greedy suppression over rows sorted by key, then time (history before candidates).
+def _hour(t: Column) -> Column:
+    return t - F.pmod(t, F.lit(SUPPRESS_MICROS))
 
-    Rows of one key are contiguous, so only the current key and its last sent
-    time are held while the partition streams through; a key with very many
-    candidates never sits in memory as a whole. A candidate is emitted unless an
-    emitted or history event of its key lies in [t - 1 hour, t].
+
+def _with_recent(times: DataFrame, events: DataFrame, out: str, itself: bool) -> DataFrame:
+    """Add ``out``: whether one of ``events`` lies in the hour up to t, t itself counting only if ``itself``.
+
+    Of the same clock hour only the first event matters, of the one before only
+    the last, so each time meets two rows however many events its key has.
     """
-    current, last = None, None
-    for pdf in batches:
-        out_s, out_t, out_m, out_c = [], [], [], []
-        cols = zip(pdf["supplierID"], pdf["type"], pdf["message"], pdf["t"].to_numpy(dtype="int64"),
-                   pdf["forced"].to_numpy(dtype=bool))
-        for sup, typ, msg, t, forced in cols:
-            key = (sup, typ, msg)
-            if key != current:
-                current, last = key, None
-            if forced:
-                last = t
-            elif last is None or t - last > SUPPRESS_MICROS:
-                out_s.append(sup)
-                out_t.append(typ)
-                out_m.append(msg)
-                out_c.append(t)
-                last = t
-        yield pd.DataFrame({"supplierID": out_s, "type": out_t, "message": out_m,
-                            "created_at": pd.to_datetime(np.asarray(out_c, dtype="int64"), unit="us", utc=True)})
+    hours = events.groupBy("key", "hour").agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
+    earlier = hours.select("key", (F.col("hour") + SUPPRESS_MICROS).alias("hour"), F.col("_last").alias("_before"))
+    first = F.col("_first") <= F.col("t") if itself else F.col("_first") < F.col("t")
+    recent = F.coalesce(first, F.lit(False)) | F.coalesce(F.col("_before") >= F.col("t") - SUPPRESS_MICROS, F.lit(False))
+    return (times.join(hours.drop("_last"), ["key", "hour"], "left").join(earlier, ["key", "hour"], "left")
+            .withColumn(out, recent).drop("_first", "_before"))
+
+
+def _with_next(times: DataFrame) -> DataFrame:
+    """Add ``next``: the key's first time more than an hour after t, if it has a candidate in the hour before it."""
+    due = F.col("t") + SUPPRESS_MICROS + 1
+    target = F.struct("t", "follows")
+    asked = times.select("key", "t", "follows", F.struct(due.alias("at"), F.lit(0).alias("tag")).alias("order"),
+                         F.lit(None).cast("struct<t:bigint,follows:boolean>").alias("target"))
+    there = times.select("key", F.lit(None).cast("bigint").alias("t"), "follows",
+                         F.struct(F.col("t").alias("at"), F.lit(1).alias("tag")).alias("order"), target.alias("target"))
+    found = carry_value(asked.unionByName(there), ["key"], "order", "target", _hour(F.col("order.at")), "found",
+                        forward=False)
+    return found.where(F.col("t").isNotNull()).select(
+        "key", "t", F.when(F.col("found.follows"), F.col("found.t")).alias("next"))
 
 
 def throttle_alerts(candidates: DataFrame, notifications: DataFrame) -> DataFrame:
-    """Replay candidates (supplierID, type, message, created_at, orderID, position) through the rule.
-
-    Events are hash-partitioned by key and sorted by (key, time, history first,
-    orderID, position); each partition is then scanned once. History rows of
-    keys that never have a candidate are dropped before the shuffle.
+    """The alerts sent when candidates (supplierID, type, message, created_at) are replayed through the rule.
+
+    Candidates within an hour after an alert in ``notifications`` never go out. Of
+    the rest, one without another in the hour before it always does. From
+    there on each sent alert determines the next: the first candidate more than an
+    hour later. These steps are followed for all keys at once and double in length
+    each round, so a key with very many candidates takes few rounds and is spread
+    over many tasks. Candidates without a time are left out.
     """
-    cand = candidates.select(*KEY, "created_at", "orderID", "position", F.lit(False).alias("forced"))
-    keys = cand.select(*KEY).distinct()
-    hist = (notifications.select(*KEY, "created_at").join(keys, KEY, "left_semi")
-            .select(*KEY, "created_at", F.lit(None).cast("bigint").alias("orderID"),
-                    F.lit(None).cast("int").alias("position"), F.lit(True).alias("forced")))
-    events = cand.unionByName(hist).select(*KEY, F.unix_micros("created_at").alias("t"), "orderID", "position",
-                                           "forced")
-    ordered = (events.repartition(*KEY)
-               .sortWithinPartitions(*KEY, "t", F.col("forced").desc(), "orderID", "position"))
-    return ordered.mapInPandas(_throttle_partition, THROTTLE_SCHEMA)
+    times = _with_recent(_alert_times(candidates), _alert_times(notifications), "sent", itself=True)
+    times = materialize(times.where(~F.col("sent")).drop("sent"), "alert-times")
+    times = materialize(_with_recent(times, times, "follows", itself=False), "alert-times")
+    sent = times.where(~F.col("follows")).select("key", "t")
+    # Keys whose candidates all lie more than an hour apart are done.
+    busy = times.join(times.where("follows").select("key").distinct(), "key", "left_semi")
+    steps = materialize(_with_next(busy).where(F.col("next").isNotNull()), "alert-steps")
+    while not steps.isEmpty():
+        reached = sent.join(steps, ["key", "t"]).select("key", F.col("next").alias("t"))
+        sent = materialize(sent.unionByName(reached), "alerts-sent")
+        onward = steps.select("key", F.col("t").alias("next"), F.col("next").alias("after"))
+        steps = materialize(steps.join(onward, ["key", "next"]).select("key", "t", F.col("after").alias("next")),
+                            "alert-steps")
+    return sent.select("key.*", F.timestamp_micros("t").alias("created_at"))
 
 
 def notification_feed(notifications: DataFrame) -> DataFrame:
