@@ -78,7 +78,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """``docs`` without the documents that hold a benchmark window."""
     found = (find_contamination(docs, benchmark, window).where("n_hit > 0")
              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
     return rows.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_anti").select("row.*")
 
 

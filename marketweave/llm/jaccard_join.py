@@ -11,8 +11,7 @@ remains of it can't reach the overlap needed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketweave.functions.components import connected_components
 from marketweave.llm.groups import by_task, deal_tasks, share_pivots, task_rows
+from marketweave.llm.prefix_tree import PrefixTree
 from marketweave.llm.text import Words, as_bytes, chunks, mix, range_hashes
 from marketweave.session import materialize, ship_package
 
@@ -32,7 +32,7 @@ PERCENT = 80
 FREQUENT_SHARE = 0.0005
 #: Shingles that a task reads at most, but for groups of two documents; bounds its tree.
 TASK_SHINGLES = 4_000_000
-#: Most members of groups that go to every task to fetch their texts; more are joined by a shuffle of the texts.
+#: Most members of tasks that are sent everywhere to fetch their texts; with more, the texts are shuffled.
 HELD_MEMBERS = 500_000
 
 #: Similar sets miss each other with a chance of one in two to this power, as different texts do by equal 64-bit hashes.
@@ -85,107 +85,6 @@ def signature_count(size: int, rare: int, percent: int = PERCENT) -> int:
     return min(surely, math.ceil(SAFE_BITS / -math.log2(differing)) if differing else 1)
 
 
-@dataclass
-class Node:
-    """A branch of the tree: the shingles on the way to it, what follows, and the sizes of the sets in it."""
-
-    label: np.ndarray
-    least: int
-    most: int
-    keys: list[int] = field(default_factory=list)
-    children: dict[int, Node] = field(default_factory=dict)
-
-
-class PrefixTree:
-    """Ordered shingle sets that share their common beginnings."""
-
-    def __init__(self) -> None:
-        self.root = Node(np.zeros(0, np.uint64), 1 << 60, 0)
-
-    def add(self, key: int, shingles: np.ndarray) -> None:
-        node, size = self.root, len(shingles)
-        while True:
-            node.least, node.most = min(node.least, size), max(node.most, size)
-            if not len(shingles):
-                node.keys.append(key)
-                return
-            child = node.children.get(int(shingles[0]))
-            if child is None:
-                node.children[int(shingles[0])] = Node(shingles, size, size, [key])
-                return
-            width = min(len(child.label), len(shingles))
-            differs = np.flatnonzero(child.label[:width] != shingles[:width])
-            same = int(differs[0]) if len(differs) else width
-            if same < len(child.label):
-                upper = Node(child.label[:same], child.least, child.most, [], {int(child.label[same]): child})
-                child.label = child.label[same:]
-                node.children[int(shingles[0])] = child = upper
-            node, shingles = child, shingles[same:]
-
-    def find_similar(self, shingles: np.ndarray, percent: int = PERCENT) -> int | None:
-        """The key of one set that is similar enough, if there is any.
-
-        With m shingles of a stored set missing from ``shingles``, or the other
-        way round, the overlap is at most the set's size less m; a branch is left
-        when no size in it can satisfy the similarity any more.
-        """
-        size = len(shingles)
-        branches = [(self.root, 0, 0)]
-        while branches:
-            node, depth, shared = branches.pop()
-            if len(node.label):
-                at = np.minimum(np.searchsorted(shingles, node.label), size - 1)
-                hits = int(np.count_nonzero(shingles[at] == node.label))
-                depth, shared = depth + len(node.label), shared + hits
-                passed = int(np.searchsorted(shingles, node.label[-1], "right"))
-            else:
-                passed = 0
-            need = 100 + percent
-            if need * (node.most - depth + shared) < percent * (size + node.most) or \
-                    need * (size - passed + shared) < percent * (size + node.least):
-                continue
-            if node.keys and need * shared >= percent * (size + depth):
-                return node.keys[0]
-            branches.extend((child, depth, shared) for child in node.children.values())
-        return None
-
-
-class Linker:
-    """Links the sets of one task, leaving out comparisons within what is connected already."""
-
-    def __init__(self, percent: int) -> None:
-        self.percent = percent
-        self.trees: list[PrefixTree] = []
-        self.parent: list[int] = []
-
-    def _root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return i
-
-    def add(self, key: int, shingles: np.ndarray) -> list[int]:
-        """Add a set; returns one similar earlier set for each component that it is linked with."""
-        found: list[int] = []
-        own = None
-        for i, tree in enumerate(self.trees):
-            if own is not None and self._root(i) == self._root(own):
-                continue
-            other = tree.find_similar(shingles, self.percent)
-            if other is None:
-                continue
-            found.append(other)
-            if own is None:
-                own = i
-            else:
-                self.parent[self._root(i)] = self._root(own)
-        if own is None:
-            own = len(self.trees)
-            self.trees.append(PrefixTree())
-            self.parent.append(own)
-        self.trees[own].add(key, shingles)
-        return found
-
-
 def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> np.ndarray:
     """Shingles in about ``share`` of the documents or more, in ascending order.
 
@@ -250,69 +149,59 @@ def _measured(docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
             .mapInArrow(run, "id long, text_hash long, key long, n_shingles long, first array<long>, n_signatures int"))
 
 
-def may_be_similar(x: np.ndarray, x_size: int, y: np.ndarray, y_size: int, percent: int = PERCENT) -> bool:
-    """Whether two sets can be similar, from the leading bits of their first shingles in the global order.
+def _by_tree(dealt: DataFrame, percent: int, columns: list[str], kept: int, read: Callable, found: Callable, schema: str) -> DataFrame:
+    """``found`` for each task of ``dealt``, from the task's prefix tree and its rows.
 
-    Below the smaller of the last shingles given, both sets are known in full;
-    similar sets differ in few enough shingles that this part can't exceed.
+    ``read`` gives a row's ordered shingles and the size of its whole set; of the row
+    itself the first ``kept`` columns, key first, go on to ``found``. A task holds one tree at a time, whose size ``deal_tasks`` bounds.
     """
-    last = min(x[-1], y[-1])
-    x, y = x[:np.searchsorted(x, last)], y[:np.searchsorted(y, last)]
-    if not len(x) or not len(y):
-        shared = 0
-    else:
-        shared = np.count_nonzero(x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y)
-    return (100 + percent) * (len(x) + len(y) - 2 * shared) <= (100 - percent) * (x_size + y_size)
-
+    names = [field.split(" ")[0] for field in schema.split(", ")]
 
-def _promising(members: DataFrame, percent: int) -> DataFrame:
-    """The members (key, pivot, size) that may be similar to another member of one of their tasks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, int, int]] = []
-        before = None
-        open_sets: list[tuple[int, int, np.ndarray]] = []
-        matched: list[tuple[int, int, np.ndarray]] = []
-        for new_task, (pivot, key, size, first) in task_rows(batches, ["pivot", "key", "n_shingles", "first"]):
+        def results() -> list[tuple]:
+            return found(PrefixTree([s for s, _ in sets], [n for _, n in sets], percent), rows) if len(sets) > 1 else []
+
+        out, rows, sets = [], [], []
+        for new_task, row in task_rows(batches, columns):
             if new_task:
-                open_sets, matched = [], []
-                if len(found) > 50_000:
-                    yield pa.RecordBatch.from_pydict(dict(zip(("key", "pivot", "size"), map(pa.array, zip(*found)))))
-                    found.clear()
-            elif key == before:
+                out += results()
+                rows, sets = [], []
+                if len(out) > 50_000:
+                    yield pa.RecordBatch.from_pydict({name: pa.array(column, pa.int64()) for name, column in zip(names, zip(*out))})
+                    out = []
+            elif row[0] == rows[-1][0]:
                 continue
-            before = key
-            one = (key, size, np.array(first, np.int32).view(np.uint32))
-            near = [other for other in open_sets if may_be_similar(one[2], size, other[2], other[1], percent)]
-            if near or any(may_be_similar(one[2], size, other[2], other[1], percent) for other in reversed(matched)):
-                matched += [*near, one]
-                found += [(other[0], pivot, other[1]) for other in (*near, one)]
-                open_sets = [other for other in open_sets if not any(other is n for n in near)]
-            else:
-                open_sets.append(one)
-            open_sets = [other for other in open_sets if 100 * other[1] >= percent * size]
-        keys, pivots, sizes = zip(*found) if found else ((), (), ())
-        yield pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.int64()), "pivot": pa.array(pivots, pa.int64()), "size": pa.array(sizes, pa.int64())})
-
-    return by_task(members, "n_shingles", "key").mapInArrow(run, "key long, pivot long, size long").distinct()
-
-
-def _links(texts: DataFrame, frequent, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between the sets of each task that connect all that are similar."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, int]] = []
-        linker = Linker(percent)
-        for new_task, (key, text) in task_rows(batches, ["key", "text"]):
-            if new_task:
-                linker = Linker(percent)
-                if len(found) > 50_000:
-                    yield pa.RecordBatch.from_pydict(dict(zip("ab", map(pa.array, zip(*found)))))
-                    found.clear()
-            shingles = ordered(shingle_sets([(text or "").encode()], size)[0], frequent.value)
-            found.extend((key, other) for other in linker.add(key, shingles))
-        a, b = zip(*found) if found else ((), ())
-        yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            sets.append(read(row))
+            rows.append(row[:kept])
+        out += results()
+        columns_out = zip(*out) if out else [()] * len(names)
+        yield pa.RecordBatch.from_pydict({name: pa.array(column, pa.int64()) for name, column in zip(names, columns_out)})
 
-    return by_task(texts, "size", "key").mapInArrow(run, "a long, b long")
+    return by_task(dealt, "key").mapInArrow(run, schema)
+
+
+def _promising(members: DataFrame, percent: int) -> DataFrame:
+    """The members (key, pivot, size) that may be similar to another member of one of their tasks."""
+    def first_shingles(row: tuple) -> tuple[np.ndarray, int]:
+        return np.array(row[3], np.int32).view(np.uint32), row[2]
+
+    def similar(tree: PrefixTree, rows: list[tuple]) -> list[tuple]:
+        return [rows[i] for i in tree.similar().tolist()]
+
+    return _by_tree(members, percent, ["key", "pivot", "n_shingles", "first"], 3, first_shingles, similar,
+                    "key long, pivot long, size long").distinct()
+
+
+def _links(texts: DataFrame, frequent, size: int, percent: int, every: bool) -> DataFrame:
+    """Links (a, b) between similar sets: ``every`` one, or as many as connect all that are similar."""
+    def all_shingles(row: tuple) -> tuple[np.ndarray, int]:
+        shingles = ordered(shingle_sets([(row[1] or "").encode()], size)[0], frequent.value)
+        return shingles, len(shingles)
+
+    def linked(tree: PrefixTree, rows: list[tuple]) -> list[tuple]:
+        return [(rows[a][0], rows[b][0]) for a, b in (tree.every_link() if every else tree.links())]
+
+    return _by_tree(texts, percent, ["key", "text"], 1, all_shingles, linked, "a long, b long")
 
 
 def _near_in_size(signed: DataFrame) -> DataFrame:
@@ -321,14 +210,8 @@ def _near_in_size(signed: DataFrame) -> DataFrame:
     return share_pivots(signed.repartition("signature").withColumn("step", steps), "step")
 
 
-def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE, task_shingles: int = TASK_SHINGLES) -> DataFrame:
-    """One row for each row of ``docs``: doc_id, n_shingles and component_id.
-
-    ``component_id`` is the least doc_id that the document is linked with,
-    directly or through others. Documents without words are linked with nothing.
-    Rows without doc_id are neither linked nor given a component. Rows of equal
-    doc_id count as one document if their texts are equal too.
-    """
+def _compared(docs: DataFrame, percent: int, size: int, task_shingles: int, every: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What ``_measured`` gives for ``docs``, the distinct sets with their first document, and the links between sets."""
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
@@ -343,13 +226,23 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
     leading = F.transform("first", lambda x: F.shiftright(x, 32).cast("int"))
     meetings = deal_tasks(met.join(sizes, "key"), task_shingles).drop("size")
     promising = _promising(meetings.join(given.select("key", "n_shingles", leading.alias("first")), "key"), percent)
-    members = materialize(promising.join(sets, "key"), "members")
-    dealt = deal_tasks(members, task_shingles)
-    if members.count() <= HELD_MEMBERS:
+    dealt = materialize(deal_tasks(materialize(promising.join(sets, "key"), "members"), task_shingles), "tasks")
+    if dealt.count() <= HELD_MEMBERS:
         dealt = F.broadcast(dealt)
     texts = (docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
              .join(dealt, (F.col("id") == F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))))
-    links = _links(texts.select("pivot", "task", "key", "size", "text"), frequent, size, percent)
+    return measured, sets, _links(texts.select("pivot", "task", "key", "text"), frequent, size, percent, every)
+
+
+def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE, task_shingles: int = TASK_SHINGLES) -> DataFrame:
+    """One row for each row of ``docs``: doc_id, n_shingles and component_id.
+
+    ``component_id`` is the least doc_id that the document is linked with,
+    directly or through others. Documents without words are linked with nothing.
+    Rows without doc_id are neither linked nor given a component. Rows of equal
+    doc_id count as one document if their texts are equal too.
+    """
+    measured, sets, links = _compared(docs, percent, size, task_shingles, every=False)
     groups = connected_components(links).withColumnRenamed("node", "key")
     labelled = sets.join(groups, "key", "left").select("key", "first_id", F.coalesce("component", "key").alias("component"))
     least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -358,11 +251,24 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE,
         F.col("id").alias("doc_id"), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
 
 
+def similar_pairs(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE, task_shingles: int = TASK_SHINGLES) -> DataFrame:
+    """Every link between different shingle sets, as (doc_id, other_id) with doc_id < other_id.
+
+    Documents with equal sets are represented by the one of least doc_id. Very large
+    groups of near-copies have very many links; ``similar_groups`` does without them.
+    """
+    _, sets, links = _compared(docs, percent, size, task_shingles, every=True)
+    ends = (links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            .join(sets.select(F.col("key").alias("a"), F.col("first_id").alias("x")), "a")
+            .join(sets.select(F.col("key").alias("b"), F.col("first_id").alias("y")), "b"))
+    return ends.select(F.least("x", "y").alias("doc_id"), F.greatest("x", "y").alias("other_id"))
+
+
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with only the document of the least doc_id of each group of similar ones.
 
     Rows without doc_id all stay, and so do rows of equal doc_id.
     """
     others = similar_groups(docs).where("component_id < doc_id").select(F.col("doc_id").alias("other_id")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
     return rows.join(others, F.col("id") == F.col("other_id"), "left_anti").select("row.*")

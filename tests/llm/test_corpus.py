@@ -108,6 +108,18 @@ def test_similar_documents_share_a_group(docs, task_shingles):
     assert sorted(map(tuple, found), key=str) == sorted(expected_groups(rows_of(docs)), key=str)
 
 
+@pytest.mark.parametrize("task_shingles", [50, 4_000_000])
+def test_every_link_between_different_sets(docs, task_shingles):
+    first, sets = {}, {}
+    for i, text in sorted((r for r in rows_of(docs) if r[0] is not None), key=lambda r: r[0]):
+        words = WORDS.findall(lower(text or ""))
+        shingles = frozenset(tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))) if words else None
+        if shingles and shingles not in first:
+            first[shingles], sets[i] = i, shingles
+    want = {(a, b) for a, b in combinations(sorted(sets), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert want and sorted(map(tuple, jaccard_join.similar_pairs(docs, task_shingles=task_shingles).collect())) == sorted(want)
+
+
 def test_one_document_of_a_group_stays(docs):
     kept = {r.doc_id for r in jaccard_join.keep_one_of_each_group(docs).collect()}
     assert kept == {i for i, _, group in expected_groups(rows_of(docs)) if i == group}
@@ -208,7 +220,7 @@ def expected_lines(spark, rows):
     return out
 
 
-def test_repeated_passages_go(spark):
+def test_repeated_line_passages_go(spark):
     shared = [passage(f"shared{i}", 8 + i % 4) for i in range(40)]
     braces = "if (a) {\n  b();\n}\n}\n}"
     rows = [(0, "\n".join(shared))]
