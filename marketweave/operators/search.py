@@ -3,25 +3,24 @@
 Matching each search against each product would be a cross product of two
 growing tables. Instead:
 
-* free-text tokens are matched through an n-gram index of product texts: a
-  token's rarest grams pick candidate products, and only candidates are checked
-  with the exact LIKE predicate; searches are reduced to distinct token sets;
-* facet filters join a per-(category, style, price) histogram of products, and
-  price bounds are answered from cumulative counts, so no product row meets a
-  search row.
+* searches are reduced to distinct sets of filters, which a bitmap index of the
+  catalog answers (``search_index``): match counts, result pages and whether a
+  given product was found all come from the same bitmaps;
+* counts by facets alone join a per-(category, style, price) histogram of products,
+  and price bounds are answered from cumulative counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.json_text import parse_object
-from marketweave.functions.ordering import carry_value, spread_row_number, spread_running_sum
-from marketweave.functions.text import MATERIAL_WORDS, like_escape, material_pattern, mentions, seat_pattern
+from marketweave.functions.ordering import carry_value, spread_running_sum
+from marketweave.functions.text import MATERIAL_WORDS, material_pattern, mentions, seat_pattern
 from marketweave.operators.catalog import images_column
-
-GRAM = 3
+from marketweave.operators.search_index import FILTERS, has_bit, match_filters, number_catalog, page_rows, words
+from marketweave.session import materialize
 
 
 def search_bodies(searches: DataFrame) -> DataFrame:
@@ -30,86 +29,37 @@ def search_bodies(searches: DataFrame) -> DataFrame:
     return searches.select("seq", b.alias("b"))
 
 
-def _tokens(q: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(F.coalesce(q, F.lit(""))), r"\s+"), lambda t: t != ""))
-
+def _token_filters(q: Column) -> Column:
+    """One filter per word of a search text; a word of '_' alone asks for a text of that length."""
+    def to_filter(t):
+        literal = F.regexp_replace(t, "[%_]", "") != ""
+        blanks = F.length(F.regexp_replace(t, "%", ""))
+        return F.struct(
+            F.when(~literal, F.lit("length")).when(t.rlike("[%_]"), F.lit("like")).otherwise(F.lit("word")).alias("kind"),
+            F.when(literal, t).otherwise(F.concat(blanks.cast("string"), F.lit(f":{2 ** 31}"))).alias("value"))
 
-def _grams(text: Column, n: int) -> Column:
-    """Distinct character n-grams of a text (empty when shorter than n)."""
-    return F.when(F.length(text) >= n, F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, n)))
-    ).otherwise(F.array().cast("array<string>"))
+    return F.transform(words(q), to_filter)
 
 
-def _product_grams(products: DataFrame) -> DataFrame:
-    """(productID, gram) for 1-, 2- and 3-grams of the lower-cased name and description."""
-    texts = products.select("productID", F.lower(F.coalesce("name", F.lit(""))).alias("n"),
-                            F.lower(F.coalesce("description", F.lit(""))).alias("d"))
-    grams = F.array_distinct(F.flatten(F.array(*[_grams(F.col(c), k) for c in ("n", "d") for k in (1, 2, GRAM)])))
-    return texts.select("productID", F.explode(F.filter(grams, lambda g: F.length(g) > 0)).alias("gram"))
+def _filter_sets(bodies: DataFrame, filters: Column) -> DataFrame:
+    """``bodies`` with ``filters``, sorted and never empty, and ``set_id``, equal for equal filters."""
+    found = F.array_sort(F.array_distinct(filters))
+    every = F.array(F.struct(F.lit("all").alias("kind"), F.lit("").alias("value")))
+    with_filters = bodies.withColumn("filters", F.when(F.size(found) > 0, found).otherwise(every).cast(FILTERS))
+    return with_filters.withColumn("set_id", F.sha2(F.to_json("filters"), 256))
 
 
-def token_products(tokens: DataFrame, products: DataFrame, probes: int = 2) -> DataFrame:
-    """(token, productID) for every product whose name or description contains the token.
-
-    Literal pieces of a token (split at '%' and '_') give its grams: all 3-grams
-    of pieces of length >= 3, else the longest piece itself. The ``probes``
-    rarest grams select candidates, which are then checked exactly. Tokens made
-    of wildcards only carry no gram; they are handled by ``wildcard_tokens``.
-    """
-    index = _product_grams(products)
-    df = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    pieces = F.filter(F.split(F.col("token"), "[%_]"), lambda p: p != "")
-    longest = F.aggregate(pieces, F.lit(""), lambda acc, p: F.when(F.length(p) > F.length(acc), p).otherwise(acc))
-    grams = F.when(F.length(longest) >= GRAM,
-                   F.array_distinct(F.flatten(F.transform(pieces, lambda p: _grams(p, GRAM))))
-                   ).otherwise(F.array(longest))
-    tg = (tokens.where(F.length(longest) > 0).select("token", F.explode(grams).alias("gram"))
-          .where(F.length("gram") > 0).distinct())
-    rarest = (tg.join(df, "gram").withColumn("r", F.row_number().over(
-        Window.partitionBy("token").orderBy("df", "gram"))).where(F.col("r") <= probes))
-    n_probes = rarest.groupBy("token").agg(F.count(F.lit(1)).alias("k"))
-    cand = (rarest.select("token", "gram").join(index, "gram").groupBy("token", "productID")
-            .agg(F.count(F.lit(1)).alias("hits")).join(n_probes, "token").where(F.col("hits") == F.col("k"))
-            .select("token", "productID"))
-    texts = products.select("productID", F.lower(F.coalesce("name", F.lit(""))).alias("n"),
-                            F.lower(F.coalesce("description", F.lit(""))).alias("d"))
-    pattern = F.concat(F.lit("%"), like_escape(F.col("token")), F.lit("%"))
-    return (cand.join(texts, "productID").withColumn("pat", pattern)
-            .where(F.expr("n LIKE pat OR d LIKE pat"))
-            .select("token", "productID"))
-
-
-def _min_length(token: Column) -> Column:
-    """For a wildcard-only token: the text length it needs (its number of '_')."""
-    return F.length(F.regexp_replace(token, "%", ""))
+def _text_length() -> Column:
+    return F.greatest(*[F.length(F.lower(F.coalesce(c, F.lit("")))) for c in ("name", "description")]).cast("bigint")
 
 
 def search_token_matches(searches: DataFrame, products: DataFrame) -> DataFrame:
     """Per search seq: products matching all its free-text tokens."""
-    bodies = search_bodies(searches).select("seq", _tokens(F.col("b")["q"]).alias("tokens"))
-    literal = F.filter("tokens", lambda t: F.length(F.regexp_replace(t, "[%_]", "")) > 0)
-    wild_len = F.aggregate(F.filter("tokens", lambda t: F.length(F.regexp_replace(t, "[%_]", "")) == 0),
-                           F.lit(0), lambda acc, t: F.greatest(acc, _min_length(t)))
-    specs = bodies.select("seq", F.array_sort(literal).alias("lit"), wild_len.alias("minlen"))
-    sets = specs.select("lit", "minlen").distinct()
-    lengths = products.select("productID", F.greatest(F.length(F.coalesce("name", F.lit(""))),
-                                                      F.length(F.coalesce("description", F.lit("")))).alias("len"))
-    # Sets with literal tokens: count products hit by every token and long enough.
-    with_lit = sets.where(F.size("lit") > 0)
-    set_tokens = with_lit.select("lit", "minlen", F.explode("lit").alias("token"))
-    hits = token_products(set_tokens.select("token").distinct(), products)
-    lit_counts = (set_tokens.join(hits, "token").groupBy("lit", "minlen", "productID")
-                  .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == F.size("lit"))
-                  .join(lengths, "productID").where(F.col("len") >= F.col("minlen"))
-                  .groupBy("lit", "minlen").agg(F.count(F.lit(1)).alias("matches")))
-    # Sets without literal tokens: products long enough, from a length histogram.
-    hist = lengths.groupBy("len").agg(F.count(F.lit(1)).alias("n"))
-    no_lit = sets.where(F.size("lit") == 0)
-    wild_counts = (no_lit.join(hist, hist["len"] >= no_lit["minlen"]).groupBy("lit", "minlen")
-                   .agg(F.sum("n").alias("matches")))
-    counts = lit_counts.unionByName(wild_counts)
-    return (specs.join(counts, ["lit", "minlen"], "left")
+    asked = materialize(_filter_sets(search_bodies(searches), _token_filters(F.col("b")["q"])).drop("b"), "searches")
+    catalog = number_catalog(products.select("productID", "name", "description", "created_at"))
+    matches = match_filters(asked.select("set_id", "filters").distinct(), catalog, {}, {"length": _text_length()})
+    counts = matches.groupBy("set_id").agg(F.sum(F.bitmap_count("bits")).alias("matches"))
+    return (asked.join(counts, "set_id", "left")
             .select("seq", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches")))
 
 
@@ -180,208 +130,120 @@ def _range_counts(shape: DataFrame, base: DataFrame, keys: list[str]) -> DataFra
     return joined.select("cat", "sty", "lo", "hi", F.greatest(upper - lower, F.lit(0)).alias("matches"))
 
 
-def product_material_classes(products: DataFrame) -> DataFrame:
-    tags = F.array_compact(F.array(*[F.when(mentions(material_pattern(m), "name", "description"), F.lit(m))
+def _materials() -> Column:
+    return F.array_compact(F.array(*[F.when(mentions(material_pattern(m), "name", "description"), F.lit(m))
                                      for m in MATERIAL_WORDS]))
-    return products.select("productID", F.explode(tags).alias("material"))
-
 
-def product_seat_counts(products: DataFrame, any_count: bool = False) -> DataFrame:
-    """(productID, seats) for every seat count stated in the name or description.
 
-    Counts 1 to 9 by default; ``any_count`` also tags larger counts ('12-seater'),
-    which the seat filter of search uses.
-    """
+def _seats(any_count: bool) -> Column:
+    """Seat counts stated in the name or description, as text."""
     pattern = seat_pattern(any_count=any_count)
-    found = F.array_distinct(F.concat(
+    return F.array_distinct(F.concat(
         *[F.coalesce(F.regexp_extract_all(F.col(c), F.lit(pattern), 1), F.array().cast("array<string>"))
           for c in ("name", "description")]))
-    return products.select("productID", F.explode(F.transform(found, lambda x: x.try_cast("int"))).alias("seats"))
 
 
-# ---------------------------------------------------------------------------
-# Result pages
+def product_material_classes(products: DataFrame) -> DataFrame:
+    return products.select("productID", F.explode(_materials()).alias("material"))
 
-PAGE_DEFAULT, PAGE_MAX = 20, 100
 
+def product_seat_counts(products: DataFrame) -> DataFrame:
+    """(productID, seats) for every seat count from 1 to 9 stated in the name or description."""
+    return products.select("productID", F.explode(F.transform(_seats(False), lambda x: x.try_cast("int"))).alias("seats"))
 
-def page_specs(searches: DataFrame) -> DataFrame:
-    """Per search seq: its filters, page size (1 to 100, default 20) and offset (>= 0, default 0)."""
-    bodies = search_bodies(searches)
-    b = F.col("b")
-    tokens = _tokens(b["q"])
-    literal = F.array_sort(F.filter(tokens, lambda t: F.length(F.regexp_replace(t, "[%_]", "")) > 0))
-    wild = F.aggregate(F.filter(tokens, lambda t: F.length(F.regexp_replace(t, "[%_]", "")) == 0),
-                       F.lit(0), lambda acc, t: F.greatest(acc, _min_length(t)))
-    material = F.lower(F.trim(b["material"]))
-    seats = F.trim(b["seats"]).try_cast("int")
-    limit = F.trim(b["limit"]).try_cast("int")
-    offset = F.trim(b["offset"]).try_cast("int")
-    hi = F.coalesce(_numeric(b["price_max"]), _numeric(b["max_price"]))
-    return bodies.select(
-        "seq", literal.alias("lit"), wild.alias("minlen"), F.lower(b["category"]).alias("cat"),
-        F.lower(b["style"]).alias("sty"), _numeric(b["min_price"]).alias("lo"), hi.alias("hi"),
-        F.when(material.isin(*MATERIAL_WORDS), material).alias("material"),
-        F.when(seats > 0, seats).alias("seats"),
-        F.when(limit.isNull(), F.lit(PAGE_DEFAULT)).otherwise(F.least(F.greatest(limit, F.lit(1)), F.lit(PAGE_MAX)))
-        .alias("limit"),
-        F.greatest(F.coalesce(offset, F.lit(0)), F.lit(0)).alias("offset"))
-
-
-SPEC_COLS = ["lit", "minlen", "cat", "sty", "lo", "hi", "material", "seats"]
 
+# ---------------------------------------------------------------------------
+# Whole searches: result pages and what customers did next
 
-def _spec_id():
-    return F.sha2(F.to_json(F.struct(*SPEC_COLS)), 256)
+PAGE_DEFAULT, PAGE_MAX = 20, 100
+# Prices are whole cents of decimal(10,2), moved up so that none is below 0.
+CENTS_ABOVE = 10 ** 10
 
 
-def _price_positions(products: DataFrame) -> DataFrame:
-    """Products numbered 0.. by (price, productID), sliced by price so no task numbers them all."""
-    p = products.select("productID", F.col("price").cast("decimal(38,10)").alias("price"), "created_at")
-    numbered = spread_row_number(p, [], [F.col("price"), F.col("productID")], F.floor(F.col("price")),
-                                 descending=False, out="_pos1")
-    return numbered.withColumn("pos", (F.col("_pos1") - 1).cast("long")).drop("_pos1")
+def _price_filter(lo: Column, hi: Column) -> Column:
+    def cents(bound, rounded):
+        inside = F.greatest(F.least(bound, F.lit(10 ** 8)), F.lit(-(10 ** 8))).cast("decimal(20,10)")
+        return F.when(bound.isNotNull(), rounded(inside * 100).cast("bigint") + CENTS_ABOVE)
 
+    start = F.coalesce(cents(lo, F.ceil), F.lit(0))
+    end = F.coalesce(cents(hi, F.floor) + 1, F.lit(2 * CENTS_ABOVE))
+    return F.when(lo.isNotNull() | hi.isNotNull(), F.concat_ws(":", start.cast("string"), end.cast("string")))
 
-def _tree(positions: DataFrame, k: int, levels: int) -> DataFrame:
-    """For every node of a segment tree over price positions: the node's k newest products.
 
-    Each product is copied to its ancestor at every level and one ranked window
-    keeps k rows per node; Spark applies the limit before the shuffle as well.
-    """
-    newest = [F.col("created_at").desc(), F.col("productID").asc()]
-    up = positions.select("productID", "created_at", "pos",
-                          F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level"))
-    up = up.withColumn("node", F.expr("shiftright(pos, level)"))
-    ranked = up.withColumn("_r", F.row_number().over(Window.partitionBy("level", "node").orderBy(*newest)))
-    return ranked.where(F.col("_r") <= k).drop("_r")
-
-
-def _cover(a: Column, b: Column, levels: int) -> Column:
-    """The segment-tree nodes (level, node) that exactly cover positions a..b-1 (half open)."""
-    node_t = "array<struct<level:int,node:bigint>>"
-    start = F.struct(a.cast("long").alias("l"), b.cast("long").alias("r"), F.array().cast(node_t).alias("n"))
-
-    def step(acc, level):
-        l, r, n = acc["l"], acc["r"], acc["n"]
-        live = l < r
-        take_left = live & (l % 2 == 1)
-        n = F.when(take_left, F.array_append(n, F.struct(level.alias("level"), l.alias("node")))).otherwise(n)
-        l = F.when(take_left, l + 1).otherwise(l)
-        take_right = live & (r % 2 == 1)
-        n = F.when(take_right, F.array_append(n, F.struct(level.alias("level"), (r - 1).alias("node")))).otherwise(n)
-        r = F.when(take_right, r - 1).otherwise(r)
-        return F.struct(F.shiftright(l, 1).alias("l"), F.shiftright(r, 1).alias("r"), n.alias("n"))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(levels)), start, step, lambda acc: acc["n"])
-
-
-def _filtered(cands: DataFrame, specs: DataFrame, products: DataFrame, materials: DataFrame,
-              seats: DataFrame) -> DataFrame:
-    """Candidate (spec, product) rows that pass every filter of their spec."""
-    attrs = products.select("productID", F.lower("category").alias("p_cat"), F.lower("style").alias("p_sty"),
-                            F.col("price").cast("decimal(38,10)").alias("p_price"), "created_at")
-    ok = ((F.col("cat").isNull() | (F.col("p_cat") == F.col("cat")))
-          & (F.col("sty").isNull() | (F.col("p_sty") == F.col("sty")))
-          & (F.col("lo").isNull() | (F.col("p_price") >= F.col("lo")))
-          & (F.col("hi").isNull() | (F.col("p_price") <= F.col("hi"))))
-    j = cands.join(specs, "spec_id").join(attrs, "productID").where(ok)
-    j = (j.join(materials.withColumn("_has_material", F.lit(True)), ["productID", "material"], "left")
-         .join(seats.withColumn("_has_seats", F.lit(True)), ["productID", "seats"], "left"))
-    return j.where((F.col("material").isNull() | F.col("_has_material").isNotNull())
-                   & (F.col("seats").isNull() | F.col("_has_seats").isNotNull()))
-
-
-def _price_range_pages(browse: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(top rows, totals) of filter sets that hold at most a price range over long-enough products."""
-    newest = [F.col("created_at").desc(), F.col("productID").asc()]
-    tops, totals = None, None
-    lengths = F.greatest(F.length(F.coalesce("name", F.lit(""))), F.length(F.coalesce("description", F.lit(""))))
-    for (minlen,) in browse.select("minlen").distinct().collect():
-        specs = browse.where(F.col("minlen") == minlen)
-        pool = products.where(lengths >= minlen)
-        positions = _price_positions(pool)
-        n = pool.count()
-        levels = max(1, int(n).bit_length())
-        k_max = specs.agg(F.max("k")).first()[0] or 1
-        cum = positions.groupBy("price").agg((F.max("pos") + 1).cast("bigint").alias("cum"))
-        lo = _cum_at(specs.where(F.col("lo").isNotNull()).select("lo").distinct(), cum, [], "lo", True, "a")
-        hi = _cum_at(specs.where(F.col("hi").isNotNull()).select("hi").distinct(), cum, [], "hi", False, "b")
-        ranges = (specs.join(lo, "lo", "left").join(hi, "hi", "left").select(
-            "spec_id", "k", F.when(F.col("lo").isNull(), F.lit(0)).otherwise(F.col("a")).alias("a"),
-            F.when(F.col("hi").isNull(), F.lit(n)).otherwise(F.col("b")).alias("b")))
-        tree = _tree(positions, k_max, levels)
-        covered = ranges.select("spec_id", "k", F.explode(_cover(F.col("a"), F.col("b"), levels)).alias("c")) \
-            .select("spec_id", "k", F.col("c.level").alias("level"), F.col("c.node").alias("node"))
-        rows = covered.join(tree, ["level", "node"])
-        top = (rows.withColumn("rank", F.row_number().over(Window.partitionBy("spec_id").orderBy(*newest)))
-               .where(F.col("rank") <= F.col("k")).select("spec_id", "productID", "rank"))
-        total = ranges.select("spec_id", F.greatest(F.col("b") - F.col("a"), F.lit(0)).alias("total"))
-        tops = top if tops is None else tops.unionByName(top)
-        totals = total if totals is None else totals.unionByName(total)
-    return tops, totals
+def search_requests(searches: DataFrame) -> DataFrame:
+    """Per search: its other columns, its filters, page size (1 to 100, default 20) and offset (>= 0, default 0)."""
+    bodies = searches.withColumn("b", F.coalesce(parse_object("body"), F.create_map().cast("map<string,string>")))
+    b = F.col("b")
+    material = F.lower(F.trim(b["material"]))
+    seats = F.trim(b["seats"]).try_cast("int")
+    facets = {
+        "category": F.lower(b["category"]), "style": F.lower(b["style"]),
+        "price": _price_filter(_numeric(b["min_price"]), F.coalesce(_numeric(b["price_max"]), _numeric(b["max_price"]))),
+        "material": F.when(material.isin(*MATERIAL_WORDS), material),
+        "seats": F.when(seats > 0, seats.cast("string")),
+    }
+    chosen = F.filter(F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in facets.items()]),
+                      lambda f: f["value"].isNotNull())
+    limit = F.coalesce(F.trim(b["limit"]).try_cast("int"), F.lit(PAGE_DEFAULT))
+    offset = F.coalesce(F.trim(b["offset"]).try_cast("int"), F.lit(0))
+    paged = bodies.withColumns({"limit": F.least(F.greatest(limit, F.lit(1)), F.lit(PAGE_MAX)),
+                                "offset": F.greatest(offset, F.lit(0))})
+    return _filter_sets(paged, F.concat(_token_filters(b["q"]), chosen))
+
+
+def _search_matches(asked: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Bitmaps of the products that pass all filters, per filter set and block; saved, as they are read repeatedly."""
+    attributes = {"category": F.array_compact(F.array(F.lower("category"))),
+                  "style": F.array_compact(F.array(F.lower("style"))),
+                  "material": _materials(), "seats": _seats(True)}
+    ranges = {"length": _text_length(), "price": (F.col("price") * 100).cast("bigint") + CENTS_ABOVE}
+    sets = asked.select("set_id", "filters").distinct()
+    return materialize(match_filters(sets, catalog, attributes, ranges), "matches")
 
 
 def search_page(searches: DataFrame, products: DataFrame) -> DataFrame:
-    """For every logged search: total matches, the page of products (newest first) and next_offset.
-
-    Searches are reduced to distinct filter sets. A filter set with free text,
-    category, style, material or seats draws its candidates from the matching
-    index or tag table and is filtered and ranked from there; the top-k keeps
-    at most k rows per filter set before any shuffle. A filter set with at most
-    a price range is answered from a segment tree over products ordered by price,
-    whose nodes hold their newest products, so it meets O(log n) small lists
-    instead of the whole catalog.
-    """
-    specs_by_seq = page_specs(searches).withColumn("spec_id", _spec_id()).cache()
-    specs = specs_by_seq.groupBy("spec_id", *SPEC_COLS).agg(
-        F.max(F.col("offset") + F.col("limit")).alias("k")).cache()
-    materials = product_material_classes(products)
-    seat_tags = product_seat_counts(products, any_count=True)
-    selective = (F.size("lit") > 0) | F.col("cat").isNotNull() | F.col("sty").isNotNull() \
-        | F.col("material").isNotNull() | F.col("seats").isNotNull()
-    # Candidates of selective filter sets, from the first index that applies.
-    tok = specs.where(F.size("lit") > 0).select("spec_id", "lit", F.explode("lit").alias("token"))
-    hits = token_products(tok.select("token").distinct(), products)
-    by_tokens = (tok.join(hits, "token").groupBy("spec_id", "productID").agg(F.count(F.lit(1)).alias("n"))
-                 .join(specs.select("spec_id", F.size("lit").alias("need")), "spec_id")
-                 .where(F.col("n") == F.col("need")).select("spec_id", "productID"))
-    rest = specs.where(F.size("lit") == 0)
-    by_cat = rest.where(F.col("cat").isNotNull()).select("spec_id", "cat").join(
-        products.select("productID", F.lower("category").alias("cat")), "cat").select("spec_id", "productID")
-    rest = rest.where(F.col("cat").isNull())
-    by_sty = rest.where(F.col("sty").isNotNull()).select("spec_id", "sty").join(
-        products.select("productID", F.lower("style").alias("sty")), "sty").select("spec_id", "productID")
-    rest = rest.where(F.col("sty").isNull())
-    by_mat = rest.where(F.col("material").isNotNull()).select("spec_id", "material").join(
-        materials, "material").select("spec_id", "productID")
-    rest = rest.where(F.col("material").isNull())
-    by_seat = rest.where(F.col("seats").isNotNull()).select("spec_id", "seats").join(
-        seat_tags, "seats").select("spec_id", "productID")
-    cands = by_tokens.unionByName(by_cat).unionByName(by_sty).unionByName(by_mat).unionByName(by_seat)
-    passed = _filtered(cands, specs.where(selective), products, materials, seat_tags)
-    lengths = products.select("productID", F.greatest(F.length(F.coalesce("name", F.lit(""))),
-                                                      F.length(F.coalesce("description", F.lit("")))).alias("len"))
-    passed = passed.join(lengths, "productID").where(F.col("len") >= F.col("minlen"))
-    newest = [F.col("created_at").desc(), F.col("productID").asc()]
-    sel_totals = passed.groupBy("spec_id").agg(F.count(F.lit(1)).alias("total"))
-    sel_top = (passed.withColumn("rank", F.row_number().over(Window.partitionBy("spec_id").orderBy(*newest)))
-               .where(F.col("rank") <= F.col("k")).select("spec_id", "productID", "rank"))
-    br_top, br_totals = _price_range_pages(specs.where(~selective), products)
-    if br_top is not None:
-        sel_top, sel_totals = sel_top.unionByName(br_top), sel_totals.unionByName(br_totals)
-    tops, totals = sel_top, sel_totals
-    cards = products.select("productID", "name", "price", "stock", "description",
-                            images_column().alias("images"), "model_status", "glb_url", "obj_url")
-    per_seq = specs_by_seq.select("seq", "spec_id", "offset", "limit")
-    items = (per_seq.join(tops, "spec_id")
-             .where((F.col("rank") > F.col("offset")) & (F.col("rank") <= F.col("offset") + F.col("limit")))
-             .join(cards, "productID")
-             .groupBy("seq").agg(F.array_sort(F.collect_list(F.struct(
-                 (F.col("rank") - F.col("offset")).alias("position"), "productID", "name", "price", "stock",
-                 "description", "images", "model_status", "glb_url", "obj_url"))).alias("items")))
-    out = per_seq.join(totals, "spec_id", "left").join(items, "seq", "left")
-    item_type = items.schema["items"].dataType
-    got = F.coalesce(F.col("items"), F.array().cast(item_type))
+    """For every logged search: total matches, the page of products (newest first) and next_offset."""
+    asked = materialize(search_requests(searches).select("seq", "set_id", "filters", "limit", "offset"), "searches")
+    shown = ["productID", "name", "price", "stock", "description", "images", "model_status", "glb_url", "obj_url"]
+    catalog = number_catalog(products.withColumn("images", images_column()).select(
+        *shown, "category", "style", "created_at"))
+    matches = _search_matches(asked, catalog)
+    totals = matches.groupBy("set_id").agg(F.sum(F.bitmap_count("bits")).alias("total"))
+    page = ["set_id", "offset", "limit"]
+    items = (page_rows(asked.select(*page).distinct(), matches)
+             .join(catalog.select("block", "bit", *shown), ["block", "bit"])
+             .groupBy(*page).agg(F.array_sort(F.collect_list(F.struct(
+                 (F.col("rank") - F.col("offset")).cast("int").alias("position"), *shown))).alias("items")))
+    out = asked.join(totals, "set_id", "left").join(items, page, "left")
+    got = F.coalesce(F.col("items"), F.array().cast(items.schema["items"].dataType))
     return out.select("seq", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
                       (F.col("offset") + F.size(got)).cast("int").alias("next_offset"), got.alias("items"))
+
+
+def search_outcomes(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Per search phrase: its searches, those without a match, its searchers, and searches that led to the cart.
+
+    ``requests`` holds searches and ``cart.add`` requests. A search led to the cart if its customer
+    added one of its matches before searching again. An addition belongs to the customer's latest
+    search; it is looked up in that search's bitmap. Phrases differ neither by case nor by white space.
+    """
+    is_search = F.col("op") == "search"
+    phrase = F.trim(F.regexp_replace(F.lower(F.coalesce(F.col("b")["q"], F.lit(""))), r"\s+", " "))
+    asked = materialize(search_requests(requests.where(is_search)).select(
+        "seq", "actor", phrase.alias("phrase"), "set_id", "filters"), "searches")
+    catalog = number_catalog(products.select(
+        "productID", "name", "description", "price", "category", "style", "created_at"))
+    matches = _search_matches(asked, catalog)
+    acts = requests.where(F.col("actor").isNotNull()).select(
+        "actor", "seq", "op", "target", F.when(is_search, F.col("seq")).alias("searched"))
+    # Slices of the log keep a customer with very many requests out of a single task.
+    latest = carry_value(acts, ["actor"], "seq", "searched", F.floor(F.col("seq") / 65536), "search_seq")
+    added = latest.where((F.col("op") == "cart.add") & F.col("search_seq").isNotNull()).select(
+        F.col("search_seq").alias("seq"), F.col("target").alias("productID")).distinct()
+    led = (added.join(catalog.select("productID", "block", "bit"), "productID")
+           .join(asked.select("seq", "set_id"), "seq").join(matches, ["set_id", "block"])
+           .where(has_bit(F.col("bits"), F.col("bit"))).select("seq").distinct().withColumn("led", F.lit(True)))
+    found = matches.select("set_id").distinct().withColumn("found", F.lit(True))
+    return (asked.join(found, "set_id", "left").join(led, "seq", "left").groupBy("phrase").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_if(F.col("found").isNull()).alias("no_match"),
+        F.count_distinct("actor").alias("searchers"), F.count("led").alias("to_cart")))

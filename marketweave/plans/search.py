@@ -97,3 +97,9 @@ PRODUCT_SEAT_COUNTS_SQL = "\nUNION ALL\n".join(
 def search_page(spark: SparkSession, root: str) -> DataFrame:
     s = snapshot(spark, root)
     return ops.search_page(_searches(s), s.products)
+
+
+def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How often customers searched for each phrase, found nothing, or put a found product into the cart."""
+    s = snapshot(spark, root)
+    return ops.search_outcomes(distinct_commands(s.commands, ["search", "cart.add"]), s.products)

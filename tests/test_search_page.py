@@ -37,42 +37,50 @@ def _java_regex(pattern):
     return re.compile(pattern.replace("(?i)", ""), re.I)
 
 
+def read_rows(root, table):
+    return pq.read_table(os.path.join(root, f"{table}.parquet")).to_pylist()
+
+
+def matching_products(b, products):
+    """The products that pass the filters of a search body, by a look at each."""
+    tokens = {t for t in re.split(r"\s+", (model.as_text(b.get("q")) or "").lower()) if t}
+    cat, sty = model.as_text(b.get("category")), model.as_text(b.get("style"))
+    lo = _num(b.get("min_price"))
+    hi = _num(b.get("price_max"))
+    hi = _num(b.get("max_price")) if hi is None else hi
+    material = (model.as_text(b.get("material")) or "").strip().lower()
+    material = _java_regex(material_pattern(material)) if material in MATERIAL_WORDS else None
+    seats = _int(b.get("seats"))
+    seats = _java_regex(seat_pattern(seats)) if seats and seats > 0 else None
+    hits = []
+    for p in products:
+        texts = [p["name"], p["description"]]
+        low = [(t or "").lower() for t in texts]
+        if not all(_like(low[0], t) or _like(low[1], t) for t in tokens):
+            continue
+        if cat is not None and (p["category"] is None or p["category"].lower() != cat.lower()):
+            continue
+        if sty is not None and (p["style"] is None or p["style"].lower() != sty.lower()):
+            continue
+        if (lo is not None and p["price"] < lo) or (hi is not None and p["price"] > hi):
+            continue
+        if material and not any(material.search(t) for t in texts if t is not None):
+            continue
+        if seats and not any(seats.search(t) for t in texts if t is not None):
+            continue
+        hits.append(p)
+    return hits
+
+
 def brute_force_pages(root):
-    products = pq.read_table(os.path.join(root, "products.parquet")).to_pylist()
-    commands = pq.read_table(os.path.join(root, "commands.parquet")).to_pylist()
-    materials = {m: _java_regex(material_pattern(m)) for m in MATERIAL_WORDS}
+    products = read_rows(root, "products")
     out = {}
-    for c in model.distinct_commands(commands, {"search"}):
+    for c in model.distinct_commands(read_rows(root, "commands"), {"search"}):
         b = model.body(c) or {}
-        tokens = {t for t in re.split(r"\s+", (model.as_text(b.get("q")) or "").lower()) if t}
-        cat, sty = model.as_text(b.get("category")), model.as_text(b.get("style"))
-        lo = _num(b.get("min_price"))
-        hi = _num(b.get("price_max"))
-        hi = _num(b.get("max_price")) if hi is None else hi
-        material = (model.as_text(b.get("material")) or "").strip().lower()
-        material = material if material in MATERIAL_WORDS else None
-        seats = _int(b.get("seats"))
-        seats = seats if seats and seats > 0 else None
         limit = _int(b.get("limit"))
         limit = 20 if limit is None else min(max(limit, 1), 100)
         offset = max(_int(b.get("offset")) or 0, 0)
-        hits = []
-        for p in products:
-            texts = [p["name"], p["description"]]
-            low = [(t or "").lower() for t in texts]
-            if not all(_like(low[0], t) or _like(low[1], t) for t in tokens):
-                continue
-            if cat is not None and (p["category"] is None or p["category"].lower() != cat.lower()):
-                continue
-            if sty is not None and (p["style"] is None or p["style"].lower() != sty.lower()):
-                continue
-            if (lo is not None and p["price"] < lo) or (hi is not None and p["price"] > hi):
-                continue
-            if material and not any(materials[material].search(t) for t in texts if t is not None):
-                continue
-            if seats and not any(_java_regex(seat_pattern(seats)).search(t) for t in texts if t is not None):
-                continue
-            hits.append(p)
+        hits = matching_products(b, products)
         hits.sort(key=lambda p: p["productID"])
         hits.sort(key=lambda p: p["created_at"], reverse=True)
         page = [p["productID"] for p in hits[offset:offset + limit]]
