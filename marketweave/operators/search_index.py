@@ -33,7 +33,8 @@ from marketweave.functions.ordering import spread_row_number
 from marketweave.functions.text import like_escape
 from marketweave.session import materialize
 
-GRAM = 3
+# Products per bitmap, as Spark's bitmap functions have it.
+BLOCK = 32768
 # Characters of a search word by which it finds the catalog's words.
 WORD_KEY = 6
 # Range nodes span 16 ** level numbers; 16 ** 9 is above every price in cents.
@@ -56,40 +57,33 @@ def number_catalog(products: DataFrame) -> DataFrame:
         "block": F.bitmap_bucket_number("pos"), "bit": F.bitmap_bit_position("pos")}), "catalog")
 
 
-def _grams(text: Column, n: int) -> Column:
-    """Distinct character n-grams of a text (empty when shorter than n)."""
-    return F.when(F.length(text) >= n, F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, n)))
-    ).otherwise(F.array().cast("array<string>"))
+@pandas_udf(ArrayType(IntegerType()))
+def _set_bits(bits: pd.Series, skip: pd.Series, end: pd.Series) -> pd.Series:
+    return pd.Series([np.flatnonzero(np.unpackbits(np.frombuffer(b, np.uint8), bitorder="little"))[s:e]
+                      for b, s, e in zip(bits, skip, end)])
 
 
-def _like_matches(tokens: DataFrame, catalog: DataFrame, probes: int = 2) -> DataFrame:
-    """(token, block, bit) of products whose name or description is LIKE a token with wildcards.
+def _like_matches(tokens: DataFrame, word_matches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Bitmaps of the products whose name or description is LIKE a token with wildcards.
 
-    Literal pieces of a token (split at '%' and '_') give its grams: all 3-grams of pieces of
-    length >= 3, else the longest piece itself. The ``probes`` rarest grams select candidates,
-    which are then checked exactly.
+    Each literal piece of a match lies in one of its words, so only products that have all pieces
+    are unpacked and compared. ``word_matches`` has the bitmaps of the pieces.
     """
-    texts = catalog.select("pos", "block", "bit", F.lower(F.coalesce("name", F.lit(""))).alias("n"),
-                           F.lower(F.coalesce("description", F.lit(""))).alias("d"))
-    pieces = F.filter(F.split(F.col("token"), "[%_]"), lambda p: p != "")
-    longest = F.aggregate(pieces, F.lit(""), lambda acc, p: F.when(F.length(p) > F.length(acc), p).otherwise(acc))
-    grams = F.when(F.length(longest) >= GRAM,
-                   F.array_distinct(F.flatten(F.transform(pieces, lambda p: _grams(p, GRAM))))
-                   ).otherwise(F.array(longest))
-    asked = tokens.select("token", F.explode(grams).alias("gram"))
-    found = F.array_distinct(F.flatten(F.array(*[_grams(F.col(c), k) for c in ("n", "d") for k in (1, 2, GRAM)])))
-    index = (texts.select("pos", F.explode(found).alias("gram"))
-             .join(asked.select("gram").distinct(), "gram", "left_semi"))
-    df = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    rarest = (asked.join(df, "gram", "left").withColumn("r", F.row_number().over(
-        Window.partitionBy("token").orderBy(F.coalesce("df", F.lit(0)), "gram"))).where(F.col("r") <= probes))
-    n_probes = rarest.groupBy("token").agg(F.count(F.lit(1)).alias("k"))
-    cand = (rarest.select("token", "gram").join(index, "gram").groupBy("token", "pos")
-            .agg(F.count(F.lit(1)).alias("hits")).join(n_probes, "token").where(F.col("hits") == F.col("k")))
-    pattern = F.concat(F.lit("%"), like_escape(F.col("token")), F.lit("%"))
-    return (cand.join(texts, "pos").withColumn("pat", pattern).where(F.expr("n LIKE pat OR d LIKE pat"))
-            .select("token", "block", "bit"))
+    found = (tokens.select("token", F.size(_pieces("token")).alias("need"), F.explode(_pieces("token")).alias("value"))
+             .join(word_matches, "value").groupBy("token", "need", "block")
+             .agg(F.bitmap_and_agg("bits").alias("bits"), F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") == F.col("need")))
+    candidates = found.select("token", "block", F.explode(_set_bits("bits", F.lit(0), F.lit(BLOCK))).alias("bit"))
+    texts = catalog.select("block", "bit", *[F.lower(c).alias(c) for c in ("name", "description")])
+    return (candidates.join(texts, ["block", "bit"])
+            .withColumn("pattern", F.concat(F.lit("%"), like_escape(F.col("token")), F.lit("%")))
+            .where(F.expr("name LIKE pattern OR description LIKE pattern"))
+            .groupBy(F.lit("like").alias("kind"), F.col("token").alias("value"), "block")
+            .agg(F.bitmap_construct_agg("bit").alias("bits")))
+
+
+def _pieces(token: str) -> Column:
+    return F.array_distinct(F.filter(F.split(token, "[%_]"), lambda p: p != ""))
 
 
 def _node(level: Column, number: Column) -> Column:
@@ -153,7 +147,10 @@ def match_filters(sets: DataFrame, catalog: DataFrame, attributes: Mapping[str,
     token = F.col("value").alias("token")
     bounds = F.split("value", ":")
     # The values whose bitmaps make up each filter.
-    by_word = _words_containing(filters.where(F.col("kind") == "word").select(token), vocabulary).select(
+    like = filters.where(F.col("kind") == "like").select(token)
+    plain = (filters.where(F.col("kind") == "word").select(token)
+             .union(like.select(F.explode(_pieces("token")))).distinct())
+    by_word = _words_containing(plain, vocabulary).select(
         F.lit("word").alias("kind"), F.col("token").alias("value"), F.col("word").alias("part"))
     by_range = filters.where(F.col("kind").isin(*ranges)).select("kind", "value", F.explode(
         _cover(bounds[0].cast("bigint"), bounds[1].cast("bigint"))).alias("part"))
@@ -166,11 +163,10 @@ def match_filters(sets: DataFrame, catalog: DataFrame, attributes: Mapping[str,
     postings = (catalog.select("block", "bit", F.explode(pairs).alias("p")).select("block", "bit", "p.kind", "p.part")
                 .join(parts.select("kind", "part").distinct(), ["kind", "part"], "left_semi")
                 .groupBy("kind", "part", "block").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    like = _like_matches(filters.where(F.col("kind") == "like").select(token), catalog)
     by_filter = (parts.join(postings, ["kind", "part"]).groupBy("kind", "value", "block")
-                 .agg(F.bitmap_or_agg("bits").alias("bits"))
-                 .unionByName(like.groupBy(F.lit("like").alias("kind"), F.col("token").alias("value"), "block")
-                              .agg(F.bitmap_construct_agg("bit").alias("bits"))))
+                 .agg(F.bitmap_or_agg("bits").alias("bits")))
+    word_matches = by_filter.where(F.col("kind") == "word").select("value", "block", "bits")
+    by_filter = by_filter.unionByName(_like_matches(like, word_matches, catalog))
     return (asked.join(by_filter, ["kind", "value"]).groupBy("set_id", "need", "block")
             .agg(F.bitmap_and_agg("bits").alias("bits"), F.count(F.lit(1)).alias("n"))
             .where((F.col("n") == F.col("need")) & (F.bitmap_count("bits") > 0)).select("set_id", "block", "bits"))
@@ -182,12 +178,6 @@ def has_bit(bits: Column, bit: Column) -> Column:
     return F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
 
 
-@pandas_udf(ArrayType(IntegerType()))
-def _set_bits(bits: pd.Series, skip: pd.Series, end: pd.Series) -> pd.Series:
-    return pd.Series([np.flatnonzero(np.unpackbits(np.frombuffer(b, np.uint8), bitorder="little"))[s:e]
-                      for b, s, e in zip(bits, skip, end)])
-
-
 def page_rows(pages: DataFrame, matches: DataFrame) -> DataFrame:
     """(set_id, offset, limit, rank, block, bit) of the matches ranked offset + 1 to offset + limit, newest first.
 
