@@ -92,22 +92,22 @@ def accepted_order_count(users: DataFrame, requests: DataFrame) -> DataFrame:
             .select("userID", F.coalesce("accepted_orders", F.lit(0)).cast("bigint").alias("accepted_orders")))
 
 
-def product_units(requests: DataFrame) -> DataFrame:
-    """Units ordered per upper-cased productID over all orders, any status.
+def product_units(requests: DataFrame, *by: str) -> DataFrame:
+    """Units ordered per upper-cased productID, and per value of ``by``, over all orders, any status.
 
     A zero or missing quantity counts 1. Lines are summed map-side before the
     shuffle, so a best-selling product does not overload one task.
     """
     if "lines" in requests.columns:
-        lines = requests.select(F.explode("lines").alias("l"))
+        lines = requests.select(F.explode("lines").alias("l"), *by)
         q = F.col("l.quantity").cast("bigint")
     else:
         lines = requests.select(F.explode(parse_array("products", "array<struct<productID:string,quantity:string>>"))
-                                .alias("l"))
+                                .alias("l"), *by)
         q = F.trim(F.col("l.quantity")).try_cast("bigint")
     return (lines.select(F.upper(F.col("l.productID")).alias("pid"),
-                         F.when(q.isNull() | (q == 0), F.lit(1)).otherwise(q).alias("q"))
-            .groupBy("pid").agg(F.sum("q").alias("units")))
+                         F.when(q.isNull() | (q == 0), F.lit(1)).otherwise(q).alias("q"), *by)
+            .groupBy("pid", *by).agg(F.sum("q").alias("units")))
 
 
 def sales_counter_rebuild(requests: DataFrame, products: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketweave import DEFAULT_AS_OF
 from marketweave.operators import behavior as ops
-from marketweave.operators import carts_replay, checkout
+from marketweave.operators import carts_replay, checkout, forecast
 from marketweave.plans.common import snapshot
 from marketweave.sources.commands import distinct_commands
 
@@ -32,6 +33,34 @@ GROUP BY a.id, b.id
 """
 
 
+def customer_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    s = snapshot(spark, root)
+    return ops.customer_suggestions(s.users, s.requests, s.products)
+
+
+CUSTOMER_SUGGESTIONS_SQL = f"""
+WITH shares AS ({BOUGHT_TOGETHER_SQL}),
+owned AS (
+  SELECT DISTINCT userID, upper(trim(unnest(from_json(products, '["JSON"]'))->>'productID')) AS productID
+  FROM requests WHERE CASE WHEN json_valid(products) THEN json_type(products) = 'ARRAY' ELSE false END
+    AND userID IN (SELECT userID FROM users)
+),
+scores AS (
+  SELECT userID, other_productID AS productID, sum(CAST(round(share, 6) AS DECIMAL(18,6))) AS score
+  FROM owned JOIN shares USING (productID) GROUP BY ALL
+)
+SELECT userID, productID, CAST(row_number() OVER (PARTITION BY userID ORDER BY score DESC, productID) AS INTEGER) AS rank,
+       CAST(score AS DECIMAL(18,6)) AS score
+FROM scores ANTI JOIN owned USING (userID, productID) QUALIFY rank <= 10
+"""
+
+
+def demand_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Units that each product will sell in the next four weeks, and how the same forecast did on the last four."""
+    s = snapshot(spark, root)
+    return forecast.demand_forecast(s.products, s.requests, as_of)
+
+
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return ops.customer_cohorts(snapshot(spark, root).requests)
 
