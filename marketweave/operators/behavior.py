@@ -9,7 +9,7 @@ from marketweave.functions.json_text import parse_array
 from marketweave.session import materialize
 
 
-def _ordered_ids() -> Column:
+def ordered_ids() -> Column:
     """The different products of an order, trimmed and upper-cased."""
     lines = parse_array("products", "array<struct<productID:string>>")
     return F.array_compact(F.array_distinct(F.transform(lines, lambda l: F.upper(F.trim(l["productID"])))))
@@ -21,7 +21,12 @@ def bought_together(requests: DataFrame, products: DataFrame) -> DataFrame:
     Each order gives its pairs once, in one direction, and a product paired with
     itself counts the orders that hold it; counts are summed before the shuffle.
     """
-    pairs = (requests.select(_ordered_ids().alias("ids")).select("ids", F.explode("ids").alias("a"))
+    return pair_shares(requests.select(ordered_ids().alias("ids")), products)
+
+
+def pair_shares(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """``bought_together`` for orders given as arrays ``ids`` of their different products."""
+    pairs = (orders.select("ids", F.explode("ids").alias("a"))
              .select("a", F.explode(F.filter("ids", lambda x: x >= F.col("a"))).alias("b")))
     known = products.select(F.col("productID").alias("a"))
     counts = (pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).join(known, "a", "left_semi")
@@ -35,23 +40,6 @@ def bought_together(requests: DataFrame, products: DataFrame) -> DataFrame:
         (F.col("n") / F.col("_orders")).alias("share"))
 
 
-def customer_suggestions(users: DataFrame, requests: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """For every customer, the ``k`` products most often bought together with theirs that they haven't ordered.
-
-    A product's score adds up its shares in the orders of each of the customer's products. Scores are
-    summed before the shuffle, and only ``k`` rows per customer are ranked after it.
-    """
-    owned = (requests.join(users.select("userID"), "userID", "left_semi")
-             .select("userID", F.explode(_ordered_ids()).alias("productID")).distinct())
-    shares = bought_together(requests, products).select(
-        "productID", "other_productID", F.round("share", 6).cast("decimal(18,6)").alias("share"))
-    scores = (owned.join(shares, "productID").groupBy("userID", F.col("other_productID").alias("productID"))
-              .agg(F.sum("share").cast("decimal(18,6)").alias("score")))
-    best = Window.partitionBy("userID").orderBy(F.col("score").desc(), "productID")
-    return (scores.join(owned, ["userID", "productID"], "left_anti").withColumn("rank", F.row_number().over(best))
-            .where(F.col("rank") <= k).select("userID", "productID", "rank", "score"))
-
-
 def customer_cohorts(requests: DataFrame) -> DataFrame:
     """Per month of first order, the customers ordering in each later month and their accepted revenue.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketweave import DEFAULT_AS_OF
 from marketweave.operators import behavior as ops
-from marketweave.operators import carts_replay, checkout, forecast
+from marketweave.operators import carts_replay, checkout, forecast, suggestions
 from marketweave.plans.common import snapshot
 from marketweave.sources.commands import distinct_commands
 
@@ -35,7 +35,7 @@ GROUP BY a.id, b.id
 
 def customer_suggestions(spark: SparkSession, root: str) -> DataFrame:
     s = snapshot(spark, root)
-    return ops.customer_suggestions(s.users, s.requests, s.products)
+    return suggestions.customer_suggestions(s.users, s.requests, s.products)
 
 
 CUSTOMER_SUGGESTIONS_SQL = f"""
