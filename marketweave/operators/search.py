@@ -19,7 +19,7 @@ from marketweave.functions.json_text import parse_object
 from marketweave.functions.ordering import carry_value, spread_running_sum
 from marketweave.functions.text import MATERIAL_WORDS, material_pattern, mentions, seat_pattern
 from marketweave.operators.catalog import images_column
-from marketweave.operators.search_index import FILTERS, has_bit, match_filters, number_catalog, page_rows, words
+from marketweave.operators.search_index import FILTERS, filter_bitmaps, has_bit, match_counts, number_catalog, page_rows, words
 from marketweave.session import materialize
 
 
@@ -57,8 +57,9 @@ def search_token_matches(searches: DataFrame, products: DataFrame) -> DataFrame:
     """Per search seq: products matching all its free-text tokens."""
     asked = materialize(_filter_sets(search_bodies(searches), _token_filters(F.col("b")["q"])).drop("b"), "searches")
     catalog = number_catalog(products.select("productID", "name", "description", "created_at"))
-    matches = match_filters(asked.select("set_id", "filters").distinct(), catalog, {}, {"length": _text_length()})
-    counts = matches.groupBy("set_id").agg(F.sum(F.bitmap_count("bits")).alias("matches"))
+    sets = asked.select("set_id", "filters").distinct()
+    found = match_counts(sets, filter_bitmaps(sets, catalog, {}, {"length": _text_length()}))
+    counts = found.groupBy("set_id").agg(F.sum("n").alias("matches"))
     return (asked.join(counts, "set_id", "left")
             .select("seq", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches")))
 
@@ -147,9 +148,9 @@ def product_material_classes(products: DataFrame) -> DataFrame:
     return products.select("productID", F.explode(_materials()).alias("material"))
 
 
-def product_seat_counts(products: DataFrame) -> DataFrame:
-    """(productID, seats) for every seat count from 1 to 9 stated in the name or description."""
-    return products.select("productID", F.explode(F.transform(_seats(False), lambda x: x.try_cast("int"))).alias("seats"))
+def product_seat_counts(products: DataFrame, any_count: bool = False) -> DataFrame:
+    """(productID, seats) for every seat count stated in the name or description, from 1 to 9 unless ``any_count`` is set."""
+    return products.select("productID", F.explode(F.transform(_seats(any_count), lambda x: x.try_cast("int"))).alias("seats"))
 
 
 # ---------------------------------------------------------------------------
@@ -191,14 +192,15 @@ def search_requests(searches: DataFrame) -> DataFrame:
     return _filter_sets(paged, F.concat(_token_filters(b["q"]), chosen))
 
 
-def _search_matches(asked: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Bitmaps of the products that pass all filters, per filter set and block; saved, as they are read repeatedly."""
+def _search_matches(asked: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The number of products that pass all filters, per filter set and block, and the bitmaps of single filters."""
     attributes = {"category": F.array_compact(F.array(F.lower("category"))),
                   "style": F.array_compact(F.array(F.lower("style"))),
                   "material": _materials(), "seats": _seats(True)}
     ranges = {"length": _text_length(), "price": (F.col("price") * 100).cast("bigint") + CENTS_ABOVE}
     sets = asked.select("set_id", "filters").distinct()
-    return materialize(match_filters(sets, catalog, attributes, ranges), "matches")
+    bitmaps = filter_bitmaps(sets, catalog, attributes, ranges)
+    return match_counts(sets, bitmaps), bitmaps
 
 
 def search_page(searches: DataFrame, products: DataFrame) -> DataFrame:
@@ -207,10 +209,10 @@ def search_page(searches: DataFrame, products: DataFrame) -> DataFrame:
     shown = ["productID", "name", "price", "stock", "description", "images", "model_status", "glb_url", "obj_url"]
     catalog = number_catalog(products.withColumn("images", images_column()).select(
         *shown, "category", "style", "created_at"))
-    matches = _search_matches(asked, catalog)
-    totals = matches.groupBy("set_id").agg(F.sum(F.bitmap_count("bits")).alias("total"))
+    matches, bitmaps = _search_matches(asked, catalog)
+    totals = matches.groupBy("set_id").agg(F.sum("n").alias("total"))
     page = ["set_id", "offset", "limit"]
-    items = (page_rows(asked.select(*page).distinct(), matches)
+    items = (page_rows(asked.select(*page, "filters").distinct(), matches, bitmaps)
              .join(catalog.select("block", "bit", *shown), ["block", "bit"])
              .groupBy(*page).agg(F.array_sort(F.collect_list(F.struct(
                  (F.col("rank") - F.col("offset")).cast("int").alias("position"), *shown))).alias("items")))
@@ -225,7 +227,7 @@ def search_outcomes(requests: DataFrame, products: DataFrame) -> DataFrame:
 
     ``requests`` holds searches and ``cart.add`` requests. A search led to the cart if its customer
     added one of its matches before searching again. An addition belongs to the customer's latest
-    search; it is looked up in that search's bitmap. Phrases differ neither by case nor by white space.
+    search; it is looked up in the bitmaps of that search's filters. Phrases differ neither by case nor by white space.
     """
     is_search = F.col("op") == "search"
     phrase = F.trim(F.regexp_replace(F.lower(F.coalesce(F.col("b")["q"], F.lit(""))), r"\s+", " "))
@@ -233,7 +235,7 @@ def search_outcomes(requests: DataFrame, products: DataFrame) -> DataFrame:
         "seq", "actor", phrase.alias("phrase"), "set_id", "filters"), "searches")
     catalog = number_catalog(products.select(
         "productID", "name", "description", "price", "category", "style", "created_at"))
-    matches = _search_matches(asked, catalog)
+    matches, bitmaps = _search_matches(asked, catalog)
     acts = requests.where(F.col("actor").isNotNull()).select(
         "actor", "seq", "op", "target", F.when(is_search, F.col("seq")).alias("searched"))
     # Slices of the log keep a customer with very many requests out of a single task.
@@ -241,8 +243,10 @@ def search_outcomes(requests: DataFrame, products: DataFrame) -> DataFrame:
     added = latest.where((F.col("op") == "cart.add") & F.col("search_seq").isNotNull()).select(
         F.col("search_seq").alias("seq"), F.col("target").alias("productID")).distinct()
     led = (added.join(catalog.select("productID", "block", "bit"), "productID")
-           .join(asked.select("seq", "set_id"), "seq").join(matches, ["set_id", "block"])
-           .where(has_bit(F.col("bits"), F.col("bit"))).select("seq").distinct().withColumn("led", F.lit(True)))
+           .join(asked.select("seq", F.size("filters").alias("need"), F.explode("filters").alias("f")), "seq")
+           .select("seq", "productID", "block", "bit", "need", "f.kind", "f.value").join(bitmaps, ["kind", "value", "block"])
+           .where(has_bit(F.col("bits"), F.col("bit"))).groupBy("seq", "productID", "block", "bit", "need").count()
+           .where(F.col("count") == F.col("need")).select("seq").distinct().withColumn("led", F.lit(True)))
     found = matches.select("set_id").distinct().withColumn("found", F.lit(True))
     return (asked.join(found, "set_id", "left").join(led, "seq", "left").groupBy("phrase").agg(
         F.count(F.lit(1)).alias("searches"), F.count_if(F.col("found").isNull()).alias("no_match"),

@@ -4,7 +4,9 @@ Products are numbered from the newest to the oldest and cut into blocks of 32,76
 filter's matches in a block are one bitmap of 4 KB, so searches and products never meet
 row by row: values of a filter are joined with OR, filters of a search with AND, and a
 count of bits gives the number of matches. Only values that some search asks for get
-bitmaps. Blocks run from new to old, so a result page reads the few blocks that hold it.
+bitmaps. Bitmaps are kept per filter, not per search: searches go to the blocks and leave
+with counts, or with the products of one page. Blocks run from new to old, so a result
+page reads the few blocks that hold it.
 
 A filter is a (kind, value) pair of one of these sorts:
 
@@ -20,14 +22,17 @@ A filter is a (kind, value) pair of one of these sorts:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from marketweave.functions.ordering import spread_row_number
 from marketweave.functions.text import like_escape
@@ -39,6 +44,8 @@ BLOCK = 32768
 WORD_KEY = 6
 # Range nodes span 16 ** level numbers; 16 ** 9 is above every price in cents.
 RANGE_LEVELS = 8
+# Searches that meet the bitmaps of a block in one task, and those combined at a time.
+SEARCHES_PER_TASK, SEARCHES_AT_ONCE = 4096, 256
 FILTERS = "array<struct<kind:string,value:string>>"
 
 
@@ -131,17 +138,14 @@ def _tagged(kind: str, values: Column) -> Column:
                        lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("part")))
 
 
-def match_filters(sets: DataFrame, catalog: DataFrame, attributes: Mapping[str, Column],
-                  ranges: Mapping[str, Column]) -> DataFrame:
-    """(set_id, block, bits) for every set of filters and every block in which it has matches.
+def filter_bitmaps(sets: DataFrame, catalog: DataFrame, attributes: Mapping[str, Column],
+                   ranges: Mapping[str, Column]) -> DataFrame:
+    """(kind, value, block, bits) for every filter and every block in which it has matches, saved for repeated reads.
 
-    ``sets`` has ``set_id`` and ``filters``, an array of different (kind, value) pairs that must all
-    hold. ``attributes`` maps kinds to arrays of text over the catalog's columns, ``ranges`` maps
+    ``sets`` has ``filters``, an array of (kind, value) pairs. ``attributes`` maps kinds to arrays of text over the catalog's columns, ``ranges`` maps
     kinds to whole numbers from 0 on. Null attributes and numbers match no filter.
     """
-    asked = sets.select("set_id", F.size("filters").alias("need"), F.explode("filters").alias("f")).select(
-        "set_id", "need", "f.kind", "f.value")
-    filters = asked.select("kind", "value").distinct()
+    filters = sets.select(F.explode("filters").alias("f")).select("f.kind", "f.value").distinct()
     product_words = F.array_distinct(F.concat(words(F.col("name")), words(F.col("description"))))
     vocabulary = catalog.select(F.explode(product_words).alias("word")).distinct()
     token = F.col("value").alias("token")
@@ -166,10 +170,49 @@ def match_filters(sets: DataFrame, catalog: DataFrame, attributes: Mapping[str,
     by_filter = (parts.join(postings, ["kind", "part"]).groupBy("kind", "value", "block")
                  .agg(F.bitmap_or_agg("bits").alias("bits")))
     word_matches = by_filter.where(F.col("kind") == "word").select("value", "block", "bits")
-    by_filter = by_filter.unionByName(_like_matches(like, word_matches, catalog))
-    return (asked.join(by_filter, ["kind", "value"]).groupBy("set_id", "need", "block")
-            .agg(F.bitmap_and_agg("bits").alias("bits"), F.count(F.lit(1)).alias("n"))
-            .where((F.col("n") == F.col("need")) & (F.bitmap_count("bits") > 0)).select("set_id", "block", "bits"))
+    return materialize(by_filter.unionByName(_like_matches(like, word_matches, catalog)), "bitmaps")
+
+
+def _combine(asked: pa.Table, bitmaps: pa.Table) -> pa.Table:
+    """``asked`` with the number ``n`` of products that pass all filters and, of these, the bits from ``skip`` to ``end`` - 1."""
+    def key(kind, value):
+        return pc.binary_join_element_wise(kind, value, ":")
+
+    maps = np.frombuffer(b"".join([*bitmaps["bits"].to_pylist(), bytes(BLOCK // 8)]), np.uint64).reshape(-1, BLOCK // 64)
+    filters = asked["filters"].combine_chunks()
+    wanted = filters.flatten()
+    at = pc.index_in(key(wanted.field("kind"), wanted.field("value")), value_set=key(bitmaps["kind"], bitmaps["value"]).combine_chunks())
+    at = at.fill_null(len(maps) - 1).to_numpy()
+    starts = np.concatenate([[0], np.cumsum(filters.value_lengths().to_numpy())])
+    skip, end = asked["skip"].to_numpy(), asked["end"].to_numpy()
+    counts, bits = [], []
+    for i in range(0, asked.num_rows, SEARCHES_AT_ONCE):
+        j = min(i + SEARCHES_AT_ONCE, asked.num_rows)
+        passed = np.bitwise_and.reduceat(maps[at[starts[i]:starts[j]]], starts[i:j] - starts[i])
+        counts.extend(np.bitwise_count(passed).sum(axis=1, dtype=np.int64))
+        bits.extend(np.flatnonzero(np.unpackbits(row.view(np.uint8), bitorder="little"))[s:e].astype(np.int32) if s < e else []
+                    for row, s, e in zip(passed, skip[i:j], end[i:j]))
+    return (asked.drop_columns(["filters", "part"]).append_column("n", pa.array(counts, pa.int64()))
+            .append_column("bits", pa.array(bits, pa.list_(pa.int32()))))
+
+
+def _look_up(asked: DataFrame, bitmaps: DataFrame, searches: int) -> DataFrame:
+    """``_combine`` for rows that name a block, of which each block has at most about ``searches``."""
+    parts = max(1, math.ceil(searches / SEARCHES_PER_TASK))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("set_id", "skip", "end"), F.lit(parts)).cast("int"))
+    needed = (asked.select("block", "part", F.explode("filters").alias("f")).select("block", "part", "f.kind", "f.value")
+              .distinct().join(bitmaps, ["kind", "value", "block"]).withColumnsRenamed({"block": "in_block", "part": "in_part"}))
+    schema = asked.drop("filters", "part").schema.add("n", LongType()).add("bits", ArrayType(IntegerType()))
+    return asked.groupBy("block", "part").cogroup(needed.groupBy("in_block", "in_part")).applyInArrow(_combine, schema)
+
+
+def match_counts(sets: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """(set_id, block, n) for every set of filters and every block in which ``n`` > 0 products pass them all.
+
+    ``sets`` has distinct ``set_id`` and ``filters``, of which there is at least one.
+    """
+    asked = sets.crossJoin(F.broadcast(bitmaps.select("block").distinct())).withColumns({"skip": F.lit(0), "end": F.lit(0)})
+    return materialize(_look_up(asked, bitmaps, sets.count()).where(F.col("n") > 0).select("set_id", "block", "n"), "matches")
 
 
 def has_bit(bits: Column, bit: Column) -> Column:
@@ -178,19 +221,18 @@ def has_bit(bits: Column, bit: Column) -> Column:
     return F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
 
 
-def page_rows(pages: DataFrame, matches: DataFrame) -> DataFrame:
+def page_rows(pages: DataFrame, counts: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """(set_id, offset, limit, rank, block, bit) of the matches ranked offset + 1 to offset + limit, newest first.
 
-    ``pages`` has distinct (set_id, offset, limit). Blocks are picked by their counts alone; only those
-    that the page touches are unpacked.
+    ``pages`` has distinct (set_id, offset, limit) and their ``filters``. Blocks are picked by their
+    ``counts`` alone; only those that the page touches are looked up.
     """
-    counts = matches.select("set_id", "block", F.bitmap_count("bits").alias("n"))
     newer = Window.partitionBy("set_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("newer", F.coalesce(F.sum("n").over(newer), F.lit(0)))
-    end = F.col("offset").cast("bigint") + F.col("limit")
-    touched = pages.join(counts, "set_id").where((F.col("newer") < end) & (F.col("newer") + F.col("n") > F.col("offset")))
-    skip = F.greatest(F.col("offset") - F.col("newer"), F.lit(0))
-    return (touched.join(matches, ["set_id", "block"])
-            .select("set_id", "offset", "limit", "block", (F.col("newer") + skip).alias("first"),
-                    F.posexplode(_set_bits("bits", skip, end - F.col("newer"))).alias("i", "bit"))
+    last = F.col("offset").cast("bigint") + F.col("limit")
+    touched = (pages.join(counts, "set_id").where((F.col("newer") < last) & (F.col("newer") + F.col("n") > F.col("offset")))
+               .drop("n").withColumns({"skip": F.greatest(F.col("offset") - F.col("newer"), F.lit(0)), "end": last - F.col("newer")}))
+    return (_look_up(touched, bitmaps, pages.count())
+            .select("set_id", "offset", "limit", "block", (F.col("newer") + F.col("skip")).alias("first"),
+                    F.posexplode("bits").alias("i", "bit"))
             .select("set_id", "offset", "limit", (F.col("first") + F.col("i") + 1).alias("rank"), "block", "bit"))
