@@ -19,7 +19,7 @@ from marketweave.functions.json_text import parse_object
 from marketweave.functions.ordering import carry_value, spread_running_sum
 from marketweave.functions.text import MATERIAL_WORDS, material_pattern, mentions, seat_pattern
 from marketweave.operators.catalog import images_column
-from marketweave.operators.search_index import FILTERS, filter_bitmaps, has_bit, match_counts, number_catalog, page_rows, words
+from marketweave.operators.search_index import FILTERS, any_between, filter_bitmaps, has_bit, match_counts, number_catalog, page_rows, words
 from marketweave.session import materialize
 
 
@@ -222,19 +222,36 @@ def search_page(searches: DataFrame, products: DataFrame) -> DataFrame:
                       (F.col("offset") + F.size(got)).cast("int").alias("next_offset"), got.alias("items"))
 
 
+def _with_positions(asked: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``asked`` with its price filter replaced by the positions ``after`` + 1 to ``upto`` in a catalog numbered by price."""
+    price = F.split(F.get(F.filter("filters", lambda f: f["kind"] == "price"), F.lit(0))["value"], ":")
+    bound = [((price[i].cast("bigint") - CENTS_ABOVE) / 100).cast("decimal(20,2)") for i in (0, 1)]
+    asked = asked.withColumns({"lo": bound[0], "hi": bound[1]})
+    bounds = asked.select(F.explode(F.array("lo", "hi")).alias("at")).where(F.col("at").isNotNull()).distinct()
+    upto = catalog.where(F.col("price").isNotNull()).groupBy("price").agg(F.max("pos").alias("cum"))
+    below = materialize(_cum_at(bounds, upto, [], "at", True, "below"), "price-positions")
+    for bound, position in (("lo", "after"), ("hi", "upto")):
+        asked = asked.join(below.withColumnsRenamed({"at": bound, "below": position}), bound, "left")
+    # Without a price filter every position counts, and so does every block as a whole.
+    return _filter_sets(asked.drop("lo", "hi"), F.filter("filters", lambda f: f["kind"] != "price")).withColumns({
+        "after": F.coalesce("after", F.lit(-1)).cast("bigint"), "upto": F.coalesce("upto", F.lit(2 ** 31)).cast("bigint")})
+
+
 def search_outcomes(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Per search phrase: its searches, those without a match, its searchers, and searches that led to the cart.
 
     ``requests`` holds searches and ``cart.add`` requests. A search led to the cart if its customer
     added one of its matches before searching again. An addition belongs to the customer's latest
     search; it is looked up in the bitmaps of that search's filters. Phrases differ neither by case nor by white space.
+    As the order of matches plays no part, products are numbered by price: the many different price
+    ranges are ranges of positions, and only the other filters have bitmaps.
     """
     is_search = F.col("op") == "search"
     phrase = F.trim(F.regexp_replace(F.lower(F.coalesce(F.col("b")["q"], F.lit(""))), r"\s+", " "))
-    asked = materialize(search_requests(requests.where(is_search)).select(
-        "seq", "actor", phrase.alias("phrase"), "set_id", "filters"), "searches")
+    asked = materialize(search_requests(requests.where(is_search)).select("seq", "actor", phrase.alias("phrase"), "filters"), "searches")
     catalog = number_catalog(products.select(
-        "productID", "name", "description", "price", "category", "style", "created_at"))
+        "productID", "name", "description", "price", "category", "style", "created_at"), by_price=True)
+    asked = materialize(_with_positions(asked, catalog), "placed-searches")
     matches, bitmaps = _search_matches(asked, catalog)
     acts = requests.where(F.col("actor").isNotNull()).select(
         "actor", "seq", "op", "target", F.when(is_search, F.col("seq")).alias("searched"))
@@ -242,12 +259,15 @@ def search_outcomes(requests: DataFrame, products: DataFrame) -> DataFrame:
     latest = carry_value(acts, ["actor"], "seq", "searched", F.floor(F.col("seq") / 65536), "search_seq")
     added = latest.where((F.col("op") == "cart.add") & F.col("search_seq").isNotNull()).select(
         F.col("search_seq").alias("seq"), F.col("target").alias("productID")).distinct()
-    led = (added.join(catalog.select("productID", "block", "bit"), "productID")
-           .join(asked.select("seq", F.size("filters").alias("need"), F.explode("filters").alias("f")), "seq")
+    led = (added.join(catalog.select("productID", "pos", "block", "bit"), "productID")
+           .join(asked.select("seq", "after", "upto", "filters"), "seq")
+           .where((F.col("pos") > F.col("after")) & (F.col("pos") <= F.col("upto")))
+           .select("seq", "productID", "block", "bit", F.size("filters").alias("need"), F.explode("filters").alias("f"))
            .select("seq", "productID", "block", "bit", "need", "f.kind", "f.value").join(bitmaps, ["kind", "value", "block"])
            .where(has_bit(F.col("bits"), F.col("bit"))).groupBy("seq", "productID", "block", "bit", "need").count()
            .where(F.col("count") == F.col("need")).select("seq").distinct().withColumn("led", F.lit(True)))
-    found = matches.select("set_id").distinct().withColumn("found", F.lit(True))
-    return (asked.join(found, "set_id", "left").join(led, "seq", "left").groupBy("phrase").agg(
+    place = ["set_id", "after", "upto"]
+    found = any_between(asked.select(*place, "filters"), matches, bitmaps).withColumn("found", F.lit(True))
+    return (asked.join(found, place, "left").join(led, "seq", "left").groupBy("phrase").agg(
         F.count(F.lit(1)).alias("searches"), F.count_if(F.col("found").isNull()).alias("no_match"),
         F.count_distinct("actor").alias("searchers"), F.count("led").alias("to_cart")))

@@ -8,6 +8,9 @@ bitmaps. Bitmaps are kept per filter, not per search: searches go to the blocks
 with counts, or with the products of one page. Blocks run from new to old, so a result
 page reads the few blocks that hold it.
 
+Where only the existence of a match matters, products can be numbered by price instead. A
+price range is then a range of numbers and needs no bitmap (``any_between``).
+
 A filter is a (kind, value) pair of one of these sorts:
 
 * an attribute, such as ``category``: products whose list of that attribute has the value;
@@ -46,6 +49,8 @@ WORD_KEY = 6
 RANGE_LEVELS = 8
 # Searches that meet the bitmaps of a block in one task, and those combined at a time.
 SEARCHES_PER_TASK, SEARCHES_AT_ONCE = 4096, 256
+# Words whose lowest 0 to 64 bits are set.
+FIRST_BITS = np.array([(1 << n) - 1 for n in range(65)], np.uint64)
 FILTERS = "array<struct<kind:string,value:string>>"
 
 
@@ -54,12 +59,20 @@ def words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda t: t != ""))
 
 
-def number_catalog(products: DataFrame) -> DataFrame:
-    """Products with ``pos`` (1 = newest, ties by productID), ``block`` and ``bit``, saved for repeated reads."""
-    made = F.coalesce("created_at", F.lit("0001-01-01").cast("timestamp"))
+def number_catalog(products: DataFrame, by_price: bool = False) -> DataFrame:
+    """Products with ``pos``, ``block`` and ``bit``, saved for repeated reads.
+
+    Position 1 is the newest product, or the cheapest if ``by_price`` is set, with unpriced ones
+    last; ties are ordered by productID.
+    """
     rest = [F.col(c).asc() for c in ("productID", "name", "description")]
-    numbered = spread_row_number(products, [], [made.desc(), *rest], F.date_trunc("hour", made), descending=True,
-                                 out="pos")
+    if by_price:
+        numbered = spread_row_number(products, [], [F.col("price").asc_nulls_last(), *rest],
+                                     F.coalesce(F.floor("price"), F.lit(10 ** 8)), descending=False, out="pos")
+    else:
+        made = F.coalesce("created_at", F.lit("0001-01-01").cast("timestamp"))
+        numbered = spread_row_number(products, [], [made.desc(), *rest], F.date_trunc("hour", made), descending=True,
+                                     out="pos")
     return materialize(numbered.withColumns({
         "block": F.bitmap_bucket_number("pos"), "bit": F.bitmap_bit_position("pos")}), "catalog")
 
@@ -173,8 +186,18 @@ def filter_bitmaps(sets: DataFrame, catalog: DataFrame, attributes: Mapping[str,
     return materialize(by_filter.unionByName(_like_matches(like, word_matches, catalog)), "bitmaps")
 
 
+def _between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A bitmap for each pair, with the bits from ``low`` to ``high`` - 1 set."""
+    word = np.arange(0, BLOCK, 64)
+    below = [FIRST_BITS[np.clip(ends[:, None] - word, 0, 64)] for ends in (low, high)]
+    return below[1] & ~below[0]
+
+
 def _combine(asked: pa.Table, bitmaps: pa.Table) -> pa.Table:
-    """``asked`` with the number ``n`` of products that pass all filters and, of these, the bits from ``skip`` to ``end`` - 1."""
+    """``asked`` with the number ``n`` of products that pass all filters and, of these, the bits from ``skip`` to ``end`` - 1.
+
+    If ``asked`` has ``low`` and ``high``, only the bits from ``low`` to ``high`` - 1 count.
+    """
     def key(kind, value):
         return pc.binary_join_element_wise(kind, value, ":")
 
@@ -189,6 +212,8 @@ def _combine(asked: pa.Table, bitmaps: pa.Table) -> pa.Table:
     for i in range(0, asked.num_rows, SEARCHES_AT_ONCE):
         j = min(i + SEARCHES_AT_ONCE, asked.num_rows)
         passed = np.bitwise_and.reduceat(maps[at[starts[i]:starts[j]]], starts[i:j] - starts[i])
+        if "low" in asked.column_names:
+            passed &= _between(*(asked[c][i:j].to_numpy() for c in ("low", "high")))
         counts.extend(np.bitwise_count(passed).sum(axis=1, dtype=np.int64))
         bits.extend(np.flatnonzero(np.unpackbits(row.view(np.uint8), bitorder="little"))[s:e].astype(np.int32) if s < e else []
                     for row, s, e in zip(passed, skip[i:j], end[i:j]))
@@ -199,7 +224,7 @@ def _combine(asked: pa.Table, bitmaps: pa.Table) -> pa.Table:
 def _look_up(asked: DataFrame, bitmaps: DataFrame, searches: int) -> DataFrame:
     """``_combine`` for rows that name a block, of which each block has at most about ``searches``."""
     parts = max(1, math.ceil(searches / SEARCHES_PER_TASK))
-    asked = asked.withColumn("part", F.pmod(F.xxhash64("set_id", "skip", "end"), F.lit(parts)).cast("int"))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64(*[c for c in asked.columns if c not in ("filters", "block")]), F.lit(parts)).cast("int"))
     needed = (asked.select("block", "part", F.explode("filters").alias("f")).select("block", "part", "f.kind", "f.value")
               .distinct().join(bitmaps, ["kind", "value", "block"]).withColumnsRenamed({"block": "in_block", "part": "in_part"}))
     schema = asked.drop("filters", "part").schema.add("n", LongType()).add("bits", ArrayType(IntegerType()))
@@ -215,6 +240,30 @@ def match_counts(sets: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return materialize(_look_up(asked, bitmaps, sets.count()).where(F.col("n") > 0).select("set_id", "block", "n"), "matches")
 
 
+def any_between(ranges: DataFrame, counts: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The distinct (set_id, after, upto) for which a product at a position from ``after`` + 1 to ``upto`` passes all filters.
+
+    ``ranges`` has these columns and ``filters``. Blocks that lie wholly inside a range are settled by
+    their ``counts``; only if these hold no match are the blocks at its two ends looked into.
+    """
+    held = counts.groupBy("set_id").agg(F.collect_list("block").alias("held"))
+    first, last = (F.floor(c / BLOCK) + 1 for c in (F.col("after"), F.col("upto") - 1))
+    placed = (ranges.where(F.col("after") < F.col("upto")).distinct().join(held, "set_id")
+              .withColumns({"first": first, "last": last})
+              .withColumn("inside", F.exists("held", lambda b: (b > F.col("first")) & (b < F.col("last")))))
+    start = (F.col("block") - 1) * BLOCK
+    ends = F.array_intersect(F.array("first", "last"), "held")
+    placed = materialize(placed.select("set_id", "filters", "after", "upto", "inside", F.when(~F.col("inside"), ends).alias("ends")), "ranges")
+    edges = placed.select("set_id", "filters", "after", "upto", F.explode("ends").alias("block")).withColumns({
+        "low": F.greatest(F.col("after") - start, F.lit(0)), "high": F.least(F.col("upto") - start, F.lit(BLOCK))})
+    place = ["set_id", "block", "low", "high"]
+    asked = edges.select(*place, "filters").distinct().withColumns({"skip": F.lit(0), "end": F.lit(0)})
+    most = asked.groupBy("block").count().agg(F.max("count")).first()[0] or 0
+    found = edges.join(_look_up(asked, bitmaps, most).where(F.col("n") > 0).select(*place), place, "left_semi")
+    result = ["set_id", "after", "upto"]
+    return placed.where("inside").select(*result).union(found.select(*result).distinct())
+
+
 def has_bit(bits: Column, bit: Column) -> Column:
     """Whether a bitmap has a bit (from 0) set."""
     byte = F.conv(F.hex(F.substring(bits, (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
