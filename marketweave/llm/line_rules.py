@@ -1,7 +1,8 @@
 """Quality rules within documents and across the documents of a host.
 
 Lines that too many documents of one host share (menus, notices, templates) are
-removed, and documents that lose most of their words that way are rejected.
+removed. Documents that lose most of their words that way are rejected, and so are
+those of which the rest fails the rules for single documents.
 """
 
 from __future__ import annotations
@@ -9,14 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketweave.llm.text import Words, as_bytes, byte_class, chunks, mix, range_hashes
-from marketweave.session import ship_package
+from marketweave.llm.text import Words, as_bytes, byte_class, chunks, mix, range_hashes, with_columns
+from marketweave.session import materialize, ship_package
 
 #: A line is common if it stands in more than this share of its host's documents ...
 COMMON_SHARE = 0.01
@@ -126,47 +125,63 @@ def common_lines(measured: DataFrame, share: float = COMMON_SHARE, least: int =
             .groupBy("host").agg(F.collect_list("line").alias("common")))
 
 
+def _without_lines(text: bytes, gone: np.ndarray) -> bytes:
+    """The text without the lines whose hashes are given."""
+    lines = text.split(b"\n")
+    words = Words(lines)
+    filled = np.flatnonzero(words.counts)
+    found = range_hashes(words.hashes(lower=True), words.first[filled], words.first[filled + 1]).view(np.int64)
+    dropped = set(filled[np.isin(found, gone)].tolist())
+    return b"\n".join(line for i, line in enumerate(lines) if i not in dropped)
+
+
+def _remove_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with their ``text`` less the lines ``gone``, and the counts of what is left."""
+    for batch in batches:
+        texts = as_bytes(batch["text"])
+        for part in chunks(texts):
+            here = batch.slice(part.start, part.stop - part.start)
+            rest = [_without_lines(text, np.array(gone)) if gone else text for text, gone in zip(texts[part], here["gone"].to_pylist())]
+            left = {c: here[c].to_numpy(zero_copy_only=False).copy() for c in ("n_words", "n_repeat_words")}
+            changed = np.flatnonzero(here["gone"].value_lengths().to_numpy(zero_copy_only=False))
+            if len(changed):
+                found = measure_texts([rest[i] for i in changed])
+                for c, values in left.items():
+                    values[changed] = found[c].to_numpy()
+            yield with_columns(here.drop_columns(["text", "gone"]), {
+                "text": pa.array(rest, pa.binary()).cast(pa.string()), "words_left": pa.array(left["n_words"]),
+                "repeats_left": pa.array(left["n_repeat_words"])})
+
+
+def _fails(n_words: str, n_repeat_words: str) -> Column:
+    return (F.col(n_words) < 50) | (100 * F.col(n_repeat_words) > 50 * F.col(n_words))
+
+
 def apply_line_rules(docs: DataFrame, keep: list[str], host: str = "source", least_left: float = LEAST_LEFT) -> DataFrame:
-    """One row for each row of ``docs``: its columns ``keep`` as ``row``, its counts, ``words_left``, ``common`` and ``kept``.
+    """One row for each row of ``docs``: its columns ``keep`` as ``row``, its counts, ``text``, ``words_left``, ``base_failed`` and ``kept``.
 
-    ``words_left`` counts the words outside the host's common lines, whose hashes
-    are in ``common``. ``base_failed`` marks texts under 50 words and texts more
-    than half made of repeated three-word windows. ``kept`` is false for these
-    and for documents that keep less than ``least_left`` of their words. Null and
+    ``text`` is the text without its host's common lines and ``words_left`` its number of words.
+    ``base_failed`` marks whole texts under 50 words and those more than half made of repeated
+    three-word windows. ``kept`` is false for these, for documents that keep less than
+    ``least_left`` of their words, and if what is left fails in the same way. Null and
     empty texts have no words and fail; documents without a host form one of their own.
     """
-    lines = common_lines(measure_documents(docs, ["doc_id"], host))
-    joined = measure_documents(docs, keep, host).join(lines, "host", "left")
-    lost = F.when(F.col("common").isNull(), F.lit(0)).otherwise(F.aggregate(
-        F.zip_with("lines", "line_words", lambda line, n: F.when(F.array_contains("common", line), n).otherwise(0)),
-        F.lit(0), lambda total, n: total + n))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (joined.withColumn("words_left", F.col("n_words") - lost).withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= least_left * F.col("n_words")))
-            .drop("host", "lines", "line_words"))
-
-
-@F.pandas_udf(T.StringType())
-def without_lines(text: pd.Series, common: pd.Series) -> pd.Series:
-    """Each text without the lines whose hashes are given."""
-    def strip(one: str, gone: np.ndarray | None) -> str:
-        lines = one.encode().split(b"\n")
-        words = Words(lines)
-        filled = np.flatnonzero(words.counts)
-        if gone is None or not len(filled):
-            return one
-        found = range_hashes(words.hashes(lower=True), words.first[filled], words.first[filled + 1]).view(np.int64)
-        dropped = set(filled[np.isin(found, gone)].tolist())
-        return b"\n".join(line for i, line in enumerate(lines) if i not in dropped).decode()
-
-    return pd.Series([strip(one, gone) for one, gone in zip(text, common)], dtype=object)
+    lines = materialize(common_lines(measure_documents(docs, ["doc_id"], host)), "common-lines")
+    measured = measure_documents(docs.withColumn("_text", F.col("text")), [*keep, "_text"], host)
+    # Texts are cleaned with their own few common lines, not with all those of the host.
+    gone = F.coalesce(F.array_intersect("lines", "common"), F.array().cast("array<bigint>"))
+    counts = [c.split()[0] for c in COUNTS.split(", ")]
+    joined = measured.join(lines, "host", "left").select(F.col("row").dropFields("_text").alias("row"), *counts, F.col("row._text").alias("text"), gone.alias("gone"))
+    cleaned = joined.mapInArrow(_remove_lines, f"row {joined.schema['row'].dataType.simpleString()}, {COUNTS}, text string, words_left long, repeats_left long")
+    return (cleaned.withColumn("base_failed", _fails("n_words", "n_repeat_words"))
+            .withColumn("kept", ~F.col("base_failed") & ~_fails("words_left", "repeats_left") & (F.col("words_left") >= least_left * F.col("n_words")))
+            .drop("repeats_left"))
 
 
 def drop_common_lines(docs: DataFrame, host: str = "source", least_left: float = LEAST_LEFT) -> DataFrame:
     """``docs`` without its hosts' common lines and without the documents that the rules reject."""
-    ruled = apply_line_rules(docs, docs.columns, host, least_left).where("kept")
-    text = without_lines("row.text", "common")
-    return ruled.withColumn("text", text).select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+    ruled = apply_line_rules(docs, [c for c in docs.columns if c != "text"], host, least_left).where("kept")
+    return ruled.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def document_rules(docs: DataFrame) -> DataFrame:

@@ -293,6 +293,18 @@ def test_common_lines_go_and_depleted_documents_are_rejected(spark):
     assert kept == {i: passage(i, 80) for i in range(40)} | {200: notice}
 
 
+def test_what_common_lines_leave_is_judged_again(spark):
+    """Made-up pages: apart from a shared notice, some have too few words and some repeat themselves."""
+    notice = passage("notice", 60)
+    rests = [passage(i, 80) for i in range(20)] + [passage(i, 40) for i in range(20, 30)] + [
+        " ".join([passage(i, 30), *[f"again {i} and"] * 15]) for i in range(30, 40)]
+    docs = spark.createDataFrame([(i, f"{rest}\n{notice}", "a") for i, rest in enumerate(rests)], "doc_id long, text string, source string")
+    found = {r.row.doc_id: r for r in line_rules.apply_line_rules(docs, ["doc_id"]).collect()}
+    assert {i: r.text for i, r in found.items()} == dict(enumerate(rests))
+    assert not any(r.base_failed for r in found.values())
+    assert {i for i, r in found.items() if r.kept} == set(range(20))
+
+
 def test_language_on_documents_kept_out_of_learning(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet")
     found = language_id.document_languages(docs).where("held_out").join(docs, "doc_id")
