@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketweave.functions.components import connected_components
 from marketweave.functions.json_text import parse_object
-from marketweave.operators.orders import order_lines
+from marketweave.operators.orders import order_lines, with_typed_lines
 from marketweave.operators.product_history import exists_at
 from marketweave.session import materialize
 from marketweave.sources.commands import target_as_long
@@ -102,6 +102,9 @@ def settle_orders(requests: DataFrame, products: DataFrame, decisions: DataFrame
     ``restocks`` optionally gives (seq, productID, stock) where requests in the same
     log set a product's stock between the decisions.
     """
+    # Only decided orders matter; their lines are parsed once.
+    decided = decisions.select(target_as_long().alias("orderID")).distinct()
+    requests = materialize(with_typed_lines(requests.join(decided, "orderID", "left_semi")), "decided-orders")
     checked = materialize(check_decisions(requests, decisions, created), "checked-decisions")
     needs = materialize(needed_stock(requests, products, checked), "needed-stock")
     levels = products.groupBy(F.upper("productID").alias("pid")).agg(
